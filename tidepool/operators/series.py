@@ -10,13 +10,19 @@ last values across bucket edges.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The grouped pandas functions below travel to the executors by value, so
+# Python workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES_KEY = ("dataset", "field")
 DAY_SECONDS = 86400
 # Relative tolerance under which spectral bins count as tied with the peak.
