@@ -117,6 +117,27 @@ def sampling_interval(clean: DataFrame, key: Sequence[str] = ("dataset",)) -> Da
     return first.join(second, key, "left").select(*key, step.alias("step_hours"))
 
 
+def _lag_correlation(scanned: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pearson correlation of value with prev_value per series, from scanned rows."""
+    y, x = F.col("value"), F.col("prev_value")
+    stats = scanned.groupBy(*key).agg(F.regr_sxy(y, x).alias("_sxy"), F.regr_sxx(y, x).alias("_sxx"),
+                                      F.regr_syy(y, x).alias("_syy"))
+    corr = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    return stats.select(*key, corr.alias("autocorr"))
+
+
+def _filled(scanned: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Linear fill by position from scanned rows carrying the neighbouring valid values."""
+    a, va = F.col("prev_valid_pos"), F.col("prev_valid_value")
+    b, vb = F.col("next_valid_pos"), F.col("next_valid_value")
+    between = va + (vb - va) * (F.col("pos") - a) / (b - a)
+    filled = (F.when(F.col("value").isNotNull(), F.col("value"))
+              .when(a.isNotNull() & b.isNotNull(), between)
+              .when(a.isNotNull(), va)
+              .otherwise(vb))
+    return scanned.select(*key, *order, "pos", filled.alias("filled"))
+
+
 def autocorrelation(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
                     order: Sequence[str] = ("ts",)) -> DataFrame:
     """Lag-1 Pearson correlation over neighbouring rows that both hold a value.
@@ -125,13 +146,7 @@ def autocorrelation(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
     """
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key, order=order)
-    y, x = F.col("value"), F.col("prev_value")
-    sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-    stats = rows.groupBy(*key).agg(sxy.alias("_sxy"), sxx.alias("_sxx"), syy.alias("_syy"))
-    corr = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    # Every numeric series gets a row, also one without any pair.
-    series = numeric_series(clean).select(*key).distinct()
-    return series.join(stats, key, "left").select(*key, corr.alias("autocorr"))
+    return _lag_correlation(rows, key)
 
 
 def interpolate_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
@@ -140,14 +155,16 @@ def interpolate_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
                            order=order, fill=True)
-    a, va = F.col("prev_valid_pos"), F.col("prev_valid_value")
-    b, vb = F.col("next_valid_pos"), F.col("next_valid_value")
-    between = va + (vb - va) * (F.col("pos") - a) / (b - a)
-    filled = (F.when(F.col("value").isNotNull(), F.col("value"))
-              .when(a.isNotNull() & b.isNotNull(), between)
-              .when(a.isNotNull(), va)
-              .otherwise(vb))
-    return rows.select(*key, *order, "pos", filled.alias("filled"))
+    return _filled(rows, key, order)
+
+
+def autocorrelation_and_fill(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
+                             order: Sequence[str] = ("ts",)) -> tuple[DataFrame, DataFrame]:
+    """Both lag-1 autocorrelation and the filled series from a single positional scan."""
+    key = list(key)
+    rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
+                           order=order, fill=True)
+    return _lag_correlation(rows, key), _filled(rows, key, order)
 
 
 _SPECTRUM_SCHEMA = "dataset string, field string, k int, n int, magnitude double"
@@ -221,3 +238,28 @@ def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True) -
               .otherwise(F.col("n") * F.col("step_hours") / k))
     return peaks.join(step, "dataset", "left").select(
         "dataset", "field", period.cast("double").alias("period_hours"))
+
+
+def series_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Holes in each numeric series' time axis, measured against its dataset's step.
+
+    Neighbouring rows (by position) further apart than the step form a gap;
+    ``missing_instants`` counts the instants the step would have put inside
+    the gaps. Columns: key, n_rows, first_ts, last_ts, step_hours, n_gaps,
+    missing_instants, longest_gap_hours (NULL with a single row or no step).
+    """
+    key = list(key)
+    rows = numeric_series(clean).select(*key, "ts", F.unix_micros("ts").cast("double").alias("_us"))
+    scanned = positional_scan(rows, value="_us", key=key)
+    step = sampling_interval(clean)
+    hours = (F.col("_us") - F.col("prev_value")) / F.lit(3600.0 * 1_000_000)
+    pairs = scanned.join(step, "dataset", "left").withColumn("_h", hours)
+    tolerance = F.lit(1e-9) * F.col("step_hours")
+    gap = F.col("_h") > F.col("step_hours") + tolerance
+    missing = F.when(gap, F.round(F.col("_h") / F.col("step_hours")) - 1)
+    return pairs.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.first("step_hours", ignorenulls=True).alias("step_hours"),
+        F.count_if(gap).alias("n_gaps"),
+        F.coalesce(F.sum(missing), F.lit(0.0)).cast("long").alias("missing_instants"),
+        F.max("_h").alias("longest_gap_hours"))

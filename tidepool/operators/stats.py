@@ -195,9 +195,9 @@ def profile_series(clean: DataFrame, cap: int = DISTRIBUTION_CAP, include_dc: bo
     uniq = distinct_of_counts(vc)
     distrib = distribution_of_counts(vc, base.select(*key, "num_values", "num_nulls"), cap)
     median = median_of_counts(vc)
-    auto = S.autocorrelation(clean, order=order)
+    auto, filled = S.autocorrelation_and_fill(clean, order=order)
     step = S.sampling_interval(clean)
-    period = S.series_period(S.interpolate_gaps(clean, order=order), step, include_dc)
+    period = S.series_period(filled, step, include_dc)
     numeric = F.col("data_type") != TEXT
     out = (base.join(mode, key, "left").join(uniq, key, "left").join(distrib, key, "left")
            .join(median, key, "left").join(auto, key, "left").join(period, key, "left"))

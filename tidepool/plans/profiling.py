@@ -114,3 +114,9 @@ def field_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 @job
 def qc_flag_shares(spark: SparkSession, root: str) -> DataFrame:
     return T.qc_flag_shares(cleaned(spark, root))
+
+
+@job
+def series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in every numeric series' time axis against its dataset's step."""
+    return S.series_gaps(cleaned(spark, root))

@@ -24,11 +24,13 @@ def _month(ts):
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` holds any month partition yet."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{PARTITION}=*"))
+    return found is not None and len(found) > 0
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
@@ -44,7 +46,7 @@ def upsert_readings(spark: SparkSession, updates: DataFrame, target: str) -> Non
     if not months:
         return
     merged = batch.drop(PARTITION)
-    if _exists(spark, target):
+    if _has_rows(spark, target):
         stored = spark.read.parquet(target).filter(F.col(PARTITION).isin(months)).select(*READING_COLUMNS)
         merged = current_readings(stored.unionByName(merged))
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
