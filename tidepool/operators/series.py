@@ -249,10 +249,10 @@ def series_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     missing_instants, longest_gap_hours (NULL with a single row or no step).
     """
     key = list(key)
-    rows = numeric_series(clean).select(*key, "ts", F.unix_micros("ts").cast("double").alias("_us"))
-    scanned = positional_scan(rows, value="_us", key=key)
+    rows = numeric_series(clean).select(*key, "ts", F.unix_micros("ts").cast("double").alias("epoch_us"))
+    scanned = positional_scan(rows, value="epoch_us", key=key)
     step = sampling_interval(clean)
-    hours = (F.col("_us") - F.col("prev_value")) / F.lit(3600.0 * 1_000_000)
+    hours = (F.col("epoch_us") - F.col("prev_value")) / F.lit(3600.0 * 1_000_000)
     pairs = scanned.join(step, "dataset", "left").withColumn("_h", hours)
     tolerance = F.lit(1e-9) * F.col("step_hours")
     gap = F.col("_h") > F.col("step_hours") + tolerance
