@@ -43,25 +43,24 @@ def _in_range(v: Column) -> Column:
     return (v <= F.lit(FILL_UPPER)) & (v >= F.lit(FILL_LOWER))
 
 
-def series_facts(long: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Per-series facts behind every cleaning rule, from one aggregate pass.
+def with_parsed_raw(long: DataFrame) -> DataFrame:
+    """Add the parse of ``raw`` once: _miss (missing), _txt (present but not numeric), _v (number)."""
+    raw = F.col("raw")
+    missing = is_missing_raw(raw)
+    return long.select("*", missing.alias("_miss"), ((~missing) & ~is_numeric_raw(raw)).alias("_txt"),
+                       parse_raw_number(raw).alias("_v"))
 
-    Columns: the key, field_pos, n_rows, n_missing, n_text, n_above, n_below,
-    n_fraction, n_sentinel, min_ts, data_type and mask_sentinel (whether
-    -32767 is nulled in this series).
-    """
-    v = parse_raw_number(F.col("raw"))
-    missing = is_missing_raw(F.col("raw"))
-    text = (~missing) & (~is_numeric_raw(F.col("raw")))
-    in_range = _in_range(v)
-    facts = long.groupBy(*key).agg(
+
+def _facts_of_parsed(parsed: DataFrame, key: Sequence[str]) -> DataFrame:
+    v = F.col("_v")
+    facts = parsed.groupBy(*key).agg(
         F.min("field_pos").alias("field_pos"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(missing).alias("n_missing"),
-        F.count_if(text).alias("n_text"),
+        F.count_if(F.col("_miss")).alias("n_missing"),
+        F.count_if(F.col("_txt")).alias("n_text"),
         F.count_if(v > F.lit(FILL_UPPER)).alias("n_above"),
         F.count_if(v < F.lit(FILL_LOWER)).alias("n_below"),
-        F.count_if(in_range & (v != F.rint(v))).alias("n_fraction"),
+        F.count_if(_in_range(v) & (v != F.rint(v))).alias("n_fraction"),
         F.count_if(v == F.lit(INT_SENTINEL)).alias("n_sentinel"),
         F.min("ts").alias("min_ts"),
     )
@@ -76,6 +75,16 @@ def series_facts(long: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     )
 
 
+def series_facts(long: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Per-series facts behind every cleaning rule, from one aggregate pass.
+
+    Columns: the key, field_pos, n_rows, n_missing, n_text, n_above, n_below,
+    n_fraction, n_sentinel, min_ts, data_type and mask_sentinel (whether
+    -32767 is nulled in this series).
+    """
+    return _facts_of_parsed(with_parsed_raw(long), key)
+
+
 def infer_field_types(current: DataFrame) -> DataFrame:
     """Type of each field per dataset after cleaning: 'object', 'int64' or 'float64'."""
     return series_facts(current).select("dataset", "field", "field_pos", "data_type")
@@ -131,20 +140,21 @@ def clean_long(long: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     through. Year and month are the UTC month of each dataset's earliest ts
     unless ``calendar`` (dataset, year, month) gives them.
     """
-    facts = series_facts(long)
+    parsed = with_parsed_raw(long)
+    facts = _facts_of_parsed(parsed, SERIES_KEY)
     if calendar is None:
         calendar = (facts.groupBy("dataset").agg(F.min("min_ts").alias("first_ts"))
                     .select("dataset", F.year("first_ts").alias("year"),
                             F.month("first_ts").alias("month")))
     series = (facts.select("dataset", "field", "data_type", "mask_sentinel")
               .join(calendar, "dataset", "left"))
-    v = parse_raw_number(F.col("raw"))
+    v = F.col("_v")
     numeric = F.col("data_type") != TEXT
     value = F.when(numeric & _in_range(v)
                    & ~(F.col("mask_sentinel") & (v == F.lit(INT_SENTINEL))), v)
-    text = F.when((~numeric) & ~is_missing_raw(F.col("raw")), F.col("raw"))
+    text = F.when((~numeric) & ~F.col("_miss"), F.col("raw"))
     rest = [c for c in long.columns if c not in ("dataset", "field", "raw", "year", "month")]
-    return (long.join(series, list(SERIES_KEY))
+    return (parsed.join(series, list(SERIES_KEY))
             .select("dataset", "field", *rest,
                     F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
                     "data_type", value.alias("value"), text.alias("text")))

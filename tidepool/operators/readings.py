@@ -8,7 +8,7 @@ any micro-batches, or re-merging a merged table gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ("dataset", "field", "ts")
@@ -18,18 +18,12 @@ READING_COLUMNS = ("station", "dataset", "field", "field_pos", "ts", "raw", "bat
 def current_readings(readings: DataFrame) -> DataFrame:
     """One reading per (dataset, field, ts): latest delivery wins, re-deliveries collapse.
 
-    The winner is chosen by a ``max_by`` aggregate on the fine key, so the
-    shuffle is spread evenly even when one station holds a large share of
-    the rows, and partial aggregation collapses re-deliveries before the
-    shuffle. Rows equal in (batch_id, dataset, field, ts) are copies, so the
-    (ingested_at, batch_id) order leaves no ties.
+    Rows are ranked within their fine key (dataset, field, ts), so the
+    shuffle spreads evenly even when one station holds a large share of the
+    rows, and only one sort is needed. Rows equal in (batch_id, dataset,
+    field, ts) are copies, so the (ingested_at, batch_id) order leaves no
+    ties that matter.
     """
-    order = F.struct(F.col("ingested_at"), F.col("batch_id"))
-    payload = F.struct(*[F.col(c) for c in ("station", "field_pos", "raw", "batch_id", "ingested_at")])
-    merged = (readings.groupBy(*READING_KEY)
-              .agg(F.max_by(payload, order).alias("w")))
-    return merged.select(
-        F.col("w.station").alias("station"), "dataset", "field",
-        F.col("w.field_pos").alias("field_pos"), "ts",
-        F.col("w.raw").alias("raw"), F.col("w.batch_id").alias("batch_id"),
-        F.col("w.ingested_at").alias("ingested_at"))
+    order = Window.partitionBy(*READING_KEY).orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc())
+    ranked = readings.select(*READING_COLUMNS).withColumn("_rank", F.row_number().over(order))
+    return ranked.filter(F.col("_rank") == 1).select(*READING_COLUMNS)

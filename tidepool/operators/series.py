@@ -171,13 +171,37 @@ _SPECTRUM_SCHEMA = "dataset string, field string, k int, n int, magnitude double
 _PEAK_SCHEMA = "dataset string, field string, n int, k_dc int, k_ac int"
 
 
-def _spectrum(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = pdf.sort_values("pos")["filled"].to_numpy(dtype="float64")
-    n = len(x)
-    mag = np.abs(np.fft.rfft(x))
-    k = np.arange(len(mag), dtype="int32")
-    return pd.DataFrame({"dataset": pdf["dataset"].iloc[0], "field": pdf["field"].iloc[0],
-                         "k": k, "n": np.int32(n), "magnitude": mag})
+def _series_runs(batches):
+    """(dataset, field, values) per series from Arrow batches sorted by series and position.
+
+    A series may continue into the next batch, so the last run of each batch
+    is held back until its end is seen.
+    """
+    pending, pending_key = [], None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ds, fl = pdf["dataset"].to_numpy(), pdf["field"].to_numpy()
+        x = pdf["filled"].to_numpy(dtype="float64")
+        change = np.flatnonzero((ds[1:] != ds[:-1]) | (fl[1:] != fl[:-1])) + 1
+        starts = np.concatenate(([0], change))
+        ends = np.concatenate((change, [len(x)]))
+        for i, (a, b) in enumerate(zip(starts, ends)):
+            key = (ds[a], fl[a])
+            if pending and key != pending_key:
+                yield pending_key[0], pending_key[1], np.concatenate(pending)
+                pending = []
+            if i == len(starts) - 1:
+                pending.append(x[a:b])
+                pending_key = key
+            elif pending:
+                pending.append(x[a:b])
+                yield key[0], key[1], np.concatenate(pending)
+                pending = []
+            else:
+                yield key[0], key[1], x[a:b]
+    if pending:
+        yield pending_key[0], pending_key[1], np.concatenate(pending)
 
 
 def _peak_bin(mag: np.ndarray, start: int) -> int:
@@ -188,25 +212,41 @@ def _peak_bin(mag: np.ndarray, start: int) -> int:
     return int(start + np.flatnonzero(considered >= (1.0 - PEAK_TOLERANCE) * top)[0])
 
 
-def _spectrum_peaks(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = pdf.sort_values("pos")["filled"].to_numpy(dtype="float64")
-    mag = np.abs(np.fft.rfft(x))
-    return pd.DataFrame({"dataset": [pdf["dataset"].iloc[0]], "field": [pdf["field"].iloc[0]],
-                         "n": [np.int32(len(x))], "k_dc": [np.int32(_peak_bin(mag, 0))],
-                         "k_ac": [np.int32(_peak_bin(mag, 1))]})
+def _spectrum_batches(batches):
+    out = []
+    for dataset, field, x in _series_runs(batches):
+        mag = np.abs(np.fft.rfft(x))
+        out.append(pd.DataFrame({"dataset": dataset, "field": field, "k": np.arange(len(mag), dtype="int32"),
+                                 "n": np.int32(len(x)), "magnitude": mag}))
+        if sum(len(o) for o in out) >= 100_000:
+            yield pd.concat(out, ignore_index=True)
+            out = []
+    if out:
+        yield pd.concat(out, ignore_index=True)
+
+
+def _peak_batches(batches):
+    rows = []
+    for dataset, field, x in _series_runs(batches):
+        mag = np.abs(np.fft.rfft(x))
+        rows.append((dataset, field, len(x), _peak_bin(mag, 0), _peak_bin(mag, 1)))
+    frame = pd.DataFrame(rows, columns=["dataset", "field", "n", "k_dc", "k_ac"])
+    yield frame.astype({"n": "int32", "k_dc": "int32", "k_ac": "int32"})
 
 
-def _with_values(filled: DataFrame) -> DataFrame:
-    return filled.filter(F.col("filled").isNotNull()).select("dataset", "field", "pos", "filled")
+def _series_sorted(filled: DataFrame) -> DataFrame:
+    """Filled rows of series with values, all rows of a series in one partition, by position."""
+    rows = filled.filter(F.col("filled").isNotNull()).select("dataset", "field", "pos", "filled")
+    return rows.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
 
 
 def amplitude_spectrum(filled: DataFrame, step: DataFrame) -> DataFrame:
     """Unscaled real-DFT magnitude of each filled series, bins 0..floor(n/2).
 
-    Each series is transformed in one grouped pandas call (numpy's FFT), so
-    a single series must fit in one task's memory.
+    Series are hash-partitioned and sorted by position; each task walks its
+    series with numpy's FFT, so one series must fit in one task's memory.
     """
-    spec = _with_values(filled).groupBy("dataset", "field").applyInPandas(_spectrum, _SPECTRUM_SCHEMA)
+    spec = _series_sorted(filled).mapInPandas(_spectrum_batches, _SPECTRUM_SCHEMA)
     freq = F.col("k") / (F.col("n") * F.col("step_hours"))
     return (spec.join(step, "dataset", "left")
             .select("dataset", "field", "k", "n", freq.alias("freq_per_hour"), "magnitude"))
@@ -231,7 +271,7 @@ def dominant_period(spectrum: DataFrame, include_dc: bool = True) -> DataFrame:
 
 def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True) -> DataFrame:
     """The dominant period straight from the filled series, without materialising the spectrum."""
-    peaks = _with_values(filled).groupBy("dataset", "field").applyInPandas(_spectrum_peaks, _PEAK_SCHEMA)
+    peaks = _series_sorted(filled).mapInPandas(_peak_batches, _PEAK_SCHEMA)
     k = F.col("k_dc") if include_dc else F.col("k_ac")
     period = (F.when((F.col("n") <= 1) | F.col("step_hours").isNull() | (k < 0), F.lit(None))
               .when(k == 0, F.lit(float("inf")))
