@@ -81,9 +81,9 @@ def amplitude_spectrum(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def dominant_period(spark: SparkSession, root: str) -> DataFrame:
+    """The period of each numeric series' strongest bin, found without materialising the spectrum."""
     clean = _stored_clean(spark, root)
-    spectrum = S.amplitude_spectrum(S.interpolate_gaps(clean), S.sampling_interval(clean))
-    return S.dominant_period(spectrum)
+    return S.series_period(S.interpolate_gaps(clean), S.sampling_interval(clean))
 
 
 @job

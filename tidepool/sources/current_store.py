@@ -40,15 +40,18 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, updates: DataFrame, target: str) -> None:
     """Merge ``updates`` (reading rows) into the current table at ``target``."""
-    batch = current_readings(updates.select(*READING_COLUMNS)).withColumn(PARTITION, _month(F.col("ts")))
-    # The months touched: one small row per calendar month.
-    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    rows = updates.select(*READING_COLUMNS)
+    # The months touched: one small row per calendar month, read off the raw rows.
+    months = [r[0] for r in rows.select(_month(F.col("ts")).alias("m")).distinct().collect()]
     if not months:
         return
-    merged = batch.drop(PARTITION)
-    if _has_rows(spark, target):
-        stored = spark.read.parquet(target).filter(F.col(PARTITION).isin(months)).select(*READING_COLUMNS)
-        merged = current_readings(stored.unionByName(merged))
+    if not _has_rows(spark, target):
+        (current_readings(rows).withColumn(PARTITION, _month(F.col("ts")))
+         .repartition(PARTITION, "dataset")
+         .write.mode("overwrite").partitionBy(PARTITION).parquet(target))
+        return
+    stored = spark.read.parquet(target).filter(F.col(PARTITION).isin(months)).select(*READING_COLUMNS)
+    merged = current_readings(stored.unionByName(rows))
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
     (merged.withColumn(PARTITION, _month(F.col("ts")))
      .repartition(PARTITION, "dataset")
