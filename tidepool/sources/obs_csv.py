@@ -77,7 +77,7 @@ def read_observations(lines: DataFrame) -> DataFrame:
 
 def file_lines(spark: SparkSession, path_glob: str) -> DataFrame:
     """(path, line_no, line) of text files, line 0 being the first line of each file."""
-    whole = spark.read.option("wholetext", "true").text(path_glob).select(
+    whole = spark.read.text(path_glob, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value"))
     body = F.regexp_replace("value", "\n$", "")
     return whole.select("path", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")).select(
