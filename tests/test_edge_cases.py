@@ -212,3 +212,19 @@ def test_series_gaps_against_brute_force(spark):
         assert g["n_rows"] == len(ts) and g["n_gaps"] == len(gaps)
         assert g["missing_instants"] == sum(round(x / step) - 1 for x in gaps)
         assert math.isclose(g["longest_gap_hours"], max(diffs))
+
+
+def test_four_step_spectrum_matches_numpy(spark):
+    """With a low threshold, 96 = 8 x 12 and 100 = 10 x 10 take the split path, 97 (prime) does not."""
+    rng = np.random.default_rng(11)
+    series = {f"s{n}.1": [f"{v:.6f}" for v in 5 + np.sin(np.arange(n) * 2 * np.pi / 7) + rng.normal(0, 0.3, n)]
+              for n in (96, 97, 100)}
+    clean = _clean(spark, series, step_seconds=3600)
+    filled, step = S.interpolate_gaps(clean), S.sampling_interval(clean)
+    spec = S.amplitude_spectrum(filled, step, long_series=16)
+    for f, vals in series.items():
+        got = [r["magnitude"] for r in spec.filter(F.col("field") == f).orderBy("k").collect()]
+        assert np.allclose(got, np.abs(np.fft.rfft([float(v) for v in vals])), rtol=1e-9, atol=1e-9)
+    split = _by_field(S.series_period(filled, step, include_dc=False, long_series=16), "period_hours")
+    whole = _by_field(S.series_period(filled, step, include_dc=False), "period_hours")
+    assert split == whole and all(math.isclose(v, 7.0, rel_tol=0.1) for v in split.values())

@@ -136,7 +136,8 @@ def expand_targets(requests: DataFrame, archive_files: DataFrame) -> DataFrame:
         .alias("month"))
     c = basis_candidates(archive_files).select(
         F.col("year").alias("basis_year"), "month", "subfolder", "station", "path", "dataset", "file_name")
-    joined = months.join(c, ["basis_year", "month", "subfolder"])
+    # Requests are a short table of fixed size: one row per request and month.
+    joined = c.join(F.broadcast(months), ["basis_year", "month", "subfolder"])
     rank = F.row_number().over(Window.partitionBy("request_id", "month").orderBy("file_name"))
     chosen = (joined.select("request_id", "month", "out_year_from", "out_year_to",
                             "max_stations", "station", "path", "dataset", "file_name")

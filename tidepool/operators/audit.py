@@ -3,9 +3,9 @@
 Only catalogs are read, never values. Both sides are lists of numbered
 names ('<variable>.<n>'); shared names are found with an equi-join on the
 name, so the work grows with the catalog sizes and not with their product.
-The standards are a short reference list; pairing each container with each
-standard (needed because every pair gets a report row) is a join against
-that small side.
+The standards are a short reference list of fixed size, so they are
+broadcast; pairing each container with each standard (every pair gets a
+report row) is a join against that small side.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ def _lists(containers: DataFrame, standards: DataFrame) -> tuple[DataFrame, Data
 def _pairs(cat: DataFrame, std: DataFrame) -> DataFrame:
     sizes_d = cat.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_fields"))
     sizes_s = std.groupBy("standard").agg(F.count(F.lit(1)).alias("n_standard"))
-    return sizes_d.crossJoin(sizes_s)
+    return sizes_d.crossJoin(F.broadcast(sizes_s))
 
 
 def _matches(cat: DataFrame, std: DataFrame) -> DataFrame:
-    return (cat.join(std, "field").groupBy("dataset", "standard")
+    return (cat.join(F.broadcast(std), "field").groupBy("dataset", "standard")
             .agg(F.count(F.lit(1)).alias("n_matched"),
                  F.sum(F.abs(F.col("pos_s") - F.col("pos_d"))).alias("order_deviation")))
 
@@ -66,10 +66,10 @@ def schema_difference(containers: DataFrame, standards: DataFrame) -> DataFrame:
     cat, std = _lists(containers, standards)
     datasets = cat.select("dataset").distinct()
     names = std.select("standard").distinct()
-    missing = (datasets.crossJoin(std.select("standard", "field"))
+    missing = (datasets.crossJoin(F.broadcast(std.select("standard", "field")))
                .join(cat.select("dataset", "field"), ["dataset", "field"], "left_anti")
                .select("dataset", "standard", "field", F.lit("missing").alias("side")))
-    extra = (cat.select("dataset", "field").crossJoin(names)
+    extra = (cat.select("dataset", "field").crossJoin(F.broadcast(names))
              .join(std.select("standard", "field"), ["standard", "field"], "left_anti")
              .select("dataset", "standard", "field", F.lit("non_standard").alias("side")))
     return missing.unionByName(extra)

@@ -27,6 +27,9 @@ SERIES_KEY = ("dataset", "field")
 DAY_SECONDS = 86400
 # Relative tolerance under which spectral bins count as tied with the peak.
 PEAK_TOLERANCE = 1e-9
+# Series longer than this are transformed by the distributed four-step split
+# (n = n1 * n2, each task holding about sqrt(n) values) instead of whole in one task.
+LONG_SERIES = 1 << 20
 
 
 def _bucket(ts_col: str, bucket_seconds: int):
@@ -240,13 +243,110 @@ def _series_sorted(filled: DataFrame) -> DataFrame:
     return rows.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
 
 
-def amplitude_spectrum(filled: DataFrame, step: DataFrame) -> DataFrame:
+def _keyed_runs(batches, keys, cols):
+    """(key tuple, {col: array}) per run of equal keys in batches sorted by ``keys``."""
+    pending, pending_key = [], None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        kv = [pdf[k].to_numpy() for k in keys]
+        change = np.zeros(len(pdf) - 1, dtype=bool)
+        for a in kv:
+            change |= a[1:] != a[:-1]
+        starts = np.concatenate(([0], np.flatnonzero(change) + 1))
+        ends = np.concatenate((starts[1:], [len(pdf)]))
+        data = {c: pdf[c].to_numpy() for c in cols}
+        for i, (a, b) in enumerate(zip(starts, ends)):
+            key = tuple(v[a] for v in kv)
+            piece = {c: data[c][a:b] for c in cols}
+            if pending and key != pending_key:
+                yield pending_key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
+                pending = []
+            if i == len(starts) - 1:
+                pending.append(piece)
+                pending_key = key
+            elif pending:
+                pending.append(piece)
+                yield key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
+                pending = []
+            else:
+                yield key, piece
+    if pending:
+        yield pending_key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
+
+
+_STAGE_A_SCHEMA = "dataset string, field string, n long, n1 long, n2 long, j2 long, k1 long, re double, im double"
+_STAGE_C_SCHEMA = "dataset string, field string, k int, n int, magnitude double"
+
+
+def _stage_a(batches):
+    """Length-n1 FFTs over j1 for each (series, j2)."""
+    keys = ["dataset", "field", "j2"]
+    for (dataset, field, j2), d in _keyed_runs(batches, keys, ["filled", "n", "n1", "n2"]):
+        spec = np.fft.fft(d["filled"].astype("float64"))
+        m = len(spec)
+        yield pd.DataFrame({"dataset": dataset, "field": field, "n": d["n"][0], "n1": d["n1"][0],
+                            "n2": d["n2"][0], "j2": j2, "k1": np.arange(m, dtype="int64"),
+                            "re": spec.real, "im": spec.imag})
+
+
+def _stage_c(batches):
+    """Length-n2 FFTs over j2 for each (series, k1); bin k = k1 + n1 * k2, kept up to n // 2."""
+    keys = ["dataset", "field", "k1"]
+    for (dataset, field, k1), d in _keyed_runs(batches, keys, ["re", "im", "n", "n1"]):
+        y = np.fft.fft(d["re"] + 1j * d["im"])
+        n, n1 = int(d["n"][0]), int(d["n1"][0])
+        k = k1 + n1 * np.arange(len(y), dtype="int64")
+        keep = k <= n // 2
+        yield pd.DataFrame({"dataset": dataset, "field": field, "k": k[keep].astype("int32"),
+                            "n": np.int32(n), "magnitude": np.abs(y[keep])})
+
+
+def _split_by_length(filled: DataFrame, long_series: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(short rows, long rows, long sizes): long series have a divisor pair n1 * n2 with both
+    factors at most ``long_series``; every other series is transformed in one task."""
+    rows = filled.filter(F.col("filled").isNotNull()).select("dataset", "field", "pos", "filled")
+    sizes = rows.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    n1 = F.array_max(F.filter(F.sequence(F.lit(1).cast("long"), F.floor(F.sqrt(n)).cast("long")),
+                              lambda d: n % d == 0))
+    big = (sizes.filter(n > long_series).withColumn("n1", n1).withColumn("n2", (n / F.col("n1")).cast("long"))
+           .filter((F.col("n1") > 1) & (F.col("n2") <= long_series)))
+    short = rows.join(big.select("dataset", "field"), ["dataset", "field"], "left_anti")
+    long = rows.join(big, ["dataset", "field"])
+    return short, long, big
+
+
+def _four_step(long: DataFrame) -> DataFrame:
+    """Spectrum (dataset, field, k, n, magnitude) of long series, split over many tasks."""
+    j = (F.col("pos") - 1).cast("long")
+    a_in = long.select("dataset", "field", "n", "n1", "n2", (j % F.col("n2")).alias("j2"),
+                       F.floor(j / F.col("n2")).cast("long").alias("j1"), "filled")
+    a = (a_in.repartition("dataset", "field", "j2").sortWithinPartitions("dataset", "field", "j2", "j1")
+         .mapInPandas(_stage_a, _STAGE_A_SCHEMA))
+    angle = F.lit(-2.0 * np.pi) * ((F.col("j2") * F.col("k1")) % F.col("n")).cast("double") / F.col("n")
+    c, s_ = F.cos(angle), F.sin(angle)
+    twiddled = a.select("dataset", "field", "n", "n1", "j2", "k1",
+                        (F.col("re") * c - F.col("im") * s_).alias("re"),
+                        (F.col("re") * s_ + F.col("im") * c).alias("im"))
+    return (twiddled.repartition("dataset", "field", "k1").sortWithinPartitions("dataset", "field", "k1", "j2")
+            .mapInPandas(_stage_c, _STAGE_C_SCHEMA))
+
+
+def _bins(filled: DataFrame, long_series: int) -> DataFrame:
+    short, long, _ = _split_by_length(filled, long_series)
+    sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
+    return sorted_short.mapInPandas(_spectrum_batches, _SPECTRUM_SCHEMA).unionByName(_four_step(long))
+
+
+def amplitude_spectrum(filled: DataFrame, step: DataFrame, long_series: int = LONG_SERIES) -> DataFrame:
     """Unscaled real-DFT magnitude of each filled series, bins 0..floor(n/2).
 
-    Series are hash-partitioned and sorted by position; each task walks its
-    series with numpy's FFT, so one series must fit in one task's memory.
+    Series are hash-partitioned and sorted by position and each task walks
+    its series with numpy's FFT. Series longer than ``long_series`` are
+    split by the four-step decomposition over many tasks instead.
     """
-    spec = _series_sorted(filled).mapInPandas(_spectrum_batches, _SPECTRUM_SCHEMA)
+    spec = _bins(filled, long_series)
     freq = F.col("k") / (F.col("n") * F.col("step_hours"))
     return (spec.join(step, "dataset", "left")
             .select("dataset", "field", "k", "n", freq.alias("freq_per_hour"), "magnitude"))
@@ -269,9 +369,27 @@ def dominant_period(spectrum: DataFrame, include_dc: bool = True) -> DataFrame:
         "dataset", "field", period.cast("double").alias("period_hours"))
 
 
-def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True) -> DataFrame:
-    """The dominant period straight from the filled series, without materialising the spectrum."""
-    peaks = _series_sorted(filled).mapInPandas(_peak_batches, _PEAK_SCHEMA)
+def _peaks_of_bins(bins: DataFrame) -> DataFrame:
+    """(dataset, field, n, k_dc, k_ac) from spectrum bins: the lowest bin within the tie tolerance
+    of the peak, over all bins and over bins from 1."""
+    tops = bins.groupBy("dataset", "field").agg(
+        F.max("magnitude").alias("_t0"), F.max(F.when(F.col("k") >= 1, F.col("magnitude"))).alias("_t1"))
+    keep = F.lit(1.0 - PEAK_TOLERANCE)
+    j = bins.join(tops, ["dataset", "field"])
+    return j.groupBy("dataset", "field").agg(
+        F.max("n").cast("int").alias("n"),
+        F.coalesce(F.min(F.when(F.col("magnitude") >= keep * F.col("_t0"), F.col("k"))), F.lit(-1))
+        .cast("int").alias("k_dc"),
+        F.coalesce(F.min(F.when((F.col("k") >= 1) & (F.col("magnitude") >= keep * F.col("_t1")), F.col("k"))),
+                   F.lit(-1)).cast("int").alias("k_ac"))
+
+
+def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True,
+                  long_series: int = LONG_SERIES) -> DataFrame:
+    """The dominant period straight from the filled series; only long series materialise bins."""
+    short, long, _ = _split_by_length(filled, long_series)
+    sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
+    peaks = sorted_short.mapInPandas(_peak_batches, _PEAK_SCHEMA).unionByName(_peaks_of_bins(_four_step(long)))
     k = F.col("k_dc") if include_dc else F.col("k_ac")
     period = (F.when((F.col("n") <= 1) | F.col("step_hours").isNull() | (k < 0), F.lit(None))
               .when(k == 0, F.lit(float("inf")))

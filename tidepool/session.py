@@ -12,10 +12,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive joins with
-# skew splitting, and Arrow batches for the one grouped pandas step.
+# skew splitting, and Arrow batches for the pandas steps. Broadcasts are
+# chosen only at run time from measured shuffle sizes: the planner's
+# estimate for a stored table is its compressed size, which can be far
+# below its size in memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
