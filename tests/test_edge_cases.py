@@ -225,6 +225,9 @@ def test_four_step_spectrum_matches_numpy(spark):
     for f, vals in series.items():
         got = [r["magnitude"] for r in spec.filter(F.col("field") == f).orderBy("k").collect()]
         assert np.allclose(got, np.abs(np.fft.rfft([float(v) for v in vals])), rtol=1e-9, atol=1e-9)
-    split = _by_field(S.series_period(filled, step, include_dc=False, long_series=16), "period_hours")
+    with_length = S.interpolate_gaps(clean, with_length=True)
+    spec2 = S.amplitude_spectrum(with_length, step, long_series=16)
+    assert sorted(tuple(r) for r in spec2.collect()) == sorted(tuple(r) for r in spec.collect())
+    split = _by_field(S.series_period(with_length, step, include_dc=False, long_series=16), "period_hours")
     whole = _by_field(S.series_period(filled, step, include_dc=False), "period_hours")
     assert split == whole and all(math.isclose(v, 7.0, rel_tol=0.1) for v in split.values())

@@ -39,7 +39,8 @@ def _bucket(ts_col: str, bucket_seconds: int):
 def positional_scan(df: DataFrame, value: str = "value", key: Sequence[str] = SERIES_KEY,
                     order: Sequence[str] = ("ts",), bucket_seconds: int = DAY_SECONDS,
                     fill: bool = False) -> DataFrame:
-    """Add ``pos`` (1-based position in the series) and ``prev_value`` (value one row earlier).
+    """Add ``pos`` (1-based position in the series), ``series_rows`` (its length) and
+    ``prev_value`` (value one row earlier).
 
     With ``fill`` also ``prev_valid_pos``/``prev_valid_value`` (last non-NULL at
     or before the row) and ``next_valid_pos``/``next_valid_value`` (first
@@ -75,8 +76,9 @@ def positional_scan(df: DataFrame, value: str = "value", key: Sequence[str] = SE
         *key, "_b", "_lvp", "_lvv", "_fvp", "_fvv",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         F.lag("_last").over(w_b).alias("_carry_prev"),
+        F.sum("_n").over(Window.partitionBy(*key)).alias("_total"),
     )
-    carried = [F.col(c) for c in (*key, "_b", "_off", "_carry_prev")]
+    carried = [F.col(c) for c in (*key, "_b", "_off", "_carry_prev", "_total")]
     if fill:
         w_b_desc = Window.partitionBy(*key).orderBy(F.col("_b").desc())
         before_desc = w_b_desc.rowsBetween(Window.unboundedPreceding, -1)
@@ -90,7 +92,7 @@ def positional_scan(df: DataFrame, value: str = "value", key: Sequence[str] = SE
 
     out = rows.join(summary, [*key, "_b"])
     pos = (F.col("_off") + F.col("_lpos")).cast("int")
-    out = out.withColumn("pos", pos).withColumn(
+    out = out.withColumn("pos", pos).withColumn("series_rows", F.col("_total")).withColumn(
         "prev_value", F.when(F.col("_lpos") == 1, F.col("_carry_prev")).otherwise(F.col("_lprev")))
     if fill:
         local_pv = F.when(F.col("_lpv").isNotNull(),
@@ -129,7 +131,7 @@ def _lag_correlation(scanned: DataFrame, key: Sequence[str]) -> DataFrame:
     return stats.select(*key, corr.alias("autocorr"))
 
 
-def _filled(scanned: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _filled(scanned: DataFrame, key: Sequence[str], order: Sequence[str], length: bool = False) -> DataFrame:
     """Linear fill by position from scanned rows carrying the neighbouring valid values."""
     a, va = F.col("prev_valid_pos"), F.col("prev_valid_value")
     b, vb = F.col("next_valid_pos"), F.col("next_valid_value")
@@ -138,7 +140,8 @@ def _filled(scanned: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
               .when(a.isNotNull() & b.isNotNull(), between)
               .when(a.isNotNull(), va)
               .otherwise(vb))
-    return scanned.select(*key, *order, "pos", filled.alias("filled"))
+    extra = ["series_rows"] if length else []
+    return scanned.select(*key, *order, "pos", filled.alias("filled"), *extra)
 
 
 def autocorrelation(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
@@ -153,12 +156,15 @@ def autocorrelation(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
 
 
 def interpolate_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
-                     order: Sequence[str] = ("ts",)) -> DataFrame:
-    """Fill NULLs linearly by row position; leading and trailing gaps hold the nearest value."""
+                     order: Sequence[str] = ("ts",), with_length: bool = False) -> DataFrame:
+    """Fill NULLs linearly by row position; leading and trailing gaps hold the nearest value.
+
+    ``with_length`` adds ``series_rows``, which lets the spectrum skip its own length pass.
+    """
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
                            order=order, fill=True)
-    return _filled(rows, key, order)
+    return _filled(rows, key, order, with_length)
 
 
 def autocorrelation_and_fill(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
@@ -167,7 +173,7 @@ def autocorrelation_and_fill(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
                            order=order, fill=True)
-    return _lag_correlation(rows, key), _filled(rows, key, order)
+    return _lag_correlation(rows, key), _filled(rows, key, order, length=True)
 
 
 _SPECTRUM_SCHEMA = "dataset string, field string, k int, n int, magnitude double"
@@ -302,19 +308,29 @@ def _stage_c(batches):
                             "n": np.int32(n), "magnitude": np.abs(y[keep])})
 
 
-def _split_by_length(filled: DataFrame, long_series: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(short rows, long rows, long sizes): long series have a divisor pair n1 * n2 with both
-    factors at most ``long_series``; every other series is transformed in one task."""
-    rows = filled.filter(F.col("filled").isNotNull()).select("dataset", "field", "pos", "filled")
-    sizes = rows.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("n"))
+def _split_by_length(filled: DataFrame, long_series: int) -> tuple[DataFrame, DataFrame]:
+    """(in-task rows, split rows). A series longer than ``long_series`` whose length has a divisor
+    pair n1 * n2 with both factors at most ``long_series`` is split; all others stay whole.
+
+    When ``filled`` carries ``series_rows``, rows of short series pass without any join.
+    """
+    cols = ["dataset", "field", "pos", "filled"]
+    rows = filled.filter(F.col("filled").isNotNull())
+    if "series_rows" not in rows.columns:
+        sizes = rows.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("series_rows"))
+        rows = rows.select(*cols).join(sizes, ["dataset", "field"])
+    length = F.col("series_rows")
+    short = rows.filter(length <= long_series).select(*cols)
+    tall = rows.filter(length > long_series).select(*cols, length.alias("n"))
     n = F.col("n")
     n1 = F.array_max(F.filter(F.sequence(F.lit(1).cast("long"), F.floor(F.sqrt(n)).cast("long")),
                               lambda d: n % d == 0))
-    big = (sizes.filter(n > long_series).withColumn("n1", n1).withColumn("n2", (n / F.col("n1")).cast("long"))
+    big = (tall.select("dataset", "field", "n").distinct().withColumn("n1", n1)
+           .withColumn("n2", (n / F.col("n1")).cast("long"))
            .filter((F.col("n1") > 1) & (F.col("n2") <= long_series)))
-    short = rows.join(big.select("dataset", "field"), ["dataset", "field"], "left_anti")
-    long = rows.join(big, ["dataset", "field"])
-    return short, long, big
+    whole = tall.join(big.select("dataset", "field"), ["dataset", "field"], "left_anti").select(*cols)
+    split = tall.join(big.drop("n"), ["dataset", "field"])
+    return short.unionByName(whole), split
 
 
 def _four_step(long: DataFrame) -> DataFrame:
@@ -334,7 +350,7 @@ def _four_step(long: DataFrame) -> DataFrame:
 
 
 def _bins(filled: DataFrame, long_series: int) -> DataFrame:
-    short, long, _ = _split_by_length(filled, long_series)
+    short, long = _split_by_length(filled, long_series)
     sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
     return sorted_short.mapInPandas(_spectrum_batches, _SPECTRUM_SCHEMA).unionByName(_four_step(long))
 
@@ -387,7 +403,7 @@ def _peaks_of_bins(bins: DataFrame) -> DataFrame:
 def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True,
                   long_series: int = LONG_SERIES) -> DataFrame:
     """The dominant period straight from the filled series; only long series materialise bins."""
-    short, long, _ = _split_by_length(filled, long_series)
+    short, long = _split_by_length(filled, long_series)
     sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
     peaks = sorted_short.mapInPandas(_peak_batches, _PEAK_SCHEMA).unionByName(_peaks_of_bins(_four_step(long)))
     k = F.col("k_dc") if include_dc else F.col("k_ac")

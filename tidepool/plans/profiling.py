@@ -76,14 +76,14 @@ def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
 @job
 def amplitude_spectrum(spark: SparkSession, root: str) -> DataFrame:
     clean = _stored_clean(spark, root)
-    return S.amplitude_spectrum(S.interpolate_gaps(clean), S.sampling_interval(clean))
+    return S.amplitude_spectrum(S.interpolate_gaps(clean, with_length=True), S.sampling_interval(clean))
 
 
 @job
 def dominant_period(spark: SparkSession, root: str) -> DataFrame:
     """The period of each numeric series' strongest bin, found without materialising the spectrum."""
     clean = _stored_clean(spark, root)
-    return S.series_period(S.interpolate_gaps(clean), S.sampling_interval(clean))
+    return S.series_period(S.interpolate_gaps(clean, with_length=True), S.sampling_interval(clean))
 
 
 @job
