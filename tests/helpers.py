@@ -81,7 +81,7 @@ def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key: Iterabl
     problems = []
     missing = [c for c in columns if c not in duck_pdf.columns]
     if missing:
-        return [f"columns missing in reference: {missing}"]
+        return [f"columns missing in the duckdb result: {missing}"]
     key = list(key)
     key_idx = [columns.index(k) for k in key]
     left = {}
@@ -91,7 +91,7 @@ def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key: Iterabl
     for r in _rows(duck_pdf, columns):
         right.setdefault(_key_of(r, key_idx), []).append(r)
     if len(spark_pdf) != len(duck_pdf):
-        problems.append(f"row counts differ: spark {len(spark_pdf)} vs reference {len(duck_pdf)}")
+        problems.append(f"row counts differ: spark {len(spark_pdf)} vs duckdb {len(duck_pdf)}")
     for k in list(left)[:]:
         if k not in right:
             problems.append(f"only in spark: {left[k][0]}")
@@ -103,12 +103,12 @@ def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key: Iterabl
             for x, y in zip(a, b):
                 for c, xv, yv in zip(columns, x, y):
                     if not _close(xv, yv, rel, abs_tol):
-                        problems.append(f"{c} differs at {k}: spark {xv!r} vs reference {yv!r}")
+                        problems.append(f"{c} differs at {k}: spark {xv!r} vs duckdb {yv!r}")
         if len(problems) > 20:
             break
     for k in right:
         if k not in left:
-            problems.append(f"only in reference: {right[k][0]}")
+            problems.append(f"only in duckdb: {right[k][0]}")
             if len(problems) > 20:
                 break
     return problems
