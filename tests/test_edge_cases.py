@@ -174,6 +174,9 @@ def test_time_grid_lengths(spark):
     got = {r["request_id"]: r["n"] for r in G.time_grid(targets, reqs).groupBy("request_id")
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {1: 336, 2: 148}
+    leap = {r["request_id"]: r["n"] for r in G.time_grid(targets, reqs, leap_years=True).groupBy("request_id")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert leap == {1: 348, 2: 148}
 
 
 def test_audit_example(spark):

@@ -110,3 +110,22 @@ def test_profile_text_round_trip(spark):
     back = P.read_profile(P.as_stored_profiles(P.format_profile(profile)))
     cols = [c for c in profile.columns if c in back.columns]
     assert _rows(back.select(*cols)) == _rows(profile.select(*cols))
+
+
+def test_low_cardinality_fields_are_drawn_from_their_distribution(spark):
+    targets = spark.createDataFrame([(1, 2024, 1, "S1", "archive/2021/01/csv/B.csv", "B")],
+                                    "request_id long, year int, month int, station string, basis_path string, "
+                                    "basis_dataset string")
+    requests = spark.createDataFrame([(1, 2021)], "request_id long, basis_year int")
+    # Made-up stored profile rows for the test.
+    profiles = spark.createDataFrame([
+        ("B", 2021, 1, "x_release.1", 1, "int64", 0.9, 0.3, [(1.0, None, 0.9), (0.0, None, 0.1)]),
+        ("B", 2021, 1, "x_qc.1", 2, "int64", 0.0, 0.0, [(0.0, None, 1.0)]),
+        ("B", 2021, 1, "wind.1", 3, "float64", 5.0, 1.0, None)],
+        "dataset string, year int, month int, field string, field_pos int, data_type string, mean double, "
+        "stddev double, distrib array<struct<value:double,text:string,prob:double>>")
+    by_name = {r["field"]: r["categorical"] for r in G.attach_profiles(targets, requests, profiles).collect()}
+    by_card = {r["field"]: r["categorical"]
+               for r in G.attach_profiles(targets, requests, profiles, categorical="low_cardinality").collect()}
+    assert by_name == {"x_release.1": False, "x_qc.1": True, "wind.1": False}
+    assert by_card == {"x_release.1": True, "x_qc.1": True, "wind.1": False}
