@@ -81,9 +81,14 @@ def amplitude_spectrum(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def dominant_period(spark: SparkSession, root: str) -> DataFrame:
-    """The period of each numeric series' strongest bin, found without materialising the spectrum."""
+    """The period of each numeric series' strongest bin, found without materialising the spectrum.
+
+    Every numeric series gets a row; one without values has a NULL period.
+    """
     clean = _stored_clean(spark, root)
-    return S.series_period(S.interpolate_gaps(clean, with_length=True), S.sampling_interval(clean))
+    period = S.series_period(S.interpolate_gaps(clean, with_length=True), S.sampling_interval(clean))
+    series = S.numeric_series(clean).select("dataset", "field").distinct()
+    return series.join(period, ["dataset", "field"], "left")
 
 
 @job
