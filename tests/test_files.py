@@ -11,7 +11,6 @@ from conftest import data_root
 from tidepool.operators import archive as R
 from tidepool.operators import cleaning as C
 from tidepool.operators import stats as T
-from tidepool.operators import synth as G
 from tidepool.operators.readings import current_readings
 from tidepool.plans.jobs import profile_files
 from tidepool.sources import exports as X

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from tidepool.operators import stats as T
-from tidepool.plans import profiling, synthesis
+from tidepool.plans import synthesis
 from tidepool.plans.cleaning import cleaned
 
 
