@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import language, mixing, packing, secrets, simhash
+from tidepool.llm import language, mixing, neighbours, ngrams, packing, passages, products, secrets, simhash
 from tidepool.plans.job import job
 from tidepool.sources.tables import load
 
@@ -58,3 +58,41 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(4) == 2
     return language.identify_languages(docs, docs.where(~held_out)) \
         .select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+@job
+def passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in an earlier one, and a checksum of the rest."""
+    removed = F.col("removed")
+    return passages.remove_repeated_passages(load(spark, root, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size(removed).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@job
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under the language model; a seventh of the documents is held out from learning."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    held_out = _fold(7) == 2
+    model, words = ngrams.fit(docs.where(~held_out))
+    return ngrams.score_documents(docs, model, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def _every_hundredth(table: DataFrame) -> DataFrame:
+    return table.where("vec_id % 100 = 0")
+
+
+@job
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector."""
+    table = load(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(table, _every_hundredth(table))
+
+
+@job
+def vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth vector."""
+    table = load(spark, root, "embeddings")
+    return products.top_products(table, _every_hundredth(table))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
 
@@ -24,3 +25,13 @@ class Staged:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back."""
     return Staged(df, name).df
+
+
+# A broadcast of this many narrow rows takes about 100 MB on every executor.
+BROADCAST_ROWS = 4_000_000
+
+
+def narrow_side(df: DataFrame, name: str) -> DataFrame:
+    """``df`` staged for a join: broadcast if its counted rows are few, else left to a shuffled join."""
+    staged = stage(df, name)
+    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
