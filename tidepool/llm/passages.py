@@ -2,22 +2,23 @@
 
 A byte goes if a string of ``WIDTH`` bytes covering it also starts in a document with a
 smaller id. Sorting every suffix of a corpus would shuffle many times its size,
-so the work narrows in steps, each exact:
+so the work narrows first. Each step is exact:
 
-1. Neighbouring windows whose smallest 16-byte gram hash is the same form a run. Equal
-   windows have equal smallest grams, so only runs whose gram occurs in several
-   documents can hold a repeat.
+1. Neighbouring windows with the same smallest gram hash form a run. Equal windows have equal smallest
+   grams, so only runs whose gram occurs in several documents can hold a repeat.
 2. A run that stands whole in an earlier document is removed whole. This settles the inside of
    long passages, and exact copies.
-3. What is left are the first holders of runs that differ but share a gram, such as the
-   edges of passages. Their windows are suffix-sorted task by task (deep-shallow: by words to a
-   shallow depth, then blind tries for groups with longer common prefixes), which
-   settles repeats within the task. Each distinct window then meets the other tasks' once.
+3. What is left are first holders of runs that differ but share a gram, such as the edges of
+   passages. Both steps are taken again there with longer grams.
+4. The windows still open are suffix-sorted task by task (deep-shallow: by words to a shallow
+   depth, then blind tries for groups with longer common prefixes), which settles
+   repeats within the task. Each distinct window then meets the other tasks' once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,58 +29,81 @@ from pyspark.sql import functions as F
 from tidepool.llm.staging import narrow_side, stage
 
 WIDTH = 50
-GRAM = 16
+GRAMS = (24, 40)
 SHALLOW_WORDS = 3
 SPANS = "array<struct<start:long,end:long>>"
 CHUNK_BYTES = 1 << 20
-
-
-def smallest_grams(data: np.ndarray) -> np.ndarray:
-    """For each window of ``WIDTH`` bytes, the smallest hash of the ``GRAM``-byte strings in it."""
-    hashes, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM:
-        mixed = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15)
-        hashes = (mixed ^ (mixed >> np.uint64(32))) + hashes[size:]
-        size *= 2
-    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(32)
-    grams, size = WIDTH - GRAM + 1, 1
+PARTS = "doc_id long, start long, part binary"
+
+
+def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
+    """For each window of ``WIDTH`` bytes, the smallest hash of the ``gram``-byte strings in it."""
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = left * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed ^ (mixed >> np.uint64(32))) + right
+    short, size = data.astype(np.uint64) + np.uint64(1), 1
+    while size < 16:
+        short, size = joined(short[:-size], short[size:]), 2 * size
+    n = len(data) - gram + 1
+    hashes = short[:n]
+    for offset in (*range(16, gram - 16, 16), gram - 16):
+        hashes = joined(hashes, short[offset:offset + n])
+    hashes = joined(hashes, np.uint64(gram)) * np.uint64(0xBF58476D1CE4E5B9)
+    grams, size = WIDTH - gram + 1, 1
     while 2 * size <= grams:
-        hashes = np.minimum(hashes[:-size], hashes[size:])
-        size *= 2
+        hashes, size = np.minimum(hashes[:-size], hashes[size:]), 2 * size
     return np.minimum(hashes[:len(hashes) - (grams - size)], hashes[grams - size:])
 
 
-def window_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(text: bytes, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(gram, first window, last window) of each run; a run is also cut where a very long text is cut."""
     grams, firsts, lasts = [], [], []
     for begin in range(0, len(text) - WIDTH + 1, CHUNK_BYTES):
-        low = smallest_grams(np.frombuffer(text[begin:begin + CHUNK_BYTES + WIDTH - 1], np.uint8))
+        low = smallest_grams(np.frombuffer(text[begin:begin + CHUNK_BYTES + WIDTH - 1], np.uint8), gram)
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         grams.append(low[first].view(np.int64))
         firsts.append(first + begin)
         lasts.append(np.append(first[1:], len(low)) - 1 + begin)
-    if not grams:
-        return (np.empty(0, np.int64),) * 3
     return np.concatenate(grams), np.concatenate(firsts), np.concatenate(lasts)
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            grams = np.unique(window_runs(text.as_py())[0])
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), doc_id))], names=["gram", "doc_id"])
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py()
-            grams, first, last = window_runs(text)
-            parts = [text[a:b + WIDTH] for a, b in zip(first.tolist(), last.tolist())]
+def _portions(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Rows of (doc_id, start, part) in portions of about ``CHUNK_BYTES``."""
+    rows, held = [], 0
+    for doc_id, start, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+        rows.append((doc_id, start, part.as_py()))
+        held += len(rows[-1][2])
+        if held >= CHUNK_BYTES:
+            yield rows
+            rows, held = [], 0
+    if rows:
+        yield rows
+
+
+def _shared_grams(parts: DataFrame, gram: int) -> DataFrame:
+    """Grams occurring in several parts. A portion sends each of its grams once, or twice if several parts have it."""
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in _portions(batch)):
+            found, n = np.unique(np.concatenate([np.unique(window_runs(part, gram)[0]) for _, _, part in rows]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, found[n > 1]]))], names=["gram"])
+    return parts.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1").select("gram")
+
+
+def _runs(parts: DataFrame, gram: int) -> DataFrame:
+    """Every run of the parts with its gram and its bytes."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in _portions(batch)):
+            columns = [[], [], [], []]
+            for doc_id, start, part in rows:
+                grams, first, last = window_runs(part, gram)
+                columns[0].append(np.full(len(grams), doc_id))
+                columns[1].append(first + start)
+                columns[2] += [part[a:b + WIDTH] for a, b in zip(first.tolist(), last.tolist())]
+                columns[3].append(grams)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams), pa.array(np.full(len(grams), doc_id)), pa.array(first), pa.array(parts, pa.binary())],
-                names=["gram", "doc_id", "start", "part"])
+                [pa.array(np.concatenate(columns[0])), pa.array(np.concatenate(columns[1])), pa.array(columns[2], pa.binary()),
+                 pa.array(np.concatenate(columns[3]))], names=["doc_id", "start", "part", "gram"])
+    return parts.mapInArrow(runs, PARTS + ", gram long")
 
 
 class BlindTrie:
@@ -146,55 +170,60 @@ def suffix_groups(text: bytes, starts: np.ndarray) -> Iterator[np.ndarray | list
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of a batch of parts with their first holder (``window``), and later holders (no ``window``)."""
-    for batch in batches:
-        parts = batch.column(2).to_pylist()
-        sizes = np.array([len(p) for p in parts], np.int64)
+    """Distinct windows of a portion of parts with their first holder (``part``), and later holders (no ``part``)."""
+    for rows in (rows for batch in batches for rows in _portions(batch)):
+        sizes = np.array([len(part) for _, _, part in rows], np.int64)
         places, counts = np.cumsum(sizes) - sizes, sizes - WIDTH + 1
-        part = np.repeat(np.arange(len(parts)), counts)
-        inside = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
-        docs = batch.column(0).to_numpy()[part]
-        at = batch.column(1).to_numpy()[part] + inside
-        text, starts = b"".join(parts), places[part] + inside
-        window = np.zeros(len(part), object)
-        window[:] = None
+        row = np.repeat(np.arange(len(rows)), counts)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        docs = np.array([doc_id for doc_id, _, _ in rows])[row]
+        at = np.array([start for _, start, _ in rows])[row] + inside
+        text, starts = b"".join(part for _, _, part in rows), places[row] + inside
+        window = np.full(len(row), None, object)
         for group in suffix_groups(text, starts):
             held = docs[group]
             string = text[starts[group[0]]:starts[group[0]] + WIDTH]
             for i in np.asarray(group)[held == held.min()]:
                 window[i] = string
         yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at), pa.array(window, pa.binary())],
-                                         names=["doc_id", "start", "window"])
+                                         names=["doc_id", "start", "part"])
 
 
-def _with_first(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with ``first``: the smallest document holding the same ``text``; hot texts are summed before the shuffle."""
-    keyed = rows.withColumn("key", F.sha1(text))
+def _with_first(parts: DataFrame) -> DataFrame:
+    """``parts`` with ``first``: the smallest document holding the same part; frequent parts are summed before the shuffle."""
+    keyed = parts.withColumn("key", F.unhex(F.substring(F.sha1("part"), 1, 32)))
     return keyed.join(keyed.groupBy("key").agg(F.min("doc_id").alias("first")), "key")
 
 
+def _spans(parts: DataFrame) -> DataFrame:
+    return parts.select("doc_id", "start", (F.col("start") + F.octet_length("part")).alias("end"))
+
+
+def _narrow(parts: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of runs that an earlier document has whole, and the runs that stay open."""
+    shared = narrow_side(_shared_grams(parts, gram), "shared-grams")
+    runs = stage(_runs(parts, gram).join(shared, "gram", "left_semi"), "runs")
+    held = stage(_with_first(runs), "held-runs")
+    first = held.where("doc_id = first")
+    several = first.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("gram")
+    return _spans(held.where("doc_id > first")), stage(first.join(several, "gram", "left_semi").select("doc_id", "start", "part"), "open-runs")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: maximal (start, end) runs, in bytes, of what an earlier document has.
 
     ``docs`` has ``doc_id`` and ``text``; rows without either give no spans.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
-        .where(f"doc_id IS NOT NULL AND octet_length(text) >= {WIDTH}")
-    shared = texts.mapInArrow(_grams, "gram long, doc_id long").groupBy("gram") \
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("gram")
-    runs = stage(texts.mapInArrow(_runs, "gram long, doc_id long, start long, part binary")
-                 .join(narrow_side(shared, "shared-grams"), "gram", "left_semi"), "runs")
-    held = stage(_with_first(runs, "part").drop("key"), "held-runs")
-    whole = held.where("doc_id > first").select("doc_id", "start", (F.col("start") + F.octet_length("part")).alias("end"))
-    edges = held.where("doc_id = first")
-    several = edges.groupBy("gram").agg(F.min(F.sha1("part")).alias("a"), F.max(F.sha1("part")).alias("b")) \
-        .where("a < b").select("gram")
-    windows = stage(edges.join(several, "gram", "left_semi").select("doc_id", "start", "part")
-                    .mapInArrow(_windows, "doc_id long, start long, window binary"), "windows")
-    later = windows.where("window IS NULL").unionByName(
-        _with_first(windows.where("window IS NOT NULL"), "window").where("doc_id > first").select(windows.columns))
-    return whole.unionByName(later.select("doc_id", "start", (F.col("start") + WIDTH).alias("end"))) \
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")) \
+    parts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("part")) \
+        .where(f"doc_id IS NOT NULL AND octet_length(part) >= {WIDTH}")
+    found = []
+    for gram in GRAMS:
+        whole, parts = _narrow(parts, gram)
+        found.append(whole)
+    windows = stage(parts.mapInArrow(_windows, PARTS), "windows")
+    found.append(windows.where("part IS NULL").select("doc_id", "start", (F.col("start") + WIDTH).alias("end")))
+    found.append(_spans(_with_first(windows.where("part IS NOT NULL")).where("doc_id > first")))
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")) \
         .mapInArrow(_merged, f"doc_id long, spans {SPANS}")
 
 
