@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidepool.llm import ngrams
+from tidepool.llm import bloom, ngrams
 from tidepool.sources.tables import load
 
 
@@ -48,9 +48,9 @@ def test_filter_holds_magnitudes():
     rng = np.random.default_rng(1)
     grams = rng.integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2)
     level = rng.integers(1, 6, 20_000)
-    bits = np.zeros(ngrams.FILTER_BITS // 8, np.uint8)
+    bits = np.zeros(bloom.FILTER_BITS // 8, np.uint8)
     for j in range(1, 6):
-        at = ngrams._bits(grams[level >= j], j).ravel()
+        at = bloom.bit_places(grams[level >= j], j).ravel()
         np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
     model = ngrams.Model(bits, 1, grams[:0], grams[:0], 0, 0)
     assert (model.count(grams) == 1.5 * 2.0 ** level).mean() > 0.999

@@ -24,12 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.bloom import ENTRY_BITS, FILTER_BITS, build_filter, holds, mix
 from tidepool.llm.staging import stage
 
-FILTER_BITS = 1 << 28
-SEGMENTS = 256
-PROBES = 5
-ENTRY_BITS = 10
 FREQUENT_WORDS = 1 << 18
 PAIR_SHARE = 0.15
 SHARD_WORDS = 1 << 21
@@ -43,30 +40,10 @@ def token_hashes(text: bytes) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 1)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(32))
-
-
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token after the one before it; a text starts after an end token."""
     before = np.append(np.uint64(END), tokens[:-1])
-    return _mix(_mix(before) + tokens)
-
-
-def magnitude(counts: np.ndarray) -> np.ndarray:
-    """The j for which 2^j <= count < 2^(j+1)."""
-    return np.frexp(counts.astype(float))[1] - 1
-
-
-def _bits(grams: np.ndarray, level: np.ndarray | int) -> np.ndarray:
-    """Bit positions (a row per probe) of (gram, level), all in the gram's segment."""
-    segment = grams >> np.uint64(56)
-    size = np.uint64(FILTER_BITS // SEGMENTS)
-    mixed = _mix(grams + np.asarray(level).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    step = _mix(mixed) | np.uint64(1)
-    return np.stack([segment * size + (mixed + np.uint64(i) * step) % size for i in range(PROBES)])
+    return mix(mix(before) + tokens)
 
 
 class Model(NamedTuple):
@@ -81,8 +58,7 @@ class Model(NamedTuple):
         """Quantised counts by repeated probes; 0 for what the filter does not hold."""
         found, waiting, level = np.zeros(len(grams)), np.arange(len(grams)), self.lowest
         while len(waiting):
-            at = _bits(grams[waiting], level)
-            waiting = waiting[((self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
+            waiting = waiting[holds(self.bits, grams[waiting], level)]
             found[waiting] = 1.5 * 2.0 ** level
             level += 1
         return found
@@ -133,14 +109,6 @@ def _lowest(histogram: dict[int, int], room: float, repeated: bool) -> int:
     return lowest
 
 
-def _filter_segment(segment: pd.DataFrame, lowest: int) -> pd.DataFrame:
-    grams, level = segment["gram"].to_numpy().view(np.uint64), segment["level"].to_numpy()
-    bits = np.zeros(FILTER_BITS // SEGMENTS, np.uint8)
-    for j in range(lowest, int(level.max()) + 1):
-        bits[(_bits(grams[level >= j], j) % np.uint64(len(bits))).ravel()] = 1
-    return pd.DataFrame({"segment": [int(segment["segment"].iloc[0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-
 def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all texts of ``docs`` and the exact count ``n`` of every word (``gram``)."""
     texts = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
@@ -158,13 +126,7 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     for r in levels:
         both[r["level"]] = both.get(r["level"], 0) + r["count"]
     lowest = max(1, _lowest(both, FILTER_BITS / ENTRY_BITS, True))
-    segments = counted.where(F.col("level") >= lowest) \
-        .withColumn("segment", F.shiftrightunsigned("gram", 56).cast("int")).select("segment", "gram", "level") \
-        .groupBy("segment").applyInPandas(lambda part: _filter_segment(part, lowest), "segment int, bits binary")
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    each = len(bits) // SEGMENTS
-    for row in segments.toLocalIterator():
-        bits[row["segment"] * each:(row["segment"] + 1) * each] = np.frombuffer(row["bits"], np.uint8)
+    bits = build_filter(counted.where(F.col("level") >= lowest), lowest)
     return Model(bits, lowest, known["gram"].to_numpy(np.int64).view(np.uint64)[order],
                  known["n"].to_numpy(np.int64)[order], int(total), int(distinct)), words.select("gram", "n")
 

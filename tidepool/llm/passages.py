@@ -25,8 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tidepool.llm.staging import narrow_side, stage
+from tidepool.llm.bloom import build_filter, holds
+from tidepool.llm.staging import Staged, narrow_side, stage
 
 WIDTH = 50
 GRAMS = (24, 40)
@@ -34,6 +36,7 @@ SHALLOW_WORDS = 3
 SPANS = "array<struct<start:long,end:long>>"
 CHUNK_BYTES = 1 << 20
 PARTS = "doc_id long, start long, part binary"
+RUNS = "doc_id long, origin long, start long, end long, gram long, check long"
 
 
 def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
@@ -80,30 +83,37 @@ def _portions(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
         yield rows
 
 
-def _shared_grams(parts: DataFrame, gram: int) -> DataFrame:
-    """Grams occurring in several parts. A portion sends each of its grams once, or twice if several parts have it."""
+def _shared_grams(parts: DataFrame, gram: int) -> np.ndarray:
+    """Filter of the grams occurring in several parts. A portion sends each of its grams once, or twice if several parts have it."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in _portions(batch)):
             found, n = np.unique(np.concatenate([np.unique(window_runs(part, gram)[0]) for _, _, part in rows]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, found[n > 1]]))], names=["gram"])
-    return parts.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1").select("gram")
+    shared = parts.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1")
+    return build_filter(stage(shared.select("gram", F.lit(0).alias("level")), "shared-grams"))
 
 
-def _runs(parts: DataFrame, gram: int) -> DataFrame:
-    """Every run of the parts with its gram and its bytes."""
+def _runs(parts: DataFrame, gram: int, shared: np.ndarray) -> DataFrame:
+    """The parts' runs whose gram is shared, with a hash of their bytes. ``origin`` is where their part starts."""
+    sent = parts.sparkSession.sparkContext.broadcast(shared)
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in _portions(batch)):
-            columns = [[], [], [], []]
-            for doc_id, start, part in rows:
+            found = []
+            for doc_id, origin, part in rows:
                 grams, first, last = window_runs(part, gram)
-                columns[0].append(np.full(len(grams), doc_id))
-                columns[1].append(first + start)
-                columns[2] += [part[a:b + WIDTH] for a, b in zip(first.tolist(), last.tolist())]
-                columns[3].append(grams)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(columns[0])), pa.array(np.concatenate(columns[1])), pa.array(columns[2], pa.binary()),
-                 pa.array(np.concatenate(columns[3]))], names=["doc_id", "start", "part", "gram"])
-    return parts.mapInArrow(runs, PARTS + ", gram long")
+                kept = np.flatnonzero(holds(sent.value, grams.view(np.uint64)))
+                first, last = first[kept], last[kept] + WIDTH
+                check = np.fromiter((xxh3_64_intdigest(part[a:b]) for a, b in zip(first.tolist(), last.tolist())), np.uint64, len(kept))
+                found.append((np.full(len(kept), doc_id), np.full(len(kept), origin), first + origin, last + origin,
+                              grams[kept], check.view(np.int64)))
+            yield _run_batch(found)
+    return parts.mapInArrow(runs, RUNS)
+
+
+def _run_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                      names=["doc_id", "origin", "start", "end", "gram", "check"])
 
 
 class BlindTrie:
@@ -170,7 +180,7 @@ def suffix_groups(text: bytes, starts: np.ndarray) -> Iterator[np.ndarray | list
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of a portion of parts with their first holder (``part``), and later holders (no ``part``)."""
+    """Every window of a portion's parts: the first holders with a hash of the window, later holders without."""
     for rows in (rows for batch in batches for rows in _portions(batch)):
         sizes = np.array([len(part) for _, _, part in rows], np.int64)
         places, counts = np.cumsum(sizes) - sizes, sizes - WIDTH + 1
@@ -179,34 +189,41 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = np.array([doc_id for doc_id, _, _ in rows])[row]
         at = np.array([start for _, start, _ in rows])[row] + inside
         text, starts = b"".join(part for _, _, part in rows), places[row] + inside
-        window = np.full(len(row), None, object)
+        first, hashes = np.zeros(len(row), bool), np.zeros((2, len(row)), np.uint64)
         for group in suffix_groups(text, starts):
-            held = docs[group]
-            string = text[starts[group[0]]:starts[group[0]] + WIDTH]
-            for i in np.asarray(group)[held == held.min()]:
-                window[i] = string
-        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(at), pa.array(window, pa.binary())],
-                                         names=["doc_id", "start", "part"])
-
+            held, string = docs[group], text[starts[group[0]]:starts[group[0]] + WIDTH]
+            holders = np.asarray(group)[held == held.min()]
+            first[holders] = True
+            hashes[0, holders], hashes[1, holders] = xxh3_64_intdigest(string), xxh3_64_intdigest(string, 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs), pa.array(at), pa.array(at), pa.array(at + WIDTH), pa.array(hashes[0].view(np.int64), mask=~first),
+             pa.array(hashes[1].view(np.int64), mask=~first)], names=["doc_id", "origin", "start", "end", "gram", "check"])
 
-def _with_first(parts: DataFrame) -> DataFrame:
-    """``parts`` with ``first``: the smallest document holding the same part; frequent parts are summed before the shuffle."""
-    keyed = parts.withColumn("key", F.unhex(F.substring(F.sha1("part"), 1, 32)))
-    return keyed.join(keyed.groupBy("key").agg(F.min("doc_id").alias("first")), "key")
 
-
-def _spans(parts: DataFrame) -> DataFrame:
-    return parts.select("doc_id", "start", (F.col("start") + F.octet_length("part")).alias("end"))
+def _with_first(runs: DataFrame) -> DataFrame:
+    """``runs`` with ``first``, the smallest document holding the same bytes; frequent ones are summed before the shuffle."""
+    return runs.join(runs.groupBy("gram", "check").agg(F.min("doc_id").alias("first")), ["gram", "check"])
 
 
 def _narrow(parts: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Spans of runs that an earlier document has whole, and the runs that stay open."""
-    shared = narrow_side(_shared_grams(parts, gram), "shared-grams")
-    runs = stage(_runs(parts, gram).join(shared, "gram", "left_semi"), "runs")
-    held = stage(_with_first(runs), "held-runs")
+    """Spans of runs that an earlier document has whole, and the parts of text whose windows stay open."""
+    runs = Staged(_runs(parts, gram, _shared_grams(parts, gram)), "runs")
+    held = stage(_with_first(runs.df), "held-runs")
+    runs.drop()
     first = held.where("doc_id = first")
-    several = first.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("gram")
-    return _spans(held.where("doc_id > first")), stage(first.join(several, "gram", "left_semi").select("doc_id", "start", "part"), "open-runs")
+    several = first.groupBy("gram").agg(F.min("check").alias("a"), F.max("check").alias("b")).where("a < b").select("gram")
+    open_ = first.join(several, "gram", "left_semi").groupBy("doc_id", "origin") \
+        .agg(F.collect_list(F.struct((F.col("start") - F.col("origin")).alias("start"), (F.col("end") - F.col("origin")).alias("end"))).alias("open"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc_id, origin + span["start"], part[span["start"]:span["end"]])
+                    for doc_id, origin, part, spans in zip(*(c.to_pylist() for c in batch.columns)) for span in spans]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
+                                             names=["doc_id", "start", "part"])
+    cuts = parts.withColumnRenamed("start", "origin").join(narrow_side(open_, "open-runs"), ["doc_id", "origin"]) \
+        .select("doc_id", "origin", "part", "open").mapInArrow(cut, PARTS)
+    return held.where("doc_id > first").select("doc_id", "start", "end"), stage(cuts, "open-parts")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -220,9 +237,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     for gram in GRAMS:
         whole, parts = _narrow(parts, gram)
         found.append(whole)
-    windows = stage(parts.mapInArrow(_windows, PARTS), "windows")
-    found.append(windows.where("part IS NULL").select("doc_id", "start", (F.col("start") + WIDTH).alias("end")))
-    found.append(_spans(_with_first(windows.where("part IS NOT NULL")).where("doc_id > first")))
+    windows = stage(parts.mapInArrow(_windows, RUNS), "windows")
+    found.append(windows.where("gram IS NULL").select("doc_id", "start", "end"))
+    found.append(_with_first(windows.where("gram IS NOT NULL")).where("doc_id > first").select("doc_id", "start", "end"))
     return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")) \
         .mapInArrow(_merged, f"doc_id long, spans {SPANS}")
 

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tidepool.session import fresh_dir
 
 
+# Spark then deletes a query's shuffle files as soon as its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Staged:
     """A DataFrame written to a new shared folder and read back; ``drop`` removes that folder."""
 
     def __init__(self, df: DataFrame, name: str):
         self.spark = df.sparkSession
         self.path = fresh_dir(self.spark, name)
-        df.write.parquet(self.path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(self.path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
@@ -27,8 +36,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return Staged(df, name).df
 
 
-# A broadcast of this many narrow rows takes about 100 MB on every executor.
-BROADCAST_ROWS = 4_000_000
+# A broadcast of this many rows with short arrays takes about 100 MB on every executor.
+BROADCAST_ROWS = 500_000
 
 
 def narrow_side(df: DataFrame, name: str) -> DataFrame:
