@@ -21,18 +21,32 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def bit_places(hashes: np.ndarray, level: int) -> np.ndarray:
-    """Bit positions (a row per probe) of (hash, level), all in the hash's segment."""
+def _steps(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    first = mix(hashes + np.uint64(level * 0xD6E8FEB86659FD93 % 2 ** 64))
+    return first, mix(first) | np.uint64(1)
+
+
+def _place(hashes: np.ndarray, first: np.ndarray, step: np.ndarray, probe: int) -> np.ndarray:
+    """Bit position of one probe, inside the segment that the hash's first byte names."""
     size = np.uint64(FILTER_BITS // SEGMENTS)
-    mixed = mix(hashes + np.uint64(level * 0xD6E8FEB86659FD93 % 2 ** 64))
-    step = mix(mixed) | np.uint64(1)
-    return np.stack([(hashes >> np.uint64(56)) * size + (mixed + np.uint64(i) * step) % size for i in range(PROBES)])
+    return (hashes >> np.uint64(56)) * size + (first + np.uint64(probe) * step) % size
+
+
+def bit_places(hashes: np.ndarray, level: int) -> np.ndarray:
+    """Bit positions (a row per probe) of (hash, level)."""
+    first, step = _steps(hashes, level)
+    return np.stack([_place(hashes, first, step, probe) for probe in range(PROBES)])
 
 
 def holds(bits: np.ndarray, hashes: np.ndarray, level: int = 0) -> np.ndarray:
     """Whether each (hash, level) is in the filter; a few absent ones are said to be."""
-    place = bit_places(hashes, level)
-    return ((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+    out, left = np.zeros(len(hashes), bool), np.arange(len(hashes))
+    first, step = _steps(hashes, level)
+    for probe in range(PROBES):  # most absent ones are gone after a probe or two
+        place = _place(hashes[left], first[left], step[left], probe)
+        left = left[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    out[left] = True
+    return out
 
 
 def build_filter(entries: DataFrame, lowest: int = 0) -> np.ndarray:

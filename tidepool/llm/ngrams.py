@@ -30,6 +30,7 @@ from tidepool.llm.staging import stage
 FREQUENT_WORDS = 1 << 18
 PAIR_SHARE = 0.15
 SHARD_WORDS = 1 << 21
+TEXTS_AT_ONCE = 500
 END = 0
 COUNTED = "words int, gram long, n long"
 
@@ -131,25 +132,32 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
                  known["n"].to_numpy(np.int64)[order], int(total), int(distinct)), words.select("gram", "n")
 
 
-def _text_score(model: Model, tokens: np.ndarray) -> tuple:
-    """What is known of a text without its rare words, and the rare words with how often each lacks a known pair."""
-    floor = model.total + model.distinct + 1
-    place = np.minimum(np.searchsorted(model.words, tokens), max(len(model.words) - 1, 0))
-    frequent = model.words[place] == tokens if len(model.words) else np.zeros(len(tokens), bool)
-    n = np.where(frequent, model.counts[place], 0) if len(model.words) else np.zeros(len(tokens))
+def _score_texts(model: Model, texts: list[np.ndarray]) -> list:
+    """Columns of what is known of each text without its rare words, and of the rare words and which lack a known pair.
+
+    Texts are scored side by side: each ends with an end token, which is also what the next one starts after.
+    """
+    tokens, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+    starts, floor = np.cumsum(sizes) - sizes, model.total + model.distinct + 1
+    frequent, n = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+    if len(model.words):
+        place = np.minimum(np.searchsorted(model.words, tokens), len(model.words) - 1)
+        frequent = model.words[place] == tokens
+        n = np.where(frequent, model.counts[place], 0)
+    alone = np.log10((n + 1) / floor)
     pairs = model.count(pair_hashes(tokens))
     paired = np.flatnonzero(pairs)
     before = model.count(np.append(np.uint64(END), tokens[:-1])[paired])
     own = np.where(frequent[paired], n[paired], model.count(tokens[paired]))
     follows = np.minimum(pairs[paired], before) / np.maximum(before, 1)
-    score = np.log10((1 - PAIR_SHARE) * (own + 1) / floor + PAIR_SHARE * follows).sum()
-    alone = pairs == 0
-    score += (np.log10((n[alone & frequent] + 1) / floor) + np.log10(1 - PAIR_SHARE)).sum()
-    rare, place = np.unique(tokens[~frequent], return_inverse=True)
-    times = np.bincount(place, minlength=len(rare))
-    unpaired = np.bincount(place, alone[~frequent], minlength=len(rare)).astype(np.int64)
-    return (int(frequent.sum()), float(np.log10((n[frequent] + 1) / floor).sum()), float(score),
-            rare.view(np.int64), times, unpaired)
+    score = np.where(frequent, alone + np.log10(1 - PAIR_SHARE), 0)
+    score[paired] = np.log10((1 - PAIR_SHARE) * (own + 1) / floor + PAIR_SHARE * follows)
+    rare = np.flatnonzero(~frequent)
+    bounds = pa.array(np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32))
+    return [pa.array(sizes), pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
+            pa.array(np.add.reduceat(np.where(frequent, alone, 0), starts)), pa.array(np.add.reduceat(score, starts)),
+            pa.ListArray.from_arrays(bounds, pa.array(tokens[rare].view(np.int64))),
+            pa.ListArray.from_arrays(bounds, pa.array(pairs[rare] == 0))]
 
 
 def score_documents(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
@@ -159,32 +167,28 @@ def score_documents(docs: DataFrame, model: Model, words: DataFrame) -> DataFram
     text is empty: only its end token counts. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()),
-              ("base", pa.float64()), ("part", pa.float64()), ("grams", pa.list_(pa.int64())),
-              ("times", pa.list_(pa.int64())), ("unpaired", pa.list_(pa.int64()))]
+    fields = "row long, doc_id long, n_tokens long, known long, base double, part double, grams array<long>, alone array<boolean>"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = token_hashes(text.as_py())
-                rows.append((row, doc_id, len(tokens), *_text_score(shared.value, tokens)))
-                row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)],
-                                             names=[name for name, _ in fields])
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(i, TEXTS_AT_ONCE)
+                columns = _score_texts(shared.value, [token_hashes(t.as_py()) for t in some.column(1)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(some))), some.column(0), *columns],
+                                                 names=[field.split()[0] for field in fields.split(", ")])
+                row += len(some)
     scored = stage(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-                   .mapInArrow(score, "row long, doc_id long, n_tokens long, known long, base double, part double, "
-                                      "grams array<long>, times array<long>, unpaired array<long>"), "scored-texts")
+                   .mapInArrow(score, fields), "scored-texts")
     floor = float(model.total + model.distinct + 1)
     share = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(floor))
-    rare = scored.select("row", F.explode(F.arrays_zip("grams", "times", "unpaired")).alias("rare")) \
-        .select("row", F.col("rare.grams").alias("gram"), "rare.times", "rare.unpaired").join(words, "gram", "left") \
-        .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                            F.sum(F.col("times") * share).alias("rare_base"),
-                            F.sum(F.col("unpaired") * (share + float(np.log10(1 - PAIR_SHARE)))).alias("rare_part"))
+    rare = scored.select("row", F.explode(F.arrays_zip("grams", "alone")).alias("rare")) \
+        .select("row", F.col("rare.grams").alias("gram"), "rare.alone").join(words, "gram", "left") \
+        .groupBy("row").agg(F.count("n").alias("rare_known"),
+                            F.sum(share).alias("rare_base"),
+                            F.sum(F.when(F.col("alone"), share + float(np.log10(1 - PAIR_SHARE))).otherwise(0)).alias("rare_part"))
     none = F.lit(0)
-    return scored.drop("grams", "times", "unpaired").join(rare, "row", "left").select(
+    return scored.drop("grams", "alone").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", none)).alias("n_known"),
         (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
         (F.col("part") + F.coalesce("rare_part", none)).alias("score"))

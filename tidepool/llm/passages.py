@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ from tidepool.llm.bloom import build_filter, holds
 from tidepool.llm.staging import Staged, narrow_side, stage
 
 WIDTH = 50
-GRAMS = (24, 40)
+GRAMS = (24, 40, 48)
 SHALLOW_WORDS = 3
 SPANS = "array<struct<start:long,end:long>>"
 CHUNK_BYTES = 1 << 20
 PARTS = "doc_id long, start long, part binary"
 RUNS = "doc_id long, origin long, start long, end long, gram long, check long"
+RUN_COLUMNS = ["doc_id", "origin", "start", "end", "gram", "check"]
 
 
 def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
@@ -58,37 +60,61 @@ def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - (grams - size)], hashes[grams - size:])
 
 
-def window_runs(text: bytes, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(gram, first window, last window) of each run; a run is also cut where a very long text is cut."""
-    grams, firsts, lasts = [], [], []
-    for begin in range(0, len(text) - WIDTH + 1, CHUNK_BYTES):
-        low = smallest_grams(np.frombuffer(text[begin:begin + CHUNK_BYTES + WIDTH - 1], np.uint8), gram)
-        first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        grams.append(low[first].view(np.int64))
-        firsts.append(first + begin)
-        lasts.append(np.append(first[1:], len(low)) - 1 + begin)
-    return np.concatenate(grams), np.concatenate(firsts), np.concatenate(lasts)
+class Portion(NamedTuple):
+    """Parts of texts side by side: whose they are, where each part and its piece start, and the joined bytes."""
 
+    docs: np.ndarray
+    origins: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    text: bytes
 
-def _portions(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Rows of (doc_id, start, part) in portions of about ``CHUNK_BYTES``."""
-    rows, held = [], 0
-    for doc_id, start, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-        rows.append((doc_id, start, part.as_py()))
-        held += len(rows[-1][2])
-        if held >= CHUNK_BYTES:
-            yield rows
-            rows, held = [], 0
-    if rows:
-        yield rows
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each place in ``text``, its row and whether a window inside that row starts there."""
+        row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        ends = np.cumsum(self.sizes)[row]
+        return row, np.arange(len(row)) + WIDTH <= ends
+
+    def position(self, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Where a place in ``text`` lies in its document."""
+        return self.starts[row] + place - (np.cumsum(self.sizes) - self.sizes)[row]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
+    """Batches of (doc_id, start, part) in portions of about ``CHUNK_BYTES``; longer parts come in overlapping pieces."""
+    def portion(rows: list[tuple]) -> Portion:
+        docs, origins, starts, pieces = zip(*rows)
+        return Portion(np.array(docs), np.array(origins), np.array(starts), np.array([len(p) for p in pieces]), b"".join(pieces))
+    for batch in batches:
+        rows, held = [], 0
+        for doc_id, start, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            part = part.as_py()
+            for i in range(0, len(part) - WIDTH + 1, CHUNK_BYTES):
+                rows.append((doc_id, start, start + i, part[i:i + CHUNK_BYTES + WIDTH - 1]))
+                held += len(rows[-1][3])
+                if held >= CHUNK_BYTES:
+                    yield portion(rows)
+                    rows, held = [], 0
+        if rows:
+            yield portion(rows)
+
+
+def window_runs(portion: Portion, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, gram, place of the first window, end of the last) of each run of windows with one smallest gram."""
+    low = smallest_grams(np.frombuffer(portion.text, np.uint8), gram)
+    row, inside = (x[:len(low)] for x in portion.windows())
+    new = np.append(True, (low[1:] != low[:-1]) | (row[1:] != row[:-1]))
+    first = np.flatnonzero(new & inside)
+    last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
+    return row[first], low[first], first, last + WIDTH
 
 
 def _shared_grams(parts: DataFrame, gram: int) -> np.ndarray:
-    """Filter of the grams occurring in several parts. A portion sends each of its grams once, or twice if several parts have it."""
+    """Filter of the grams occurring in several runs. A portion sends each of its grams once, or twice if several runs have it."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in _portions(batch)):
-            found, n = np.unique(np.concatenate([np.unique(window_runs(part, gram)[0]) for _, _, part in rows]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, found[n > 1]]))], names=["gram"])
+        for portion in _portions(batches):
+            found, n = np.unique(window_runs(portion, gram)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, found[n > 1]]).view(np.int64))], names=["gram"])
     shared = parts.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1")
     return build_filter(stage(shared.select("gram", F.lit(0).alias("level")), "shared-grams"))
 
@@ -98,24 +124,18 @@ def _runs(parts: DataFrame, gram: int, shared: np.ndarray) -> DataFrame:
     sent = parts.sparkSession.sparkContext.broadcast(shared)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in _portions(batch)):
-            found = []
-            for doc_id, origin, part in rows:
-                grams, first, last = window_runs(part, gram)
-                kept = np.flatnonzero(holds(sent.value, grams.view(np.uint64)))
-                first, last = first[kept], last[kept] + WIDTH
-                check = np.fromiter((xxh3_64_intdigest(part[a:b]) for a, b in zip(first.tolist(), last.tolist())), np.uint64, len(kept))
-                found.append((np.full(len(kept), doc_id), np.full(len(kept), origin), first + origin, last + origin,
-                              grams[kept], check.view(np.int64)))
-            yield _run_batch(found)
+        for portion in _portions(batches):
+            row, grams, first, end = window_runs(portion, gram)
+            kept = np.flatnonzero(holds(sent.value, grams))
+            row, grams, first, end = row[kept], grams[kept], first[kept], end[kept]
+            text = portion.text
+            check = np.fromiter((xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), end.tolist())), np.uint64, len(row))
+            start = portion.position(row, first)
+            columns = (portion.docs[row], portion.origins[row], start, start + end - first, grams.view(np.int64), check.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=RUN_COLUMNS)
     return parts.mapInArrow(runs, RUNS)
 
 
-def _run_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                      names=["doc_id", "origin", "start", "end", "gram", "check"])
-
-
 class BlindTrie:
     """Strings of ``WIDTH`` bytes in order; inner nodes know only where their strings branch, not what they share."""
 
@@ -181,23 +201,23 @@ def suffix_groups(text: bytes, starts: np.ndarray) -> Iterator[np.ndarray | list
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of a portion's parts: the first holders with a hash of the window, later holders without."""
-    for rows in (rows for batch in batches for rows in _portions(batch)):
-        sizes = np.array([len(part) for _, _, part in rows], np.int64)
-        places, counts = np.cumsum(sizes) - sizes, sizes - WIDTH + 1
-        row = np.repeat(np.arange(len(rows)), counts)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        docs = np.array([doc_id for doc_id, _, _ in rows])[row]
-        at = np.array([start for _, start, _ in rows])[row] + inside
-        text, starts = b"".join(part for _, _, part in rows), places[row] + inside
+    for portion in _portions(batches):
+        row, inside = portion.windows()
+        places = np.flatnonzero(inside)
+        row, text = row[places], portion.text
+        docs, at = portion.docs[row], portion.position(row, places)
         first, hashes = np.zeros(len(row), bool), np.zeros((2, len(row)), np.uint64)
-        for group in suffix_groups(text, starts):
-            held, string = docs[group], text[starts[group[0]]:starts[group[0]] + WIDTH]
-            holders = np.asarray(group)[held == held.min()]
+        for group in suffix_groups(text, places):
+            string = text[places[group[0]]:places[group[0]] + WIDTH]
+            holders = group[0]
+            if len(group) > 1:
+                held = docs[group]
+                holders = np.asarray(group)[held == held.min()]
             first[holders] = True
             hashes[0, holders], hashes[1, holders] = xxh3_64_intdigest(string), xxh3_64_intdigest(string, 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(docs), pa.array(at), pa.array(at), pa.array(at + WIDTH), pa.array(hashes[0].view(np.int64), mask=~first),
-             pa.array(hashes[1].view(np.int64), mask=~first)], names=["doc_id", "origin", "start", "end", "gram", "check"])
+             pa.array(hashes[1].view(np.int64), mask=~first)], names=RUN_COLUMNS)
 
 
 def _with_first(runs: DataFrame) -> DataFrame:
