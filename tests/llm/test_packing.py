@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,10 +25,11 @@ def test_tokens_come_back_whole(spark):
     pieces = packing.pack(docs).toPandas()
     for doc_id, rows in pieces.dropna(subset=["doc_id"]).groupby("doc_id"):
         rows = rows.sort_values("piece")
-        ids = np.frombuffer(b"".join(rows.ids), "<u4").tolist()
+        ids = np.frombuffer(b"".join(rows.ids), "<u2").tolist()
         assert ids == [*tokenizer.encode(texts[int(doc_id)] or "", add_special_tokens=False).ids, 2]
         assert rows.start.tolist() == np.cumsum([0, *rows.length[:-1]]).tolist()
         assert (rows.length[1:] == 1024).all()
+        assert rows.ids_crc32.tolist() == [zlib.crc32(np.frombuffer(i, "<u2").astype("<u4").tobytes()) for i in rows.ids]
     assert set(pieces.doc_id.dropna()) == set(range(len(texts))) and pieces.doc_id.isna().sum() == 1
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
         assert rows.offset.tolist() == np.cumsum([0, *rows.length[:-1]]).tolist()
@@ -39,7 +41,7 @@ def test_sequences_hold_their_pieces_in_order(spark):
     docs = _documents(spark)[1]
     pieces = packing.pack(docs).toPandas().sort_values(["sequence_id", "offset"])
     rows = packing.packed_sequences(docs).toPandas()
-    assert rows.n_tokens.sum() == pieces.length.sum() == sum(map(len, rows.ids)) / 4
+    assert rows.n_tokens.sum() == pieces.length.sum() == sum(map(len, rows.ids)) / 2
     assert packing.packed_sequences(docs.limit(0)).count() == 0
 
 

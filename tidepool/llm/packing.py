@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.staging import stage
+from tidepool.llm.staging import narrow_side, stage
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = "doc_id long, piece int, start long, length long, ids binary, task int, number long"
+PIECE = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, task int, number long"
 
 
 @lru_cache(maxsize=2)
@@ -52,20 +53,25 @@ def cut(tokens: int, size: int) -> list[tuple[int, int]]:
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
-    """Token ids (little-endian unsigned 32-bit) of every piece, numbered by length within its task."""
+    """Token ids of every piece, numbered by length within its task.
+
+    Ids are little-endian, in 2 bytes if the vocabulary allows, else 4; their checksum is always that of 4-byte ids.
+    """
     with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, task = load_encoding(ranks.value), TaskContext.get().partitionId()
         seen = [0] * (size + 1)
+        width = "<u2" if encoding.n_vocab <= 1 << 16 else "<u4"
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_DOCUMENT) \
                     .astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
-                    rows.append((doc_id, piece, start, length, ids[start:start + length].tobytes(), task, seen[length]))
+                    own = ids[start:start + length]
+                    rows.append((doc_id, piece, start, length, own.astype(width).tobytes(), zlib.crc32(own.tobytes()), task, seen[length]))
                     seen[length] += 1
                 held += len(ids)
                 if held > 1 << 21:
@@ -77,7 +83,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                       names=[field.split()[0] for field in PIECE.split(", ")])
 
@@ -171,9 +177,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE_TO
             out[mine, 1] = offset[at]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    return pieces.join(before, ["length", "task"]) \
+    return pieces.join(narrow_side(before, "earlier-pieces"), ["length", "task"]) \
         .withColumn("place", place("length", F.col("number") + F.col("before"))) \
-        .select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+        .select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "place.sequence_id", "place.offset")
 
 
 def packed_sequences(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:

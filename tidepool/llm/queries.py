@@ -26,7 +26,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its tokens."""
     return packing.pack(load(spark, root, "documents")) \
-        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 @job

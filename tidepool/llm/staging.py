@@ -21,7 +21,7 @@ class Staged:
         before = self.spark.conf.get(FREE_SHUFFLES, "false")
         self.spark.conf.set(FREE_SHUFFLES, "true")
         try:
-            df.write.parquet(self.path)
+            df.write.option("compression", "zstd").parquet(self.path)
         finally:
             self.spark.conf.set(FREE_SHUFFLES, before)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
