@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A numeric cell: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent. Spark's own cast also accepts '1f' or
 # '1d', which must stay text, so the pattern gates the cast.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Prefixes stripped from observation file names, at most once each and in
 # this order, before the station id.

@@ -36,12 +36,18 @@ def _entries(c: Column) -> Column:
     root = F.transform(c["root"], lambda r: F.struct(
         F.lit("root").alias("kind"), F.concat(F.lit(ROOT_PREFIX), r["name"]).alias("path"),
         r["values"].alias("values")))
-    sensors = F.flatten(F.transform(c["payloads"], lambda p: F.flatten(F.transform(
-        p["sensors"], lambda s: F.transform(s["variables"], lambda v: F.struct(
+    empty = F.array().cast(f"array<{_ENTRY}>")
+
+    def of_sensor(p: Column, s: Column) -> Column:
+        found = F.transform(s["variables"], lambda v: F.struct(
             F.lit("sensor").alias("kind"),
             F.concat(p["name"], F.lit("."), s["name"], F.lit("."), v["name"]).alias("path"),
-            v["values"].alias("values")))))))
-    empty = F.array().cast(f"array<{_ENTRY}>")
+            v["values"].alias("values")))
+        return F.coalesce(found.cast(f"array<{_ENTRY}>"), empty)
+
+    # A missing list at any level is an empty one; flatten would drop its neighbours too.
+    sensors = F.flatten(F.transform(c["payloads"], lambda p: F.coalesce(
+        F.flatten(F.transform(p["sensors"], lambda s: of_sensor(p, s))), empty)))
     return F.concat(dt.cast(f"array<{_ENTRY}>"), F.coalesce(root.cast(f"array<{_ENTRY}>"), empty),
                     F.coalesce(sensors.cast(f"array<{_ENTRY}>"), empty))
 

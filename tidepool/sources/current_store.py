@@ -58,3 +58,5 @@ def upsert_readings(spark: SparkSession, updates: DataFrame, target: str) -> Non
      .write.mode("overwrite").partitionBy(PARTITION).parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(target))
+    copy = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)

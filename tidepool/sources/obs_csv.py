@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Split on commas that are followed by an even number of double quotes,
-# i.e. commas outside quoted cells.
-QUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A comma and the cell after it, read from the left: commas inside double
+# quotes belong to the cell, and an unclosed quote reaches to the line's end.
+QUOTED_CELL = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# Timestamps count microseconds in a long.
+LAST_SECOND = 2 ** 63 // 1_000_000 - 1
 
 
 def split_cells(line: Column) -> Column:
     """Cells of a CSV line; a quote-aware split only for lines that hold a quote."""
-    return F.when(line.contains('"'), F.split(line, QUOTED_COMMA, -1)).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(QUOTED_CELL), F.lit(1))).otherwise(F.split(line, ",", -1))
 
 
 def unquote(cell: Column) -> Column:
@@ -47,7 +49,7 @@ def parse_observation_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line_no and reason ('no_header', 'cell_count' or 'bad_index').
     """
     lines = (lines.dropDuplicates(["path", "line_no"])
-             .select("path", "line_no", F.regexp_replace("line", "\r$", "").alias("line")))
+             .select("path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")))
     headers = lines.filter(F.col("line_no") == 0).select("path", _cells(F.col("line")).alias("header"))
     records = (lines.filter((F.col("line_no") > 0) & (F.col("line") != ""))
                .select("path", "line_no", _cells(F.col("line")).alias("cells")))
@@ -55,7 +57,8 @@ def parse_observation_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     index = F.element_at("cells", 1)
     reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
               .when(F.size("cells") != F.size("header"), F.lit("cell_count"))
-              .when(~index.rlike(INTEGER_PATTERN) | index.try_cast("long").isNull(), F.lit("bad_index")))
+              .when(~index.rlike(INTEGER_PATTERN) | ~index.try_cast("long").between(-LAST_SECOND, LAST_SECOND)
+                    | index.try_cast("long").isNull(), F.lit("bad_index")))
     r = r.withColumn("reason", reason)
     quarantine = r.filter(F.col("reason").isNotNull()).select("path", "line_no", "reason")
     good = r.filter(F.col("reason").isNull())

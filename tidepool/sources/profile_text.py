@@ -40,7 +40,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
 def parse_distribution(text: Column) -> Column:
