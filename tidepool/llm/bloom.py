@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Powers of two, so that a bit mask finds the place within a segment.
 FILTER_BITS = 1 << 28
 SEGMENTS = 256
 PROBES = 5
@@ -29,7 +30,7 @@ def _steps(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
 def _place(hashes: np.ndarray, first: np.ndarray, step: np.ndarray, probe: int) -> np.ndarray:
     """Bit position of one probe, inside the segment that the hash's first byte names."""
     size = np.uint64(FILTER_BITS // SEGMENTS)
-    return (hashes >> np.uint64(56)) * size + (first + np.uint64(probe) * step) % size
+    return (hashes >> np.uint64(56)) * size + ((first + np.uint64(probe) * step) & (size - np.uint64(1)))
 
 
 def bit_places(hashes: np.ndarray, level: int) -> np.ndarray:
