@@ -20,9 +20,8 @@ def data_root() -> str:
 def spark():
     from tidepool.session import build_session
 
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="tidepool-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidepool-ckpt-"))
+    session = build_session(master="local[4]", shuffle_partitions=8, app_name="tidepool-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tidepool-ckpt-"))
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
     yield session

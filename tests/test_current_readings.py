@@ -1,11 +1,16 @@
 """Merging deliveries: latest wins, repeats change nothing, any batch order gives the same table."""
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.readings import current_readings
+from tidepool.plans import cleaning
+from tidepool.sources import current_store
 from tidepool.sources.current_store import read_current, upsert_readings
 from tidepool.streaming.current import readings_feed, start_current_readings_stream
 
@@ -29,7 +34,7 @@ def _deliveries(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_latest_delivery_wins(spark):
@@ -65,3 +70,33 @@ def test_stream_survives_restart(spark):
     q = start_current_readings_stream(spark, readings_feed(spark, src, d.schema, 1), f"{run}/t", f"{run}/c")
     q.awaitTermination()
     assert _rows(read_current(spark, f"{run}/t")) == _rows(current_readings(d))
+
+
+def test_a_stop_while_a_month_is_replaced_loses_nothing(spark, monkeypatch):
+    d = _deliveries(spark)
+    target = tempfile.mkdtemp(prefix="tidepool-up-")
+    upsert_readings(spark, d.where("batch_id < 3"), target)
+
+    def stop(spark, copy, table):
+        shutil.rmtree(f"{table}/ts_month=202101")
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patch:
+        patch.setattr(current_store, "put_in_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_readings(spark, d.where("batch_id = 3"), target)
+    assert not glob.glob(f"{target}/ts_month=202101")
+    upsert_readings(spark, d.where("batch_id >= 4"), target)
+    assert _rows(read_current(spark, target)) == _rows(current_readings(d))
+    # Only the copy of the stopped run is left, and it isn't used again.
+    assert len(glob.glob(f"{target}/_copies/*/_SUCCESS")) == len(glob.glob(f"{target}/_copies/*.done")) == 1
+    upsert_readings(spark, d, target)
+    assert _rows(read_current(spark, target)) == _rows(current_readings(d))
+
+
+def test_jobs_go_on_with_a_given_target(spark, small_root):
+    run = tempfile.mkdtemp(prefix="tidepool-up-")
+    first = _rows(cleaning.current_readings(spark, small_root, f"{run}/batch"))
+    assert _rows(cleaning.current_readings(spark, small_root, f"{run}/batch")) == first
+    for _ in range(2):
+        got = cleaning.stream_current_readings(spark, small_root, f"{run}/stream", f"{run}/checkpoint")
+        assert got.count() == len(first)

@@ -126,20 +126,24 @@ def _first_or(values: Column, fill) -> Column:
 
 
 def _field_rows(e: DataFrame, raw_per_time: Column) -> DataFrame:
-    """Expand entry rows into one row per time element; NULL instants give no row."""
-    rows = e.select("dataset", "field", "field_pos",
+    """Expand entry rows into one row per time element; NULL instants give no row.
+
+    ``first_ts`` is the container's first instant.
+    """
+    rows = e.select("dataset", "field", "field_pos", F.timestamp_seconds(F.array_min("time")).alias("first_ts"),
                     F.inline(F.arrays_zip(F.col("time").alias("t"), raw_per_time.alias("raw"))))
     return rows.filter(F.col("t").isNotNull()).select(
-        "dataset", "field", "field_pos", F.timestamp_seconds("t").alias("ts"), "raw")
+        "dataset", "field", "field_pos", F.timestamp_seconds("t").alias("ts"), "raw", "first_ts")
 
 
-def flatten_nested(containers: DataFrame, fill: str = "0") -> DataFrame:
+def flatten_nested(containers: DataFrame, fill: str = "0", keep_first: bool = False) -> DataFrame:
     """The long, time-aligned table of every container field.
 
     'datetime.1' holds the UTC text of each instant; 'time.1' and
     'time_wpm_20.1' hold epoch seconds and are appended when missing; other
     root variables repeat their first element; aligned sensor variables
     give element i at instant i, misaligned ones ``fill`` everywhere.
+    With ``keep_first``, ``first_ts`` holds the first instant of the row's container.
     """
     e = catalog_entries(containers).filter(F.col("n_time") > 0)
     last = (e.groupBy("dataset").agg(F.max("field_pos").alias("_last"),
@@ -165,7 +169,8 @@ def flatten_nested(containers: DataFrame, fill: str = "0") -> DataFrame:
            .when(F.col("kind") == "root", F.array_repeat(_first_or(F.col("values"), fill), n))
            .when(F.col("n_values") == F.col("n_time"), F.col("values"))
            .otherwise(F.array_repeat(F.lit(fill), n)))
-    return _field_rows(entries, raw)
+    rows = _field_rows(entries, raw)
+    return rows if keep_first else rows.drop("first_ts")
 
 
 def broadcast_root_fields(containers: DataFrame, fill: str = "0") -> DataFrame:

@@ -9,7 +9,7 @@ from tidepool.operators.readings import current_readings as merge_readings
 from tidepool.plans.job import job
 from tidepool.session import fresh_dir
 from tidepool.sources.current_store import read_current, upsert_readings
-from tidepool.sources.tables import load, table_path
+from tidepool.sources.tables import load, store, table_path
 from tidepool.streaming.current import readings_feed, start_current_readings_stream
 
 
@@ -24,9 +24,9 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def current_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the whole feed into a fresh current table and return the table."""
-    target = fresh_dir(spark, "current_readings")
+def current_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert the whole feed into the current table at ``target`` (by default a new one) and return the table."""
+    target = target or fresh_dir(spark, "current_readings")
     upsert_readings(spark, load(spark, root, "readings"), target)
     return read_current(spark, target)
 
@@ -42,16 +42,21 @@ def _stream_source(spark: SparkSession, path: str) -> str:
 
 
 @job
-def stream_current_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Run the upserting stream over the whole feed until it has caught up; return the target."""
+def stream_current_readings(spark: SparkSession, root: str, target: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Run the upserting stream over the feed until it has caught up; return the target.
+
+    Given the ``target`` and ``checkpoint`` of an earlier run, it goes on where that run ended or was stopped.
+    """
     path = table_path(root, "readings")
     schema = spark.read.parquet(path).schema
     run = fresh_dir(spark, "stream_current_readings")
+    target, checkpoint = target or f"{run}/current", checkpoint or f"{run}/checkpoint"
     query = start_current_readings_stream(
         spark, readings_feed(spark, _stream_source(spark, path), schema),
-        target=f"{run}/current", checkpoint=f"{run}/checkpoint")
+        target=target, checkpoint=checkpoint)
     query.awaitTermination()
-    return read_current(spark, f"{run}/current")
+    return read_current(spark, target)
 
 
 @job
@@ -77,9 +82,7 @@ def mask_by_field_rule(spark: SparkSession, root: str) -> DataFrame:
 @job
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """Clean the current readings and store them partitioned by year and month."""
-    out = fresh_dir(spark, "clean_readings")
-    cleaned(spark, root).write.partitionBy("year", "month").parquet(out)
-    return spark.read.parquet(out).select(
+    return store(cleaned(spark, root), fresh_dir(spark, "clean_readings"), "year", "month").select(
         "station", "dataset", "year", "month", "field", "field_pos", "ts", "data_type", "value", "text")
 
 

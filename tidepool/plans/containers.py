@@ -9,7 +9,7 @@ from tidepool.operators import audit as A
 from tidepool.operators import catalog as K
 from tidepool.plans.job import job
 from tidepool.session import fresh_dir
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, store
 
 
 def _containers(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +70,9 @@ def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
     containers = _containers(spark, root)
     out = fresh_dir(spark, "flatten_nested")
     K.validate_containers(containers).write.parquet(f"{out}/quarantine")
-    long = K.flatten_nested(containers)
-    first = long.groupBy("dataset").agg(F.min("ts").alias("_first"))
-    (long.join(first, "dataset")
-     .select("*", F.year("_first").alias("year"), F.month("_first").alias("month")).drop("_first")
-     .write.partitionBy("year", "month").parquet(f"{out}/long"))
-    return spark.read.parquet(f"{out}/long").select("dataset", "field", "field_pos", "ts", "raw")
+    long = K.flatten_nested(containers, keep_first=True)
+    dated = long.select("*", F.year("first_ts").alias("year"), F.month("first_ts").alias("month")).drop("first_ts")
+    return store(dated, f"{out}/long", "year", "month").select("dataset", "field", "field_pos", "ts", "raw")
 
 
 @job

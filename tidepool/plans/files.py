@@ -13,7 +13,7 @@ from tidepool.session import fresh_dir
 from tidepool.sources import exports as X
 from tidepool.sources import obs_csv as O
 from tidepool.sources import profile_text as P
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, store
 
 FOLDER_PATTERN = r"archive/([0-9]{4})/([0-9]{2})/"
 
@@ -25,10 +25,9 @@ def read_observations(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "read_observations")
     long, quarantine = O.parse_observation_lines(load(spark, root, "obs_lines"))
     quarantine.write.parquet(f"{out}/quarantine")
-    (long.select("*", F.regexp_extract("path", FOLDER_PATTERN, 1).try_cast("int").alias("year"),
-                 F.regexp_extract("path", FOLDER_PATTERN, 2).try_cast("int").alias("month"))
-     .write.partitionBy("year", "month").parquet(f"{out}/long"))
-    return spark.read.parquet(f"{out}/long").select(
+    dated = long.select("*", F.regexp_extract("path", FOLDER_PATTERN, 1).try_cast("int").alias("year"),
+                        F.regexp_extract("path", FOLDER_PATTERN, 2).try_cast("int").alias("month"))
+    return store(dated, f"{out}/long", "year", "month").select(
         "path", "dataset", "line_no", "field", "field_pos", "ts", "raw")
 
 

@@ -9,13 +9,12 @@ from tidepool.operators import stats as T
 from tidepool.plans.cleaning import cleaned
 from tidepool.plans.job import job
 from tidepool.session import fresh_dir
+from tidepool.sources.tables import store
 
 
 def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned table written once, so the many branches of a profile read it instead of recomputing."""
-    out = fresh_dir(spark, "clean_readings")
-    cleaned(spark, root).write.partitionBy("year", "month").parquet(out)
-    return spark.read.parquet(out)
+    return store(cleaned(spark, root), fresh_dir(spark, "clean_readings"), "year", "month")
 
 
 @job
@@ -95,9 +94,7 @@ def dominant_period(spark: SparkSession, root: str) -> DataFrame:
 def profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile every series and store the profiles partitioned by year and month."""
     clean = _stored_clean(spark, root)
-    out = fresh_dir(spark, "profile")
-    T.profile_series(clean).write.partitionBy("year", "month").parquet(out)
-    return spark.read.parquet(out).select(*PROFILE_COLUMNS)
+    return store(T.profile_series(clean), fresh_dir(spark, "profile"), "year", "month").select(*PROFILE_COLUMNS)
 
 
 PROFILE_COLUMNS = (

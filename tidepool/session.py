@@ -38,16 +38,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "tidepool",
-                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g") -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the defaults applied.
 
-    ``driver_memory`` only takes effect when this call starts the JVM; in
-    local mode it is the memory of every task.
+    ``checkpoint_dir`` names the shared folder if the cluster's settings name none. Like
+    ``driver_memory`` it only takes effect when this call starts the JVM; in
+    local mode the driver's memory is that of every task.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.showConsoleProgress", "false")
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

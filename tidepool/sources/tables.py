@@ -18,3 +18,9 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def store(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back. An empty table keeps its columns too."""
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
