@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import archive as R
@@ -216,20 +217,19 @@ def test_series_gaps_against_brute_force(spark):
         assert math.isclose(g["longest_gap_hours"], max(diffs))
 
 
-def test_four_step_spectrum_matches_numpy(spark):
-    """With a low threshold, 96 = 8 x 12 and 100 = 10 x 10 take the split path, 97 (prime) does not."""
+def test_spectrum_matches_numpy_at_every_length(spark):
+    """Single values, primes, and lengths whose transform takes one or several blocks."""
     rng = np.random.default_rng(11)
-    series = {f"s{n}.1": [f"{v:.6f}" for v in 5 + np.sin(np.arange(n) * 2 * np.pi / 7) + rng.normal(0, 0.3, n)]
-              for n in (96, 97, 100)}
-    clean = _clean(spark, series, step_seconds=3600)
-    filled, step = S.interpolate_gaps(clean), S.sampling_interval(clean)
-    spec = S.amplitude_spectrum(filled, step, long_series=16)
-    for f, vals in series.items():
-        got = [r["magnitude"] for r in spec.filter(F.col("field") == f).orderBy("k").collect()]
-        assert np.allclose(got, np.abs(np.fft.rfft([float(v) for v in vals])), rtol=1e-9, atol=1e-9)
-    with_length = S.interpolate_gaps(clean, with_length=True)
-    spec2 = S.amplitude_spectrum(with_length, step, long_series=16)
-    assert sorted(tuple(r) for r in spec2.collect()) == sorted(tuple(r) for r in spec.collect())
-    split = _by_field(S.series_period(with_length, step, include_dc=False, long_series=16), "period_hours")
-    whole = _by_field(S.series_period(filled, step, include_dc=False), "period_hours")
-    assert split == whole and all(math.isclose(v, 7.0, rel_tol=0.1) for v in split.values())
+    series = {n: 5 + np.sin(np.arange(n) * 2 * np.pi / 7) + rng.normal(0, 0.3, n) for n in (1, 2, 3, 97, 100, 4464)}
+    filled = spark.createDataFrame(
+        [("D", f"s{n}.1", i + 1, float(v)) for n, values in series.items() for i, v in enumerate(values)],
+        "dataset string, field string, pos int, filled double")
+    step = spark.createDataFrame([("D", 1.0)], "dataset string, step_hours double")
+    spec = S.amplitude_spectrum(filled, step).toPandas().sort_values("k")
+    periods = _by_field(S.series_period(filled, step, include_dc=False), "period_hours")
+    for n, values in series.items():
+        got, want = spec[spec["field"] == f"s{n}.1"], np.abs(np.fft.rfft(values))
+        assert got["k"].tolist() == list(range(n // 2 + 1)) and set(got["n"]) == {n}
+        assert np.allclose(got["magnitude"], want, rtol=1e-9, atol=1e-9)
+        assert periods[f"s{n}.1"] == (None if n == 1 else pytest.approx(n / (1 + want[1:].argmax())))
+    assert set(_by_field(S.series_period(filled, step), "period_hours").values()) == {None, math.inf}

@@ -27,9 +27,6 @@ SERIES_KEY = ("dataset", "field")
 DAY_SECONDS = 86400
 # Relative tolerance under which spectral bins count as tied with the peak.
 PEAK_TOLERANCE = 1e-9
-# Series longer than this are transformed by the distributed four-step split
-# (n = n1 * n2, each task holding about sqrt(n) values) instead of whole in one task.
-LONG_SERIES = 1 << 20
 
 
 def _bucket(ts_col: str, bucket_seconds: int):
@@ -176,82 +173,13 @@ def autocorrelation_and_fill(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
     return _lag_correlation(rows, key), _filled(rows, key, order, length=True)
 
 
-_SPECTRUM_SCHEMA = "dataset string, field string, k int, n int, magnitude double"
-_PEAK_SCHEMA = "dataset string, field string, n int, k_dc int, k_ac int"
-
-
-def _series_runs(batches):
-    """(dataset, field, values) per series from Arrow batches sorted by series and position.
+def _keyed_runs(batches, keys, cols):
+    """(key tuple, {col: array}) per run of equal keys in batches sorted by ``keys``.
 
-    A series may continue into the next batch, so the last run of each batch
-    is held back until its end is seen.
+    A run may continue into the next batch, so the last one of each batch is
+    held back until its end is seen.
     """
     pending, pending_key = [], None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ds, fl = pdf["dataset"].to_numpy(), pdf["field"].to_numpy()
-        x = pdf["filled"].to_numpy(dtype="float64")
-        change = np.flatnonzero((ds[1:] != ds[:-1]) | (fl[1:] != fl[:-1])) + 1
-        starts = np.concatenate(([0], change))
-        ends = np.concatenate((change, [len(x)]))
-        for i, (a, b) in enumerate(zip(starts, ends)):
-            key = (ds[a], fl[a])
-            if pending and key != pending_key:
-                yield pending_key[0], pending_key[1], np.concatenate(pending)
-                pending = []
-            if i == len(starts) - 1:
-                pending.append(x[a:b])
-                pending_key = key
-            elif pending:
-                pending.append(x[a:b])
-                yield key[0], key[1], np.concatenate(pending)
-                pending = []
-            else:
-                yield key[0], key[1], x[a:b]
-    if pending:
-        yield pending_key[0], pending_key[1], np.concatenate(pending)
-
-
-def _peak_bin(mag: np.ndarray, start: int) -> int:
-    considered = mag[start:]
-    if len(considered) == 0:
-        return -1
-    top = considered.max()
-    return int(start + np.flatnonzero(considered >= (1.0 - PEAK_TOLERANCE) * top)[0])
-
-
-def _spectrum_batches(batches):
-    out = []
-    for dataset, field, x in _series_runs(batches):
-        mag = np.abs(np.fft.rfft(x))
-        out.append(pd.DataFrame({"dataset": dataset, "field": field, "k": np.arange(len(mag), dtype="int32"),
-                                 "n": np.int32(len(x)), "magnitude": mag}))
-        if sum(len(o) for o in out) >= 100_000:
-            yield pd.concat(out, ignore_index=True)
-            out = []
-    if out:
-        yield pd.concat(out, ignore_index=True)
-
-
-def _peak_batches(batches):
-    rows = []
-    for dataset, field, x in _series_runs(batches):
-        mag = np.abs(np.fft.rfft(x))
-        rows.append((dataset, field, len(x), _peak_bin(mag, 0), _peak_bin(mag, 1)))
-    frame = pd.DataFrame(rows, columns=["dataset", "field", "n", "k_dc", "k_ac"])
-    yield frame.astype({"n": "int32", "k_dc": "int32", "k_ac": "int32"})
-
-
-def _series_sorted(filled: DataFrame) -> DataFrame:
-    """Filled rows of series with values, all rows of a series in one partition, by position."""
-    rows = filled.filter(F.col("filled").isNotNull()).select("dataset", "field", "pos", "filled")
-    return rows.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
-
-
-def _keyed_runs(batches, keys, cols):
-    """(key tuple, {col: array}) per run of equal keys in batches sorted by ``keys``."""
-    pending, pending_key = [], None
     for pdf in batches:
         if pdf.empty:
             continue
@@ -262,109 +190,139 @@ def _keyed_runs(batches, keys, cols):
         starts = np.concatenate(([0], np.flatnonzero(change) + 1))
         ends = np.concatenate((starts[1:], [len(pdf)]))
         data = {c: pdf[c].to_numpy() for c in cols}
-        for i, (a, b) in enumerate(zip(starts, ends)):
+        for a, b in zip(starts, ends):
             key = tuple(v[a] for v in kv)
-            piece = {c: data[c][a:b] for c in cols}
             if pending and key != pending_key:
                 yield pending_key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
                 pending = []
-            if i == len(starts) - 1:
-                pending.append(piece)
-                pending_key = key
-            elif pending:
-                pending.append(piece)
-                yield key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
-                pending = []
-            else:
-                yield key, piece
+            pending.append({c: data[c][a:b] for c in cols})
+            pending_key = key
     if pending:
         yield pending_key, {c: np.concatenate([p[c] for p in pending]) for c in cols}
 
 
-_STAGE_A_SCHEMA = "dataset string, field string, n long, n1 long, n2 long, j2 long, k1 long, re double, im double"
-_STAGE_C_SCHEMA = "dataset string, field string, k int, n int, magnitude double"
+# The transform of n values is a convolution with a chirp, whose length may be any power of two from 2n - 1 on.
+# Laid out as a matrix, that is transformed by columns, by rows, and back by rows and columns. Each step
+# takes BLOCK lines at a time, so a task holds about BLOCK * sqrt(n) values whatever n is.
+BLOCK = 64
+_PIECES = "dataset string, field string, n long, block long, piece long, data binary"
+_PIECE_KEY = ["dataset", "field", "n", "block"]
+_WIDTH = "shiftleft(1L, CAST(length(bin(2 * n - 2)) DIV 2 AS INT))"
+
+
+def _shape(n: int) -> tuple[int, int]:
+    """Height and width of the matrix for ``n`` values; ``_WIDTH`` is the same width in SQL."""
+    bits = max(1, (2 * n - 2).bit_length())
+    return 1 << bits - bits // 2, 1 << bits // 2
+
+
+def _chirp(j: np.ndarray, n: int) -> np.ndarray:
+    return np.exp(-1j * np.pi * (j * j % (2 * n)) / n)
+
+
+def _lines(block: int, size: int) -> np.ndarray:
+    return np.arange(block * BLOCK, min(size, (block + 1) * BLOCK))
+
+
+def _frames(rows, names: list[str], held_bytes: int = 1 << 24):
+    """Row tuples as data frames of about ``held_bytes`` of their last member."""
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += len(row[-1])
+        if held > held_bytes:
+            yield pd.DataFrame(some, columns=names)
+            some, held = [], 0
+    if some:
+        yield pd.DataFrame(some, columns=names)
+
+
+def _by_columns(batches):
+    """Values times the chirp, and the chirp itself, transformed along the columns of a block."""
+    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["j", "filled"]):
+        n, j = int(n), d["j"]
+        height, width = _shape(n)
+        columns, rows = _lines(block, width), np.arange(height)[:, None]
+        both = np.zeros((2, height, len(columns)), complex)
+        both[0, j // width, j % width - columns[0]] = d["filled"] * _chirp(j, n)
+        lag = np.minimum(rows * width + columns, height * width - rows * width - columns)
+        both[1] = np.where(lag < n, _chirp(lag, n).conj(), 0)
+        done = np.fft.fft(both, axis=1) * np.exp(-2j * np.pi * rows * columns / (height * width))
+        for part in range(0, height, BLOCK):
+            yield dataset, field, n, part // BLOCK, block, done[:, part:part + BLOCK].tobytes()
+
+
+def _by_rows(batches):
+    """Both transforms completed along the rows of a block, multiplied, and the product taken back along the rows."""
+    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["data"]):
+        height, width = _shape(int(n))
+        rows = _lines(block, height)[:, None]
+        both = np.concatenate([np.frombuffer(p, complex).reshape(2, len(rows), -1) for p in d["data"]], axis=2)
+        back = np.fft.ifft(np.fft.fft(both, axis=2).prod(axis=0), axis=1)
+        back *= np.exp(2j * np.pi * rows * np.arange(width) / (height * width))
+        for part in range(0, width, BLOCK):
+            yield dataset, field, n, part // BLOCK, block, back[:, part:part + BLOCK].tobytes()
 
 
-def _stage_a(batches):
-    """Length-n1 FFTs over j1 for each (series, j2)."""
-    keys = ["dataset", "field", "j2"]
-    for (dataset, field, j2), d in _keyed_runs(batches, keys, ["filled", "n", "n1", "n2"]):
-        spec = np.fft.fft(d["filled"].astype("float64"))
-        m = len(spec)
-        yield pd.DataFrame({"dataset": dataset, "field": field, "n": d["n"][0], "n1": d["n1"][0],
-                            "n2": d["n2"][0], "j2": j2, "k1": np.arange(m, dtype="int64"),
-                            "re": spec.real, "im": spec.imag})
+def _magnitudes(batches):
+    """(dataset, field, n, bins, magnitudes) of each block of columns, bins ascending up to n // 2."""
+    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["data"]):
+        height, width = _shape(int(n))
+        columns = _lines(block, width)
+        whole = np.concatenate([np.frombuffer(p, complex).reshape(-1, len(columns)) for p in d["data"]])
+        k = (np.arange(height)[:, None] * width + columns).ravel()
+        kept = k <= n // 2
+        yield dataset, field, n, k[kept], np.abs(np.fft.ifft(whole, axis=0)).ravel()[kept]
 
 
-def _stage_c(batches):
-    """Length-n2 FFTs over j2 for each (series, k1); bin k = k1 + n1 * k2, kept up to n // 2."""
-    keys = ["dataset", "field", "k1"]
-    for (dataset, field, k1), d in _keyed_runs(batches, keys, ["re", "im", "n", "n1"]):
-        y = np.fft.fft(d["re"] + 1j * d["im"])
-        n, n1 = int(d["n"][0]), int(d["n1"][0])
-        k = k1 + n1 * np.arange(len(y), dtype="int64")
-        keep = k <= n // 2
-        yield pd.DataFrame({"dataset": dataset, "field": field, "k": k[keep].astype("int32"),
-                            "n": np.int32(n), "magnitude": np.abs(y[keep])})
+def _record_bins(k: np.ndarray, magnitude: np.ndarray) -> np.ndarray:
+    """Places of bins near the block's peak that exceed all bins before them: the lowest bin over any bound is one."""
+    before = np.concatenate(([-1.0], np.maximum.accumulate(magnitude)[:-1]))
+    return np.flatnonzero((magnitude > before) & (magnitude >= (1 - PEAK_TOLERANCE) * magnitude.max(initial=0)))
 
 
-def _split_by_length(filled: DataFrame, long_series: int) -> tuple[DataFrame, DataFrame]:
-    """(in-task rows, split rows). A series longer than ``long_series`` whose length has a divisor
-    pair n1 * n2 with both factors at most ``long_series`` is split; all others stay whole.
+def _bins(filled: DataFrame, peaks_from: int | None = None) -> DataFrame:
+    """Spectrum bins (dataset, field, n, k, magnitude) of every series with values.
 
-    When ``filled`` carries ``series_rows``, rows of short series pass without any join.
+    With ``peaks_from`` only bins from that one on that can be a series' lowest peak.
     """
-    cols = ["dataset", "field", "pos", "filled"]
     rows = filled.filter(F.col("filled").isNotNull())
     if "series_rows" not in rows.columns:
-        sizes = rows.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("series_rows"))
-        rows = rows.select(*cols).join(sizes, ["dataset", "field"])
-    length = F.col("series_rows")
-    short = rows.filter(length <= long_series).select(*cols)
-    tall = rows.filter(length > long_series).select(*cols, length.alias("n"))
-    n = F.col("n")
-    n1 = F.array_max(F.filter(F.sequence(F.lit(1).cast("long"), F.floor(F.sqrt(n)).cast("long")),
-                              lambda d: n % d == 0))
-    big = (tall.select("dataset", "field", "n").distinct().withColumn("n1", n1)
-           .withColumn("n2", (n / F.col("n1")).cast("long"))
-           .filter((F.col("n1") > 1) & (F.col("n2") <= long_series)))
-    whole = tall.join(big.select("dataset", "field"), ["dataset", "field"], "left_anti").select(*cols)
-    split = tall.join(big.drop("n"), ["dataset", "field"])
-    return short.unionByName(whole), split
-
-
-def _four_step(long: DataFrame) -> DataFrame:
-    """Spectrum (dataset, field, k, n, magnitude) of long series, split over many tasks."""
-    j = (F.col("pos") - 1).cast("long")
-    a_in = long.select("dataset", "field", "n", "n1", "n2", (j % F.col("n2")).alias("j2"),
-                       F.floor(j / F.col("n2")).cast("long").alias("j1"), "filled")
-    a = (a_in.repartition("dataset", "field", "j2").sortWithinPartitions("dataset", "field", "j2", "j1")
-         .mapInPandas(_stage_a, _STAGE_A_SCHEMA))
-    angle = F.lit(-2.0 * np.pi) * ((F.col("j2") * F.col("k1")) % F.col("n")).cast("double") / F.col("n")
-    c, s_ = F.cos(angle), F.sin(angle)
-    twiddled = a.select("dataset", "field", "n", "n1", "j2", "k1",
-                        (F.col("re") * c - F.col("im") * s_).alias("re"),
-                        (F.col("re") * s_ + F.col("im") * c).alias("im"))
-    return (twiddled.repartition("dataset", "field", "k1").sortWithinPartitions("dataset", "field", "k1", "j2")
-            .mapInPandas(_stage_c, _STAGE_C_SCHEMA))
-
-
-def _bins(filled: DataFrame, long_series: int) -> DataFrame:
-    short, long = _split_by_length(filled, long_series)
-    sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
-    return sorted_short.mapInPandas(_spectrum_batches, _SPECTRUM_SCHEMA).unionByName(_four_step(long))
-
-
-def amplitude_spectrum(filled: DataFrame, step: DataFrame, long_series: int = LONG_SERIES) -> DataFrame:
+        rows = rows.join(rows.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("series_rows")), ["dataset", "field"])
+    values = rows.select("dataset", "field", F.col("series_rows").cast("long").alias("n"),
+                         (F.col("pos") - 1).cast("long").alias("j"), F.col("filled").cast("double").alias("filled")) \
+        .withColumn("block", F.expr(f"j % {_WIDTH} DIV {BLOCK}"))
+    names = [*_PIECE_KEY, "piece", "data"]
+
+    def gathered(pieces: DataFrame) -> DataFrame:
+        return pieces.repartition("dataset", "field", "block").sortWithinPartitions(*_PIECE_KEY, "piece")
+
+    def bins(batches):
+        def rows():
+            for dataset, field, n, k, magnitude in _magnitudes(batches):
+                if peaks_from is not None:
+                    considered = k >= min(peaks_from, n // 2)
+                    k, magnitude = k[considered], magnitude[considered]
+                    records = _record_bins(k, magnitude)
+                    k, magnitude = k[records], magnitude[records]
+                yield dataset, field, n, k, magnitude
+        for frame in _frames(rows(), ["dataset", "field", "n", "k", "magnitude"], 100_000):
+            sizes = frame["k"].str.len()
+            yield pd.DataFrame({c: np.repeat(frame[c].to_numpy(), sizes) for c in ("dataset", "field", "n")}
+                               | {c: np.concatenate(frame[c].to_list()) for c in ("k", "magnitude")})
+    columns = values.repartition("dataset", "field", "block").sortWithinPartitions(*_PIECE_KEY) \
+        .mapInPandas(lambda batches: _frames(_by_columns(batches), names), _PIECES)
+    lines = gathered(columns).mapInPandas(lambda batches: _frames(_by_rows(batches), names), _PIECES)
+    return gathered(lines).mapInPandas(bins, "dataset string, field string, n int, k int, magnitude double")
+
+
+def amplitude_spectrum(filled: DataFrame, step: DataFrame) -> DataFrame:
     """Unscaled real-DFT magnitude of each filled series, bins 0..floor(n/2).
 
-    Series are hash-partitioned and sorted by position and each task walks
-    its series with numpy's FFT. Series longer than ``long_series`` are
-    split by the four-step decomposition over many tasks instead.
+    Every length, primes included, is transformed in blocks that several tasks can share.
     """
-    spec = _bins(filled, long_series)
     freq = F.col("k") / (F.col("n") * F.col("step_hours"))
-    return (spec.join(step, "dataset", "left")
+    return (_bins(filled).join(step, "dataset", "left")
             .select("dataset", "field", "k", "n", freq.alias("freq_per_hour"), "magnitude"))
 
 
@@ -385,29 +343,13 @@ def dominant_period(spectrum: DataFrame, include_dc: bool = True) -> DataFrame:
         "dataset", "field", period.cast("double").alias("period_hours"))
 
 
-def _peaks_of_bins(bins: DataFrame) -> DataFrame:
-    """(dataset, field, n, k_dc, k_ac) from spectrum bins: the lowest bin within the tie tolerance
-    of the peak, over all bins and over bins from 1."""
-    tops = bins.groupBy("dataset", "field").agg(
-        F.max("magnitude").alias("_t0"), F.max(F.when(F.col("k") >= 1, F.col("magnitude"))).alias("_t1"))
-    keep = F.lit(1.0 - PEAK_TOLERANCE)
-    j = bins.join(tops, ["dataset", "field"])
-    return j.groupBy("dataset", "field").agg(
-        F.max("n").cast("int").alias("n"),
-        F.coalesce(F.min(F.when(F.col("magnitude") >= keep * F.col("_t0"), F.col("k"))), F.lit(-1))
-        .cast("int").alias("k_dc"),
-        F.coalesce(F.min(F.when((F.col("k") >= 1) & (F.col("magnitude") >= keep * F.col("_t1")), F.col("k"))),
-                   F.lit(-1)).cast("int").alias("k_ac"))
-
-
-def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True,
-                  long_series: int = LONG_SERIES) -> DataFrame:
-    """The dominant period straight from the filled series; only long series materialise bins."""
-    short, long = _split_by_length(filled, long_series)
-    sorted_short = short.repartition("dataset", "field").sortWithinPartitions("dataset", "field", "pos")
-    peaks = sorted_short.mapInPandas(_peak_batches, _PEAK_SCHEMA).unionByName(_peaks_of_bins(_four_step(long)))
-    k = F.col("k_dc") if include_dc else F.col("k_ac")
-    period = (F.when((F.col("n") <= 1) | F.col("step_hours").isNull() | (k < 0), F.lit(None))
+def series_period(filled: DataFrame, step: DataFrame, include_dc: bool = True) -> DataFrame:
+    """The dominant period straight from the filled series: only bins that can be the peak leave the transform."""
+    peaks = _bins(filled, peaks_from=0 if include_dc else 1).groupBy("dataset", "field", "n").agg(
+        F.max("magnitude").alias("_top"), F.collect_list(F.struct("k", "magnitude")).alias("_bins"))
+    tied = F.filter("_bins", lambda b: b["magnitude"] >= F.lit(1.0 - PEAK_TOLERANCE) * F.col("_top"))
+    k = F.array_min(F.transform(tied, lambda b: b["k"]))
+    period = (F.when((F.col("n") <= 1) | F.col("step_hours").isNull(), F.lit(None))
               .when(k == 0, F.lit(float("inf")))
               .otherwise(F.col("n") * F.col("step_hours") / k))
     return peaks.join(step, "dataset", "left").select(
