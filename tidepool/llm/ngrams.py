@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from tidepool.llm.staging import stage
 FREQUENT_WORDS = 1 << 18
 PAIR_SHARE = 0.15
 SHARD_WORDS = 1 << 21
-TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 1 << 22
 END = 0
 COUNTED = "words int, gram long, n long"
 
@@ -56,13 +57,14 @@ class Model(NamedTuple):
     distinct: int
 
     def count(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts by repeated probes; 0 for what the filter does not hold."""
-        found, waiting, level = np.zeros(len(grams)), np.arange(len(grams)), self.lowest
+        """Quantised counts by repeated probes, once for each distinct n-gram; 0 for what the filter does not hold."""
+        distinct, place = np.unique(grams, return_inverse=True)
+        found, waiting, level = np.zeros(len(distinct)), np.arange(len(distinct)), self.lowest
         while len(waiting):
-            waiting = waiting[holds(self.bits, grams[waiting], level)]
+            waiting = waiting[holds(self.bits, distinct[waiting], level)]
             found[waiting] = 1.5 * 2.0 ** level
             level += 1
-        return found
+        return found[place]
 
 
 def _counts(texts: DataFrame, shards: int) -> DataFrame:
@@ -132,6 +134,15 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
                  known["n"].to_numpy(np.int64)[order], int(total), int(distinct)), words.select("gram", "n")
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc_id, text) in slices of about ``BYTES_AT_ONCE``, so that long texts do not add up."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+    bounds = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+    for a, b in zip(bounds, bounds[1:]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def _score_texts(model: Model, texts: list[np.ndarray]) -> list:
     """Columns of what is known of each text without its rare words, and of the rare words and which lack a known pair.
 
@@ -145,10 +156,10 @@ def _score_texts(model: Model, texts: list[np.ndarray]) -> list:
         frequent = model.words[place] == tokens
         n = np.where(frequent, model.counts[place], 0)
     alone = np.log10((n + 1) / floor)
-    pairs = model.count(pair_hashes(tokens))
+    pairs, alike = model.count(pair_hashes(tokens)), model.count(np.append(np.uint64(END), tokens))
     paired = np.flatnonzero(pairs)
-    before = model.count(np.append(np.uint64(END), tokens[:-1])[paired])
-    own = np.where(frequent[paired], n[paired], model.count(tokens[paired]))
+    before = alike[paired]
+    own = np.where(frequent[paired], n[paired], alike[paired + 1])
     follows = np.minimum(pairs[paired], before) / np.maximum(before, 1)
     score = np.where(frequent, alone + np.log10(1 - PAIR_SHARE), 0)
     score[paired] = np.log10((1 - PAIR_SHARE) * (own + 1) / floor + PAIR_SHARE * follows)
@@ -172,8 +183,7 @@ def score_documents(docs: DataFrame, model: Model, words: DataFrame) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(i, TEXTS_AT_ONCE)
+            for some in _slices(batch):
                 columns = _score_texts(shared.value, [token_hashes(t.as_py()) for t in some.column(1)])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(some))), some.column(0), *columns],
                                                  names=[field.split()[0] for field in fields.split(", ")])
