@@ -9,7 +9,7 @@ so the work narrows first. Each step is exact:
 2. A run that stands whole in an earlier document is removed whole. This settles the inside of
    long passages, and exact copies.
 3. What is left are first holders of runs that differ but share a gram, such as the edges of
-   passages. Both steps are taken again there with longer grams.
+   passages. Both steps are taken again there with a longer gram.
 4. The windows still open are suffix-sorted task by task (deep-shallow: by words to a shallow
    depth, then blind tries for groups with longer common prefixes), which settles
    repeats within the task. Each distinct window then meets the other tasks' once.
@@ -32,10 +32,11 @@ from tidepool.llm.bloom import build_filter, holds
 from tidepool.llm.staging import Staged, narrow_side, stage
 
 WIDTH = 50
-GRAMS = (24, 40, 48)
+GRAMS = (24, 46)
 SHALLOW_WORDS = 3
 SPANS = "array<struct<start:long,end:long>>"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+SHARD_GRAMS = 1 << 21
 PARTS = "doc_id long, start long, part binary"
 RUNS = "doc_id long, origin long, start long, end long, gram long, check long"
 RUN_COLUMNS = ["doc_id", "origin", "start", "end", "gram", "check"]
@@ -110,12 +111,29 @@ def window_runs(portion: Portion, gram: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _shared_grams(parts: DataFrame, gram: int) -> np.ndarray:
-    """Filter of the grams occurring in several runs. A portion sends each of its grams once, or twice if several runs have it."""
+    """Filter of the grams occurring in several runs.
+
+    A batch sends each of its grams once, or twice if several runs have it, in one array for each shard of
+    hashes. A shard's size follows ``SHARD_GRAMS``, however large the corpus.
+    """
+    size = parts.agg(F.sum(F.octet_length("part"))).first()[0] or 0
+    shards = 1 + 2 * size // (WIDTH - gram + 2) // SHARD_GRAMS
+    bounds = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
+
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            found, n = np.unique(window_runs(portion, gram)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([found, found[n > 1]]).view(np.int64))], names=["gram"])
-    shared = parts.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1")
+        for batch in batches:
+            low = [window_runs(portion, gram)[1] for portion in _portions(iter([batch]))]
+            if low:
+                found, n = np.unique(np.concatenate(low), return_counts=True)
+                found = np.repeat(found, np.minimum(n, 2))
+                split = [(s, g.tobytes()) for s, g in enumerate(np.split(found, np.searchsorted(found, bounds))) if len(g)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*split), (pa.int64(), pa.binary()))],
+                                                 names=["shard", "grams"])
+
+    def several(table: pa.Table) -> pa.Table:
+        found = np.sort(np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64))
+        return pa.table({"gram": np.unique(found[1:][found[1:] == found[:-1]]).view(np.int64)})
+    shared = parts.mapInArrow(grams, "shard long, grams binary").groupBy("shard").applyInArrow(several, "gram long")
     return build_filter(stage(shared.select("gram", F.lit(0).alias("level")), "shared-grams"))
 
 
@@ -222,7 +240,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_first(runs: DataFrame) -> DataFrame:
     """``runs`` with ``first``, the smallest document holding the same bytes; frequent ones are summed before the shuffle."""
-    return runs.join(runs.groupBy("gram", "check").agg(F.min("doc_id").alias("first")), ["gram", "check"])
+    return runs.join(runs.groupBy("gram", "check").agg(F.min("doc_id").alias("first")).hint("shuffle_hash"), ["gram", "check"])
 
 
 def _narrow(parts: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
@@ -232,7 +250,7 @@ def _narrow(parts: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
     runs.drop()
     first = held.where("doc_id = first")
     several = first.groupBy("gram").agg(F.min("check").alias("a"), F.max("check").alias("b")).where("a < b").select("gram")
-    open_ = first.join(several, "gram", "left_semi").groupBy("doc_id", "origin") \
+    open_ = first.join(several.hint("shuffle_hash"), "gram", "left_semi").groupBy("doc_id", "origin") \
         .agg(F.collect_list(F.struct((F.col("start") - F.col("origin")).alias("start"), (F.col("end") - F.col("origin")).alias("end"))).alias("open"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
