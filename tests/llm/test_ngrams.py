@@ -62,3 +62,22 @@ def test_pairs_help_on_held_out_documents(spark, small_root):
     model, words = ngrams.fit(docs.where("doc_id % 7 <> 2"))
     rows = ngrams.score_documents(docs.where("doc_id % 7 = 2"), model, words).collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_every_pair_has_a_say_whatever_fits_the_broadcast_filter(spark, monkeypatch):
+    rows = [(1, "high tide low tide"), (2, "high tide low tide"), (3, "calm sea"), (4, "grey sea")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "calm sea"), (2, "calm tide"), (3, "high tide")], "doc_id long, text string")
+    monkeypatch.setattr(ngrams, "SHARD_WORDS", 2)
+
+    def scores():
+        return {r.doc_id: r.score for r in ngrams.score_documents(asked, *ngrams.fit(docs)).collect()}
+    roomy = scores()
+    monkeypatch.setattr(ngrams, "ENTRY_BITS", bloom.FILTER_BITS)  # room for one entry
+    assert scores() == pytest.approx(roomy)
+    floor, unseen = 16 + 7 + 1, math.log10(0.85)
+    calm, sea, end = 2 / floor, 3 / floor, 5 / floor
+    want = math.log10(0.85 * calm + 0.15 / 6) + math.log10(0.85 * sea + 0.15) + math.log10(0.85 * end + 0.15)
+    assert roomy[1] == pytest.approx(want)
+    assert roomy[2] == pytest.approx(math.log10(0.85 * calm + 0.15 / 6) + math.log10(5 / floor) + unseen
+                                     + math.log10(0.85 * end + 0.15 * 3 / 6))

@@ -1,4 +1,4 @@
-"""A Bloom filter of fixed size over (hash, level) entries, built in segments on the executors."""
+"""Bloom filters over (hash, level) entries: one of fixed size, built in segments on the executors, and others sized to their entries."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ SEGMENTS = 256
 PROBES = 5
 # Bits an entry needs for about one false answer in a hundred.
 ENTRY_BITS = 10
+# A smaller filter's segments would be filled too unevenly.
+LEAST_BITS = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -27,16 +29,25 @@ def _steps(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(first) | np.uint64(1)
 
 
-def _place(hashes: np.ndarray, first: np.ndarray, step: np.ndarray, probe: int) -> np.ndarray:
-    """Bit position of one probe, inside the segment that the hash's first byte names."""
-    size = np.uint64(FILTER_BITS // SEGMENTS)
+def _place(hashes: np.ndarray, first: np.ndarray, step: np.ndarray, probe: int, bits: int) -> np.ndarray:
+    """Bit position of one probe among ``bits``, inside the segment that the hash's first byte names."""
+    size = np.uint64(bits // SEGMENTS)
     return (hashes >> np.uint64(56)) * size + ((first + np.uint64(probe) * step) & (size - np.uint64(1)))
 
 
-def bit_places(hashes: np.ndarray, level: int) -> np.ndarray:
-    """Bit positions (a row per probe) of (hash, level)."""
+def bit_places(hashes: np.ndarray, level: int, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bit positions (a row per probe) of (hash, level) in a filter of ``bits``."""
     first, step = _steps(hashes, level)
-    return np.stack([_place(hashes, first, step, probe) for probe in range(PROBES)])
+    return np.stack([_place(hashes, first, step, probe, bits) for probe in range(PROBES)])
+
+
+def fitted_filter(hashes: np.ndarray, level: np.ndarray) -> bytes:
+    """A filter as large as its entries need: each hash for all levels from 0 up to its own."""
+    entries = int(level.sum()) + len(level)
+    bits = np.zeros(max(LEAST_BITS, 1 << (ENTRY_BITS * entries).bit_length()), np.uint8)
+    for j in range(int(level.max()) + 1):
+        bits[bit_places(hashes[level >= j], j, len(bits)).ravel()] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 def holds(bits: np.ndarray, hashes: np.ndarray, level: int = 0) -> np.ndarray:
@@ -44,7 +55,7 @@ def holds(bits: np.ndarray, hashes: np.ndarray, level: int = 0) -> np.ndarray:
     out, left = np.zeros(len(hashes), bool), np.arange(len(hashes))
     first, step = _steps(hashes, level)
     for probe in range(PROBES):  # most absent ones are gone after a probe or two
-        place = _place(hashes[left], first[left], step[left], probe)
+        place = _place(hashes[left], first[left], step[left], probe, 8 * len(bits))
         left = left[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
     out[left] = True
     return out

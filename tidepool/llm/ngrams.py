@@ -1,14 +1,15 @@
-"""Scoring documents with an n-gram language model held in a log-frequency Bloom filter.
+"""Scoring documents with an n-gram language model held in log-frequency Bloom filters.
 
-The filter stores counts of words and word pairs by their magnitude: an n-gram
-seen about 2^j times is entered j times, as (n-gram, 1) to (n-gram, j). A query
-probes (n-gram, 1), (n-gram, 2), ... until one is absent. The filter has a fixed
-size and is broadcast. The smallest magnitude it takes in is set from the corpus's own counts, so that it is never
-overfull; pairs below it are scored as unseen pairs.
+A filter stores counts of word pairs by their magnitude: a pair seen about 2^j
+times is entered up to level j. A query probes one level after another until one
+is absent. Pairs are dealt out by hash into ranges, whose number follows the
+corpus, and each range has a filter of all its pairs. The most frequent pairs are
+also in a filter of fixed size that is broadcast; what it does not hold is looked
+up in the filter of its range. So every pair has a say, however large the corpus.
 
 A word's probability mixes how often it follows the word before it with its
-smoothed share of all words. The latter uses exact counts: those of frequent words are
-broadcast, and the rest are joined.
+smoothed share of all words. Words have exact counts: those of frequent words are
+broadcast, and the rest are looked up in their range.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.bloom import ENTRY_BITS, FILTER_BITS, build_filter, holds, mix
+from tidepool.llm.bloom import ENTRY_BITS, FILTER_BITS, build_filter, fitted_filter, holds, mix
 from tidepool.llm.staging import stage
 
 FREQUENT_WORDS = 1 << 18
@@ -33,7 +33,7 @@ PAIR_SHARE = 0.15
 SHARD_WORDS = 1 << 21
 BYTES_AT_ONCE = 1 << 22
 END = 0
-COUNTED = "words int, gram long, n long"
+COUNTED = "words int, gram long, n long, shard int, held binary, times binary"
 
 
 def token_hashes(text: bytes) -> np.ndarray:
@@ -48,6 +48,31 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mix(mix(before) + tokens)
 
 
+def split_at(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Where each hash range but the first begins in sorted ``grams``."""
+    return np.searchsorted(grams, np.array([(s << 64) // shards for s in range(1, shards)], np.uint64))
+
+
+def short(pairs: np.ndarray, shards: int) -> np.ndarray:
+    """The 32 bits that tell pairs of one hash range apart; about one in 4,000 unseen pairs looks like a seen one."""
+    return (pairs >> np.uint64(max(0, 33 - shards.bit_length()))).astype(np.uint32)
+
+
+def magnitudes(bits: np.ndarray, grams: np.ndarray, lowest: int = 0) -> np.ndarray:
+    """1 + the highest level of each n-gram by repeated probes from ``lowest`` on; 0 for what the filter does not hold."""
+    found, waiting, level = np.zeros(len(grams), np.uint8), np.arange(len(grams)), lowest
+    while len(waiting):
+        waiting = waiting[holds(bits, grams[waiting], level)]
+        level += 1
+        found[waiting] = level
+    return found
+
+
+def typical(magnitude: np.ndarray) -> np.ndarray:
+    """The count that stands for a magnitude: 0, 1, 3, 6, 12, ..."""
+    return np.where(magnitude > 0, np.floor(1.5 * 2.0 ** (magnitude - 1.0)), 0)
+
+
 class Model(NamedTuple):
     bits: np.ndarray
     lowest: int
@@ -55,21 +80,24 @@ class Model(NamedTuple):
     counts: np.ndarray
     total: int
     distinct: int
+    shards: int = 1
 
     def count(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts by repeated probes, once for each distinct n-gram; 0 for what the filter does not hold."""
-        distinct, place = np.unique(grams, return_inverse=True)
-        found, waiting, level = np.zeros(len(distinct)), np.arange(len(distinct)), self.lowest
-        while len(waiting):
-            waiting = waiting[holds(self.bits, distinct[waiting], level)]
-            found[waiting] = 1.5 * 2.0 ** level
-            level += 1
-        return found[place]
+        """Quantised counts of frequent pairs; 0 for what the broadcast filter does not hold."""
+        return typical(magnitudes(self.bits, grams, self.lowest))
+
+    def word_counts(self, words: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent words; 0 for others."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.counts[place], 0)
 
 
 def _counts(texts: DataFrame, shards: int) -> DataFrame:
-    """Counts of all words, and of pairs seen twice or more.
+    """Counts of all words and of pairs seen twice or more, a row each, and a row for each hash range of words or pairs.
 
+    A range's row has the sorted words and their counts, or the filter of all its pairs, those seen once included.
     Tasks send sorted arrays of hashes with their counts, one for each shard, so a frequent n-gram
     arrives once per batch and a shard's size follows ``SHARD_WORDS``.
     """
@@ -78,7 +106,7 @@ def _counts(texts: DataFrame, shards: int) -> DataFrame:
             tokens = [token_hashes(t.as_py()) for t in batch.column(0)]
             for words, grams in ((1, tokens), (2, map(pair_hashes, tokens))):
                 grams, n = np.unique(np.concatenate(list(grams)), return_counts=True)
-                ends = np.searchsorted(grams, np.array([(s << 64) // shards for s in range(1, shards)], np.uint64))
+                ends = split_at(grams, shards)
                 parts = [(words, s, g.tobytes(), c.astype(np.uint32).tobytes())
                          for s, (g, c) in enumerate(zip(np.split(grams, ends), np.split(n, ends))) if len(g)]
                 yield pa.RecordBatch.from_arrays(
@@ -91,11 +119,16 @@ def _counts(texts: DataFrame, shards: int) -> DataFrame:
         order = np.argsort(grams)
         grams = grams[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        n = np.add.reduceat(n[order], first, dtype=np.int64)
-        words = key[0].as_py()
+        grams, n = grams[first], np.add.reduceat(n[order], first, dtype=np.int64)
+        words, shard = (k.as_py() for k in key)
         kept = n >= words
-        return pa.table({"words": pa.array(np.full(kept.sum(), words, np.int32)),
-                         "gram": grams[first][kept].view(np.int64), "n": n[kept]})
+        held, times = (grams.tobytes(), n.tobytes()) if words == 1 else \
+            (fitted_filter(mix(short(grams, shards).astype(np.uint64)), np.frexp(n)[1] - 1), None)
+        rows = pa.table({"words": pa.array(np.full(kept.sum(), words, np.int32)),
+                         "gram": grams[kept].view(np.int64), "n": n[kept]})
+        own = pa.table({"words": pa.array([words], pa.int32()), "shard": pa.array([shard], pa.int32()),
+                        "held": pa.array([held], pa.binary()), "times": pa.array([times], pa.binary())})
+        return pa.concat_tables([rows, own], promote_options="default")
     return texts.mapInArrow(count, "words int, shard int, grams binary, n binary") \
         .groupBy("words", "shard").applyInArrow(merge, COUNTED)
 
@@ -113,25 +146,23 @@ def _lowest(histogram: dict[int, int], room: float, repeated: bool) -> int:
 
 
 def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs`` and the exact count ``n`` of every word (``gram``)."""
+    """The model of all texts of ``docs``: what is broadcast, and a row for each hash range of all words and pairs."""
     texts = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counted = stage(_counts(texts, 1 + size // (6 * SHARD_WORDS)), "ngram-counts") \
-        .withColumn("level", F.floor(F.log2("n") + 1e-12).cast("int"))
+    shards = 1 + size // (6 * SHARD_WORDS)
+    staged = stage(_counts(texts, shards), "ngram-counts")
+    counted = staged.where("shard IS NULL").select("words", "gram", "n", F.floor(F.log2("n") + 1e-12).cast("int").alias("level"))
     words = counted.where("words = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     levels = counted.groupBy("words", "level").count().collect()
-    frequent = _lowest({r["level"]: r["count"] for r in levels if r["words"] == 1}, FREQUENT_WORDS, False)
-    known = words.where(F.col("level") >= frequent).select("gram", "n").toPandas()
+    of = {kind: {r["level"]: r["count"] for r in levels if r["words"] == kind} for kind in (1, 2)}
+    known = words.where(F.col("level") >= _lowest(of[1], FREQUENT_WORDS, False)).select("gram", "n").toPandas()
     order = np.argsort(known["gram"].to_numpy(np.int64).view(np.uint64))
-
-    both: dict[int, int] = {}
-    for r in levels:
-        both[r["level"]] = both.get(r["level"], 0) + r["count"]
-    lowest = max(1, _lowest(both, FILTER_BITS / ENTRY_BITS, True))
-    bits = build_filter(counted.where(F.col("level") >= lowest), lowest)
+    lowest = max(1, _lowest(of[2], FILTER_BITS / ENTRY_BITS, True))
+    bits = build_filter(counted.where("words = 2").where(F.col("level") >= lowest), lowest)
     return Model(bits, lowest, known["gram"].to_numpy(np.int64).view(np.uint64)[order],
-                 known["n"].to_numpy(np.int64)[order], int(total), int(distinct)), words.select("gram", "n")
+                 known["n"].to_numpy(np.int64)[order], int(total), int(distinct), shards), \
+        staged.where("shard IS NOT NULL").select("words", "shard", "held", "times")
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -143,62 +174,110 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
-def _score_texts(model: Model, texts: list[np.ndarray]) -> list:
-    """Columns of what is known of each text without its rare words, and of the rare words and which lack a known pair.
+def _asked(grams: np.ndarray, words: int, shards: int) -> list[tuple]:
+    """Sorted n-grams that the broadcast part does not hold, by hash range."""
+    return [(words, s, (g if words == 1 else short(g, shards)).tobytes())
+            for s, g in enumerate(np.split(grams, split_at(grams, shards))) if len(g)]
+
 
-    Texts are scored side by side: each ends with an end token, which is also what the next one starts after.
+def _answers(asked: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For each question (part, words, shard, grams), the words' counts or the pairs' magnitudes in ``found``.
+
+    A range's own row is sorted before its questions, which then pass by one after another.
+    """
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
+        for batch in batches:
+            out = []
+            for part, words, shard, grams, times in zip(*(column.to_pylist() for column in batch.columns)):
+                if part < 0:
+                    at, held = (words, shard), np.frombuffer(grams, np.uint64 if words == 1 else np.uint8)
+                    n = np.frombuffer(times or b"", np.int64)
+                    continue
+                grams = np.frombuffer(grams, np.uint64 if words == 1 else np.uint32).astype(np.uint64)
+                if at != (words, shard):
+                    found = np.zeros(len(grams), np.int64 if words == 1 else np.uint8)
+                elif words == 1:
+                    place = np.minimum(np.searchsorted(held, grams), len(held) - 1)
+                    found = np.where(held[place] == grams, n[place], 0)
+                else:
+                    found = magnitudes(held, mix(grams))
+                out.append((part, words, shard, found.tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                    names=["part", "words", "shard", "found"])
+    own = ranges.select(F.lit(-1).cast("long").alias("part"), "words", "shard", F.col("held").alias("grams"), "times")
+    return own.unionByName(asked.withColumn("times", F.lit(None).cast("binary"))).repartition("words", "shard") \
+        .sortWithinPartitions("words", "shard", "part").mapInArrow(answer, "part long, words int, shard int, found binary")
+
+
+def _score_texts(model: Model, sizes: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """Known words, base score and score of each text, from the count of each token and of each pair.
+
+    Texts stand side by side: each ends with an end token, which is also what the next one starts after.
     """
-    tokens, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
     starts, floor = np.cumsum(sizes) - sizes, model.total + model.distinct + 1
-    frequent, n = np.zeros(len(tokens), bool), np.zeros(len(tokens))
-    if len(model.words):
-        place = np.minimum(np.searchsorted(model.words, tokens), len(model.words) - 1)
-        frequent = model.words[place] == tokens
-        n = np.where(frequent, model.counts[place], 0)
-    alone = np.log10((n + 1) / floor)
-    pairs, alike = model.count(pair_hashes(tokens)), model.count(np.append(np.uint64(END), tokens))
-    paired = np.flatnonzero(pairs)
-    before = alike[paired]
-    own = np.where(frequent[paired], n[paired], alike[paired + 1])
-    follows = np.minimum(pairs[paired], before) / np.maximum(before, 1)
-    score = np.where(frequent, alone + np.log10(1 - PAIR_SHARE), 0)
-    score[paired] = np.log10((1 - PAIR_SHARE) * (own + 1) / floor + PAIR_SHARE * follows)
-    rare = np.flatnonzero(~frequent)
-    bounds = pa.array(np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32))
-    return [pa.array(sizes), pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
-            pa.array(np.add.reduceat(np.where(frequent, alone, 0), starts)), pa.array(np.add.reduceat(score, starts)),
-            pa.ListArray.from_arrays(bounds, pa.array(tokens[rare].view(np.int64))),
-            pa.ListArray.from_arrays(bounds, pa.array(pairs[rare] == 0))]
-
-
-def score_documents(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
+    before = np.roll(typical(np.frexp(n)[1]), 1)
+    follows = np.minimum(pairs, before) / np.maximum(before, 1)
+    share = (n + 1) / floor
+    return [np.add.reduceat(of, starts) for of in (
+        (n > 0).astype(np.int64), np.log10(share), np.log10((1 - PAIR_SHARE) * share + PAIR_SHARE * follows))]
+
+
+def score_documents(docs: DataFrame, model: Model, ranges: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (by word counts alone) and ``score``, in log10.
 
     Every row is scored by itself, repeated rows and rows without an id included. A null
     text is empty: only its end token counts. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = "row long, doc_id long, n_tokens long, known long, base double, part double, grams array<long>, alone array<boolean>"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 40
         for batch in batches:
             for some in _slices(batch):
-                columns = _score_texts(shared.value, [token_hashes(t.as_py()) for t in some.column(1)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(some))), some.column(0), *columns],
-                                                 names=[field.split()[0] for field in fields.split(", ")])
-                row += len(some)
-    scored = stage(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-                   .mapInArrow(score, fields), "scored-texts")
-    floor = float(model.total + model.distinct + 1)
-    share = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(floor))
-    rare = scored.select("row", F.explode(F.arrays_zip("grams", "alone")).alias("rare")) \
-        .select("row", F.col("rare.grams").alias("gram"), "rare.alone").join(words, "gram", "left") \
-        .groupBy("row").agg(F.count("n").alias("rare_known"),
-                            F.sum(share).alias("rare_base"),
-                            F.sum(F.when(F.col("alone"), share + float(np.log10(1 - PAIR_SHARE))).otherwise(0)).alias("rare_part"))
-    none = F.lit(0)
-    return scored.drop("grams", "alone").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", none)).alias("n_known"),
-        (F.col("base") + F.coalesce("rare_base", none)).alias("base_score"),
-        (F.col("part") + F.coalesce("rare_part", none)).alias("score"))
+                texts = [token_hashes(t.as_py()) for t in some.column(1)]
+                words, place = np.unique(np.concatenate(texts), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part]), pa.array([some.column(0).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([words.tobytes()], pa.binary()),
+                     pa.array([place.astype(np.int32).tobytes()], pa.binary())],
+                    names=["part", "doc_ids", "sizes", "distinct", "place"])
+                part += 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            for part, words, place in zip(batch.column(0), batch.column(1), batch.column(2)):
+                words, place = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(place.as_py(), np.int32)
+                pairs = np.unique(pair_hashes(words[place]))
+                asked = _asked(words[known.word_counts(words) == 0], 1, known.shards) \
+                    + _asked(pairs[known.count(pairs) == 0], 2, known.shards)
+                if asked:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part.as_py()] * len(asked), pa.int64()),
+                         *(pa.array(c, t) for c, t in zip(zip(*asked), (pa.int32(), pa.int32(), pa.binary())))],
+                        names=["part", "words", "shard", "grams"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        known, found = shared.value, {1: [], 2: []}
+        for row in answers.sort_by([("words", "ascending"), ("shard", "ascending")]).to_pylist():
+            found[row["words"]].append(row["found"])
+        row = texts.to_pylist()[0]
+        words, place = np.frombuffer(row["distinct"], np.uint64), np.frombuffer(row["place"], np.int32)
+        n = known.word_counts(words)
+        n[n == 0] = np.frombuffer(b"".join(found[1]), np.int64)
+        tokens, sizes = words[place], np.array(row["sizes"])
+        pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
+        counts = known.count(pairs)
+        counts[counts == 0] = typical(np.frombuffer(b"".join(found[2]), np.uint8))
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(sizes),
+                         *map(pa.array, _score_texts(known, sizes, n[place], counts[pair]))],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    parts = stage(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+                  .mapInArrow(cut, "part long, doc_ids array<long>, sizes array<long>, distinct binary, place binary"), "cut-texts")
+    asked = parts.select("part", "distinct", "place").mapInArrow(ask, "part long, words int, shard int, grams binary")
+    answers = stage(_answers(asked, ranges), "ngram-answers")
+    return parts.groupBy("part").cogroup(answers.groupBy("part")) \
+        .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
