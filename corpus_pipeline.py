@@ -6,6 +6,7 @@ Run it with ``run(spark, folder)``, where the folder holds ``documents.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.llm import language, mixing, packing, secrets, simhash
 from tidepool.llm.staging import stage
@@ -13,10 +14,15 @@ from tidepool.session import configure
 from tidepool.sources.tables import load
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no determinable language: null texts and texts without a letter."""
-    found = language.language_of(docs["text"], language.fit_languages(docs))
-    return docs.where(found["lang"] != language.UNDETERMINED)
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Fill in missing languages as learned from the labelled documents; drop null texts and texts without a letter.
+
+    The label ``und`` counts as missing. Where no document is labelled, all get it.
+    """
+    labelled = docs.withColumn("lang", F.nullif("lang", F.lit(language.UNDETERMINED)))
+    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
+    found = language.language_of(unlabelled, language.fit_languages(labelled))
+    return labelled.where(language.has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", found["lang"]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", identify_languages),
     ("near-duplicate removal", keep_one_of_each_group),
     ("secret masking", mask_secrets),
     ("source mixing", mix_sources),

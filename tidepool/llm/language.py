@@ -142,6 +142,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     return LanguageModel(learned) if len(learned) else None
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, without which it is in no language; null for a null text."""
+    return text.rlike(r"\p{L}")
+
+
 def language_of(text: Column, model: LanguageModel | None) -> Column:
     """Struct of ``lang`` and ``score`` (its share of probability among all languages) for a whole text.
 
@@ -161,7 +166,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
             out.loc[readable, "lang"] = np.array(shared.value.languages, object)[best]
             out.loc[readable, "score"] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         return out
-    return predict(F.when(text.rlike(r"\p{L}"), text).cast("binary"))
+    return predict(F.when(has_letter(text), text).cast("binary"))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
