@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import language, mixing, neighbours, ngrams, packing, passages, products, secrets, simhash
+from tidepool.llm import language, mixing, neighbours, ngrams, packing, passages, products, secrets, simhash, toxicity
 from tidepool.plans.job import job
 from tidepool.sources.tables import load
 
@@ -80,6 +80,16 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
         "base_score", "score")
 
 
+@job
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the documents is held out from learning."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    machine = toxicity.fit_toxicity(docs, load(spark, root, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), machine).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def _every_hundredth(table: DataFrame) -> DataFrame:
     return table.where("vec_id % 100 = 0")
 
