@@ -62,8 +62,8 @@ def parse_distribution(text: Column) -> Column:
     return F.when(~empty, F.transform(zipped, entry)).cast(DISTRIB_TYPE)
 
 
-def read_profile(stored: DataFrame) -> DataFrame:
-    """Typed profile rows from stored profile text, one per stored line."""
+def read_profile(stored: DataFrame, *keep: str) -> DataFrame:
+    """Typed profile rows from stored profile text, one per stored line, after the columns to ``keep``."""
     s = stored.dropDuplicates(["path", "line_no"])
     numeric = F.col("data_type").isin("int64", "float64")
     name = F.substring_index(F.col("path"), "/", -1)
@@ -76,7 +76,7 @@ def read_profile(stored: DataFrame) -> DataFrame:
         return F.when(~numeric, F.col(c))
 
     return s.select(
-        F.nullif(F.regexp_extract(name, r"^analysis_(.*)\.csv$", 1), F.lit("")).alias("dataset"),
+        *keep, F.nullif(F.regexp_extract(name, r"^analysis_(.*)\.csv$", 1), F.lit("")).alias("dataset"),
         F.regexp_extract("path", folder, 1).try_cast("int").alias("year"),
         F.regexp_extract("path", folder, 2).try_cast("int").alias("month"),
         F.col("field_name").alias("field"), F.col("line_no").cast("int").alias("field_pos"), "data_type",
@@ -108,8 +108,8 @@ def distribution_text(d: Column) -> Column:
     return F.when(d.isNull(), F.lit("{}")).otherwise(F.concat(F.lit("{"), F.array_join(items, ", "), F.lit("}")))
 
 
-def format_profile(profile: DataFrame) -> DataFrame:
-    """The text columns of each profile row, keyed by dataset."""
+def format_profile(profile: DataFrame, *keep: str) -> DataFrame:
+    """The text columns of each profile row, keyed by dataset, after the columns to ``keep``."""
     text = F.col("data_type") == "object"
 
     def stat(num_col, text_col=None):
@@ -122,7 +122,7 @@ def format_profile(profile: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
     return profile.select(
-        "dataset", "year", "month", "field_pos", F.col("field").alias("field_name"), "data_type",
+        *keep, "dataset", "year", "month", "field_pos", F.col("field").alias("field_name"), "data_type",
         stat("min", "min_text").alias("min"), stat("max", "max_text").alias("max"),
         stat("mean").alias("mean"), stat("stddev").alias("std_dev"), stat("median").alias("median"),
         stat("mode", "mode_text").alias("mode"),
@@ -143,10 +143,13 @@ def profile_line(formatted: DataFrame) -> Column:
     return F.concat_ws(",", *cells)
 
 
-def as_stored_profiles(formatted: DataFrame) -> DataFrame:
-    """Formatted profile rows (with dataset, year, month, field_pos) in the stored-profile table layout."""
+def as_stored_profiles(formatted: DataFrame, *keep: str) -> DataFrame:
+    """Formatted profile rows (with dataset, year, month, field_pos) in the stored-profile table layout.
+
+    Columns to ``keep`` take the place of the path made from dataset, year and month.
+    """
     path = F.concat(F.lit("archive/"), F.col("year").cast("string"), F.lit("/"),
                     F.lpad(F.col("month").cast("string"), 2, "0"), F.lit("/analysis/analysis_"),
                     F.col("dataset"), F.lit(".csv"))
-    return formatted.select(path.alias("path"), F.col("field_pos").cast("int").alias("line_no"),
+    return formatted.select(*(keep or [path.alias("path")]), F.col("field_pos").cast("int").alias("line_no"),
                             *PROFILE_TEXT_COLUMNS)

@@ -22,5 +22,5 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def store(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it back. An empty table keeps its columns too."""
-    df.write.partitionBy(*partitions).parquet(path)
+    (df.write.partitionBy(*partitions) if partitions else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
