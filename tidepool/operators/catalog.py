@@ -136,6 +136,32 @@ def _field_rows(e: DataFrame, raw_per_time: Column) -> DataFrame:
         "dataset", "field", "field_pos", F.timestamp_seconds("t").alias("ts"), "raw", "first_ts")
 
 
+def aligned_fields(containers: DataFrame, fill: str = "0") -> DataFrame:
+    """Each container's columns and its ``fields`` (field, cells): a cell of text for every element of ``time``.
+
+    Fields come in catalog order; 'time.1' and 'time_wpm_20.1' are appended where a container lacks them. All of it
+    is worked out inside the container's row.
+    """
+    n = F.coalesce(F.size("time"), F.lit(0))
+    named = containers.select(
+        *containers.columns, _entries(F.struct("root", "payloads")).alias("_e"),
+        F.transform("time", lambda t: t.cast("string")).alias("_epoch"),
+        F.transform("time", lambda t: datetime_text(F.timestamp_seconds(t))).alias("_text"))
+    named = named.withColumn("_f", _numbered(F.transform("_e", lambda e: last_path_segment(e["path"]))))
+
+    def cells(z: Column) -> Column:
+        entry = z["_e"]
+        return (F.when(entry["kind"] == "datetime", F.col("_text"))
+                .when(z["_f"].isin(*EPOCH_FIELDS), F.col("_epoch"))
+                .when(entry["kind"] == "root", F.array_repeat(_first_or(entry["values"], fill), n))
+                .when(F.size(entry["values"]) == n, entry["values"])
+                .otherwise(F.array_repeat(F.lit(fill), n)))
+    own = F.transform(F.arrays_zip("_e", "_f"), lambda z: F.struct(z["_f"].alias("field"), cells(z).alias("cells")))
+    lacking = F.filter(F.array(*[F.lit(f) for f in EPOCH_FIELDS]), lambda f: ~F.array_contains("_f", f))
+    added = F.transform(lacking, lambda f: F.struct(f.alias("field"), F.col("_epoch").alias("cells")))
+    return named.select(*containers.columns, F.concat(own, added).alias("fields"))
+
+
 def flatten_nested(containers: DataFrame, fill: str = "0", keep_first: bool = False) -> DataFrame:
     """The long, time-aligned table of every container field.
 
@@ -145,31 +171,11 @@ def flatten_nested(containers: DataFrame, fill: str = "0", keep_first: bool = Fa
     give element i at instant i, misaligned ones ``fill`` everywhere.
     With ``keep_first``, ``first_ts`` holds the first instant of the row's container.
     """
-    e = catalog_entries(containers).filter(F.col("n_time") > 0)
-    last = (e.groupBy("dataset").agg(F.max("field_pos").alias("_last"),
-                                     F.collect_set(F.when(F.col("field").isin(*EPOCH_FIELDS), F.col("field")))
-                                     .alias("_have")))
-    # The time fields a container lacks, appended after its last field.
-    base = containers.filter(F.coalesce(F.size("time"), F.lit(0)) > 0).select("dataset", "time")
-    extra = base.join(last, "dataset").select(
-        "dataset", "time", F.posexplode(F.filter(F.array(*[F.lit(f) for f in EPOCH_FIELDS]),
-                                                 lambda f: ~F.array_contains(F.col("_have"), f)))
-        .alias("_k", "field"), "_last")
-    extra = extra.select("dataset", "time", "field", (F.col("_last") + F.col("_k") + 1).cast("int")
-                         .alias("field_pos"), F.lit("epoch").alias("kind"),
-                         F.lit(None).cast("array<string>").alias("values"),
-                         F.lit(0).alias("n_values"), F.size("time").alias("n_time"))
-    entries = e.select("dataset", "time", "field", "field_pos", "kind", "values", "n_values", "n_time")
-    entries = entries.unionByName(extra)
-    n = F.size("time")
-    epoch_text = F.transform("time", lambda t: t.cast("string"))
-    raw = (F.when(F.col("kind") == "datetime",
-                  F.transform("time", lambda t: datetime_text(F.timestamp_seconds(t))))
-           .when(F.col("field").isin(*EPOCH_FIELDS) | (F.col("kind") == "epoch"), epoch_text)
-           .when(F.col("kind") == "root", F.array_repeat(_first_or(F.col("values"), fill), n))
-           .when(F.col("n_values") == F.col("n_time"), F.col("values"))
-           .otherwise(F.array_repeat(F.lit(fill), n)))
-    rows = _field_rows(entries, raw)
+    fields = aligned_fields(containers.where(F.size("time") > 0), fill) \
+        .select("dataset", "time", F.posexplode("fields").alias("_i", "_f"))
+    entries = fields.select("dataset", "time", F.col("_f.field").alias("field"), (F.col("_i") + 1).cast("int").alias("field_pos"),
+                            F.col("_f.cells").alias("cells"))
+    rows = _field_rows(entries, F.col("cells"))
     return rows if keep_first else rows.drop("first_ts")
 
 

@@ -27,3 +27,31 @@ def current_readings(readings: DataFrame) -> DataFrame:
     order = Window.partitionBy(*READING_KEY).orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc())
     ranked = readings.select(*READING_COLUMNS).withColumn("_rank", F.row_number().over(order))
     return ranked.filter(F.col("_rank") == 1).select(*READING_COLUMNS)
+
+
+def late_delivery_summary(readings: DataFrame, late_hours: float = 24) -> DataFrame:
+    """Late and corrected readings per station and UTC month of observation, and how long after observation they came.
+
+    A reading's first delivery is its arrival; it's late when it came more than ``late_hours`` after ``ts``. A later delivery
+    is a correction when its raw text differs from the one just before it. Columns: station, year, month, n_readings, n_late,
+    n_corrections, and over late arrivals and corrections together p95_delay_hours (the smallest delay that at
+    least 95% of them do not exceed) and max_delay_hours, NULL without any.
+    """
+    history = Window.partitionBy(*READING_KEY).orderBy("ingested_at", "batch_id", "raw")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(3_600_000_000)
+    deliveries = readings.select(
+        "station", F.year("ts").alias("year"), F.month("ts").alias("month"), delay.alias("delay"),
+        (F.row_number().over(history) == 1).alias("arrival"),
+        (~F.col("raw").eqNullSafe(F.lag("raw").over(history))).alias("changed"))
+    group = ["station", "year", "month"]
+    counted = deliveries.where("arrival OR changed").groupBy(
+        *group, "arrival", F.when(~F.col("arrival") | (F.col("delay") > late_hours), F.col("delay")).alias("delay")) \
+        .agg(F.count("*").alias("n"))
+    late = F.when(F.col("delay").isNotNull(), F.col("n"))
+    upto = F.sum(late).over(Window.partitionBy(*group).orderBy("delay"))
+    return counted.select("*", upto.alias("upto"), F.sum(late).over(Window.partitionBy(*group)).alias("all")).groupBy(*group).agg(
+        F.coalesce(F.sum(F.when(F.col("arrival"), F.col("n"))), F.lit(0)).alias("n_readings"),
+        F.coalesce(F.sum(F.when(F.col("arrival"), late)), F.lit(0)).alias("n_late"),
+        F.coalesce(F.sum(F.when(~F.col("arrival"), F.col("n"))), F.lit(0)).alias("n_corrections"),
+        F.min(F.when(100 * F.col("upto") >= 95 * F.col("all"), F.col("delay"))).alias("p95_delay_hours"),
+        F.max("delay").alias("max_delay_hours"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import is_categorical_field, unwrap_byte_flag
 from tidepool.operators import series as S
+from tidepool.operators.archive import profile_path
 
 SERIES_KEY = ("dataset", "field")
 TEXT = "object"
@@ -211,6 +212,31 @@ def profile_series(clean: DataFrame, cap: int = DISTRIBUTION_CAP, include_dc: bo
         F.col("distrib").cast(DISTRIB_TYPE).alias("distrib"))
 
 
+def profile_drift(clean: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mean, deviation and share of NULLs of every field now and in its dataset's stored profile, and the differences.
+
+    ``stored`` has typed profile rows with their file's ``path``. A dataset is compared when it has a profile in the place
+    its year and month give; a field that only one side has gets NULLs for the other. A repeated stored field counts once,
+    by its first line.
+    """
+    now = moments(clean).select("dataset", "year", "month", "field", "mean", "stddev", _null_share().alias("null_share"))
+    places = now.select("dataset", "year", "month").distinct().select(
+        F.col("dataset").alias("_of"), profile_path(F.col("year"), F.col("month"), F.concat("dataset", F.lit(".csv"))).alias("path"))
+    first = F.min_by(F.struct("mean", "stddev", _null_share().alias("null_share")), F.col("field_pos"))
+    before = stored.join(places, "path").groupBy(F.col("_of").alias("dataset"), "field").agg(first.alias("_s"))
+    compared = before.select("dataset").distinct()
+    both = now.join(compared, "dataset", "left_semi").join(before, ["dataset", "field"], "full")
+    columns = []
+    for name in ("mean", "stddev", "null_share"):
+        was = F.col(f"_s.{name}")
+        columns += [F.col(name), was.alias(f"stored_{name}"), (F.col(name) - was).alias(f"{name}_diff")]
+    return both.select("dataset", "field", *columns)
+
+
+def _null_share():
+    return F.try_divide(F.col("num_nulls"), F.col("num_values"))
+
+
 def approx_profile(clean: DataFrame, accuracy: int = 10000, lg_k: int = 14) -> DataFrame:
     """Numeric series: exact count and mean, sketch-based median and distinct count.
 

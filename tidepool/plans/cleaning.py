@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import cleaning as C
+from tidepool.operators import readings as D
 from tidepool.operators.readings import current_readings as merge_readings
 from tidepool.plans.job import job
 from tidepool.session import fresh_dir
@@ -99,3 +100,9 @@ def unwrap_byte_flags(spark: SparkSession, root: str) -> DataFrame:
 @job
 def sentinel_census(spark: SparkSession, root: str) -> DataFrame:
     return C.sentinel_census(current(spark, root))
+
+
+@job
+def late_delivery_summary(spark: SparkSession, root: str, late_hours: float = 24) -> DataFrame:
+    """How many readings of each station and month came late or were corrected, and how late."""
+    return D.late_delivery_summary(load(spark, root, "readings"), late_hours)

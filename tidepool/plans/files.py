@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import stats as T
+from tidepool.operators.catalog import validate_containers
 from tidepool.plans.cleaning import current
 from tidepool.plans.job import job
 from tidepool.plans.profiling import PROFILE_COLUMNS, _stored_clean
@@ -14,6 +15,7 @@ from tidepool.sources import exports as X
 from tidepool.sources import obs_csv as O
 from tidepool.sources import profile_text as P
 from tidepool.sources.tables import load, store
+from tidepool.sources.text_files import write_text_files
 
 FOLDER_PATTERN = r"archive/([0-9]{4})/([0-9]{2})/"
 
@@ -49,3 +51,18 @@ def write_profile(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "write_profile")
     profile.write.parquet(f"{out}/_profile")
     return X.write_profile(spark.read.parquet(f"{out}/_profile"), out)
+
+
+@job
+def convert_containers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every nested container as a wide observation file under ``folder`` (by default a new one); return the lines.
+
+    Variables that don't fit their container's time axis are written with a fill value and listed in the table 'misfits'.
+    """
+    out = fresh_dir(spark, "convert_containers")
+    containers = load(spark, root, "containers")
+    store(validate_containers(containers), f"{out}/misfits")
+    lines = store(X.container_lines(containers), f"{out}/lines")
+    files = write_text_files(lines.select(F.col("path").alias("file"), F.col("line_no").alias("order"), "line"), folder or out)
+    files.write.format("noop").mode("overwrite").save()
+    return lines

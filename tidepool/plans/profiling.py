@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators import quality as Q
 from tidepool.operators import series as S
 from tidepool.operators import stats as T
 from tidepool.plans.cleaning import cleaned
 from tidepool.plans.job import job
 from tidepool.session import fresh_dir
-from tidepool.sources.tables import store
+from tidepool.sources.profile_text import read_profile
+from tidepool.sources.tables import load, store
 
 
 def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +124,21 @@ def qc_flag_shares(spark: SparkSession, root: str) -> DataFrame:
 def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Holes in every numeric series' time axis against its dataset's step."""
     return S.series_gaps(cleaned(spark, root))
+
+
+@job
+def flagged_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned measurement beside its quality, detail and release flags."""
+    return Q.flagged_measurements(_stored_clean(spark, root))
+
+
+@job
+def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far sensors that measure the same variable in one dataset agree."""
+    return Q.sensor_agreement(_stored_clean(spark, root))
+
+
+@job
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each dataset's stored profile is from one of its current readings."""
+    return T.profile_drift(cleaned(spark, root), read_profile(load(spark, root, "feed_profiles"), "path"))
