@@ -111,7 +111,7 @@ def numeric_series(clean: DataFrame) -> DataFrame:
 def sampling_interval(clean: DataFrame, key: Sequence[str] = ("dataset",)) -> DataFrame:
     """Hours between the first two distinct time stamps of each dataset; NULL with one."""
     key = list(key)
-    stamps = clean.select(*key, "ts").distinct()
+    stamps = clean.select(*key, "ts")
     first = stamps.groupBy(*key).agg(F.min("ts").alias("_t1"))
     second = (stamps.join(first, key).filter(F.col("ts") > F.col("_t1"))
               .groupBy(*key).agg(F.min("ts").alias("_t2")))

@@ -25,9 +25,8 @@ SERIES_KEY = ("dataset", "field")
 TEXT = "object"
 # Largest distinct count for which a field's value distribution is kept.
 DISTRIBUTION_CAP = 8
-# Sub-buckets per binary order of magnitude used to split a series' values
-# for the exact median.
-MEDIAN_SUB_BUCKETS = 4096
+# Buckets between the lowest and the highest hundredth of a series' distinct values, for the exact median.
+MEDIAN_BUCKETS = 1024
 
 DISTRIB_TYPE = "array<struct<value:double,text:string,prob:double>>"
 
@@ -137,13 +136,16 @@ def field_distribution(clean: DataFrame, cap: int = DISTRIBUTION_CAP) -> DataFra
             .select(*key, F.col("distrib").cast(DISTRIB_TYPE).alias("distrib")))
 
 
-def _order_bucket(v):
-    """A long that never decreases as v grows: sign, binary exponent and a mantissa slice."""
-    a = F.abs(v)
-    e = F.floor(F.log2(a))
-    sub = F.floor((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(MEDIAN_SUB_BUCKETS))
-    mag = (e + F.lit(1100)) * F.lit(MEDIAN_SUB_BUCKETS) + sub
-    return (F.when(v > 0, mag).when(v < 0, -mag - F.lit(1)).otherwise(F.lit(0))).cast("long")
+def value_buckets(num: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """``num`` with ``_bk``, a bucket that never decreases as the value grows, spread over each series' own range.
+
+    Values beyond the outer hundredths fall into the first or last bucket, so a few extreme values don't crowd the rest into one.
+    """
+    range_ = num.groupBy(*key).agg(F.percentile_approx("value", [0.01, 0.99], 1000).alias("_q"))
+    low, high = F.col("_q")[0], F.col("_q")[1]
+    place = F.when(high > low, F.least(F.greatest((F.col("value") - low) / (high - low), F.lit(0.0)), F.lit(1.0)))
+    return num.join(range_, list(key)).withColumn(
+        "_bk", F.floor(F.coalesce(place, F.lit(0.0)) * MEDIAN_BUCKETS).cast("int")).drop("_q")
 
 
 def median_of_counts(vc: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -154,8 +156,7 @@ def median_of_counts(vc: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFram
     holding the middle ranks, and only those are ranked value by value.
     """
     key = list(key)
-    num = vc.filter(F.col("value").isNotNull()).select(*key, "value", "cnt")
-    num = num.withColumn("_bk", _order_bucket(F.col("value")))
+    num = value_buckets(vc.filter(F.col("value").isNotNull()).select(*key, "value", "cnt"), key)
     buckets = num.groupBy(*key, "_bk").agg(F.sum("cnt").alias("_bn"))
     w = Window.partitionBy(*key).orderBy("_bk")
     buckets = buckets.select(
@@ -187,11 +188,14 @@ def field_median(clean: DataFrame) -> DataFrame:
 
 
 def profile_series(clean: DataFrame, cap: int = DISTRIBUTION_CAP, include_dc: bool = True,
-                   order: Sequence[str] = ("ts",)) -> DataFrame:
-    """Every statistic of every series of a cleaned table, one row per (dataset, field)."""
+                   order: Sequence[str] = ("ts",), counts: DataFrame | None = None) -> DataFrame:
+    """Every statistic of every series of a cleaned table, one row per (dataset, field).
+
+    Four statistics come from the value counts: give them as ``counts``, stored, or they are computed for each.
+    """
     key = list(SERIES_KEY)
     base = moments(clean)
-    vc = value_counts(clean)
+    vc = value_counts(clean) if counts is None else counts
     mode = mode_of_counts(vc)
     uniq = distinct_of_counts(vc)
     distrib = distribution_of_counts(vc, base.select(*key, "num_values", "num_nulls"), cap)

@@ -20,8 +20,8 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned long table, computed lazily."""
-    return C.clean_readings(current(spark, root))
+    """The cleaned long table of the feed, which is merged once into a stored table and cleaned lazily."""
+    return C.clean_readings(store(current(spark, root), fresh_dir(spark, "merged_readings")))
 
 
 @job

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import stats as T
 from tidepool.operators.catalog import validate_containers
 from tidepool.plans.cleaning import current
 from tidepool.plans.job import job
-from tidepool.plans.profiling import PROFILE_COLUMNS, _stored_clean
+from tidepool.plans.profiling import PROFILE_COLUMNS, _stored_clean, profile_stored
 from tidepool.session import fresh_dir
 from tidepool.sources import exports as X
 from tidepool.sources import obs_csv as O
@@ -47,10 +46,9 @@ def write_observations(spark: SparkSession, root: str) -> DataFrame:
 @job
 def write_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile the readings and store one profile file per dataset."""
-    profile = T.profile_series(_stored_clean(spark, root)).select(*PROFILE_COLUMNS)
     out = fresh_dir(spark, "write_profile")
-    profile.write.parquet(f"{out}/_profile")
-    return X.write_profile(spark.read.parquet(f"{out}/_profile"), out)
+    profile = profile_stored(_stored_clean(spark, root), out).select(*PROFILE_COLUMNS)
+    return X.write_profile(store(profile, f"{out}/_profile"), out)
 
 
 @job

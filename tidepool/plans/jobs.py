@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tidepool.operators import archive as R
 from tidepool.operators import synth as G
 from tidepool.operators.cleaning import clean_long
-from tidepool.operators.stats import profile_series
 from tidepool.plans.job import job
-from tidepool.plans.profiling import PROFILE_COLUMNS
+from tidepool.plans.profiling import PROFILE_COLUMNS, profile_stored
 from tidepool.session import fresh_dir
 from tidepool.sources import exports as X
-from tidepool.sources.archive_folder import list_archive, read_file_lines, read_profile_files, write_profile_files
+from tidepool.sources.archive_folder import (STORED_PROFILE_SCHEMA, list_archive, read_file_lines, read_profile_files,
+                                             write_profile_files)
 from tidepool.sources.obs_csv import parse_observation_lines
-from tidepool.sources.profile_text import as_stored_profiles, format_profile, read_profile
+from tidepool.sources.profile_text import PROFILE_TEXT_COLUMNS, as_stored_profiles, format_profile, read_profile
 from tidepool.sources.tables import load, store
 
 # Positions within a file break ties between records with the same time.
@@ -42,7 +42,7 @@ def profile_files(spark: SparkSession, files: DataFrame, obs_lines: DataFrame, o
     quarantine.write.parquet(f"{out}/quarantine")
     calendar = files.select(F.col("path").alias("dataset"), "year", "month")
     clean = store(clean_long(long.drop("dataset").withColumnRenamed("path", "dataset"), calendar=calendar), f"{out}/_clean")
-    profile = profile_series(clean.withColumn("station", F.lit(None).cast("string")), order=FILE_ORDER)
+    profile = profile_stored(clean.withColumn("station", F.lit(None).cast("string")), out, order=FILE_ORDER)
     named = profile.drop("station", "year", "month").withColumnRenamed("dataset", "path").join(files, "path")
     return store(named.select("path", *PROFILE_COLUMNS), f"{out}/profile")
 
@@ -100,31 +100,40 @@ def profile_folder(spark: SparkSession, folder: str, basis_year: int = 2021, mon
     return typed.select(F.col("of").alias("path"), *(c for c in typed.columns if c not in ("path", "of")))
 
 
+def kept_profiles(spark: SparkSession, folder: str, years: Sequence[int]) -> DataFrame:
+    """The text of all profiles that earlier runs kept under ``folder`` for files of these years."""
+    found = spark.createDataFrame([], STORED_PROFILE_SCHEMA)
+    for year in years:
+        paths = list_archive(spark, folder, year).where(F.col("path").rlike("/analysis/analysis_[^/]*$")).select("path").collect()
+        found = found.unionByName(read_profile_files(spark, folder, [p["path"] for p in paths]))
+    return found
+
+
 @job
-def profile_and_synthesize(spark: SparkSession, root: str) -> DataFrame:
+def profile_and_synthesize(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Profile the pending basis files of every request, then synthesize and write every target.
 
-    Returns one row per written file (request_id, path, station, year,
-    month, n_rows, n_fields).
+    Profiles are kept under ``folder`` (by default a new one), where the next run with that folder finds them, and so does one
+    after a stop. Returns one row per written file (request_id, path, station, year, month, n_rows, n_fields).
     """
     out = fresh_dir(spark, "profile_and_synthesize")
+    folder = folder or f"{out}/profiles"
     requests = load(spark, root, "synth_requests")
-    files = load(spark, root, "archive_files")
-    stored = load(spark, root, "stored_profiles")
-    targets = R.expand_targets(requests, files)
-    targets.write.parquet(f"{out}/_targets")
-    targets = spark.read.parquet(f"{out}/_targets")
+    # Requests are a short table of fixed size.
+    years = [r["basis_year"] for r in requests.select("basis_year").distinct().orderBy("basis_year").collect()]
+    text_columns = ["path", "line_no", *PROFILE_TEXT_COLUMNS]
+    stored = load(spark, root, "stored_profiles").select(text_columns)
+    targets = store(R.expand_targets(requests, load(spark, root, "archive_files")), f"{out}/_targets")
     basis = (targets.join(requests.select("request_id", "basis_year"), "request_id")
              .select(F.col("basis_year").alias("year"), "month", "station",
                      F.col("basis_dataset").alias("dataset"), F.col("basis_path").alias("path"),
                      F.substring_index("basis_path", "/", -1).alias("file_name"))
              .dropDuplicates(["path"]))
-    pending = R.pending_datasets(basis, stored)
-    fresh = profile_files(spark, pending, load(spark, root, "obs_lines"), f"{out}/profiles")
-    new_rows = as_stored_profiles(format_profile(fresh))
-    profiles = read_profile(stored.unionByName(new_rows))
-    attached = G.attach_profiles(targets, requests, profiles)
-    attached.write.parquet(f"{out}/_attached")
-    attached = spark.read.parquet(f"{out}/_attached")
-    return X.write_synthetic(attached, requests, f"{out}/synthetic",
-                             int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pending = R.pending_datasets(basis, stored.unionByName(kept_profiles(spark, folder, years)))
+    lines = load(spark, root, "obs_lines")
+    present = store(pending.join(lines.where("line_no = 0").select("path").distinct(), "path", "left_semi"), f"{out}/_pending")
+    if not present.isEmpty():
+        keep_profiles(profile_files(spark, present, lines, f"{out}/_run"), present, folder)
+    profiles = read_profile(stored.unionByName(kept_profiles(spark, folder, years)))
+    attached = store(G.attach_profiles(targets, requests, profiles), f"{out}/_attached")
+    return X.write_synthetic(attached, requests, f"{out}/synthetic")

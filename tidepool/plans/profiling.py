@@ -92,11 +92,17 @@ def dominant_period(spark: SparkSession, root: str) -> DataFrame:
     return series.join(period, ["dataset", "field"], "left")
 
 
+def profile_stored(clean: DataFrame, out: str, **options) -> DataFrame:
+    """The profile of a stored cleaned table, its values counted once into a table under ``out``."""
+    return T.profile_series(clean, counts=store(T.value_counts(clean), f"{out}/_counts"), **options)
+
+
 @job
 def profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile every series and store the profiles partitioned by year and month."""
-    clean = _stored_clean(spark, root)
-    return store(T.profile_series(clean), fresh_dir(spark, "profile"), "year", "month").select(*PROFILE_COLUMNS)
+    out = fresh_dir(spark, "profile")
+    profiles = profile_stored(_stored_clean(spark, root), out)
+    return store(profiles, f"{out}/profile", "year", "month").select(*PROFILE_COLUMNS)
 
 
 PROFILE_COLUMNS = (

@@ -22,9 +22,10 @@ PROFILE_TEXT_COLUMNS = ("field_name", "data_type", "min", "max", "mean", "std_de
 PROFILE_HEADER = ",FieldName,DataType,Min,Max,Mean,StdDev,Median,Mode,NumValues,NumNulls,NumUnique,AutoCorr,FFT,Distrib"
 
 DISTRIB_TYPE = "array<struct<value:double,text:string,prob:double>>"
-# One dictionary entry: a quoted or bare key, a colon, and the share.
-_KEY = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^:,{}\s]+)"""
-_ENTRY = _KEY + r"\s*:\s*([^,}\s]+)"
+# One dictionary entry: a quoted or bare key, a colon, and the share. Nothing is given back once matched, so that keys can be
+# of any length.
+_KEY = r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^:,{}\s]++)"""
+_ENTRY = _KEY + r"\s*+:\s*+([^,}\s]++)"
 _INF = ("inf", "+inf", "infinity", "+infinity")
 _NEG_INF = ("-inf", "-infinity")
 
