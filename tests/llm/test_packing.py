@@ -12,7 +12,8 @@ from tidepool.llm import packing
 
 def _documents(spark):
     rng = random.Random(3)
-    texts = [None, "", "One two.", "One two.", "é ß 中文 <|endoftext|> \r\n\t  x", "w " * 3000, "word " * 1023, "a" * 5000]
+    texts = [None, "", "One two.", "One two.", "é ß 中文 <|endoftext|> \r\n\t  x", "w " * 3000, "word " * 1023, "a" * 5000,
+             "x" + " " * 1_000_000 + "y"]
     texts += [" ".join(rng.choices(["tide", "swell", "Buoy", "7", "sea-level,"], k=rng.randrange(1, 700))) for _ in range(150)]
     rows = [(i, t, "clash", 1) for i, t in enumerate(texts)] + [(None, "no id", None, None)]
     return texts, spark.createDataFrame(rows, "doc_id long, text string, length string, task int").repartition(5)
@@ -21,7 +22,6 @@ def _documents(spark):
 def test_tokens_come_back_whole(spark):
     texts, docs = _documents(spark)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs).toPandas()
     for doc_id, rows in pieces.dropna(subset=["doc_id"]).groupby("doc_id"):
         rows = rows.sort_values("piece")

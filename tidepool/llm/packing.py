@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,8 +42,29 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(file: bytes) -> tuple[tokenizers.Tokenizer, tuple[str, ...]]:
+    """The vocabulary's own tokenizer, and the marker strings it gives ids of their own."""
+    tokenizer = tokenizers.Tokenizer.from_buffer(file)
+    return tokenizer, tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+
+def token_ids(text: str, ranks: bytes, file: bytes) -> np.ndarray:
+    """The ids that the vocabulary's tokenizer gives; a faster encoder finds them for nearly all texts.
+
+    That encoder knows no markers, and it gives up on very long runs of blanks.
+    """
+    tokenizer, markers = load_tokenizer(file)
+    if not any(marker in text for marker in markers):
+        try:
+            return load_encoding(ranks).encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            pass
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def default_vocabulary() -> str:
-    """The byte-level vocabulary as a rank file, in the folder TOKENIZER_DIR names."""
+    """The byte-level vocabulary as a rank file, in the folder TOKENIZER_DIR names; its tokenizer file lies beside it."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
@@ -57,17 +79,17 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
 
     Ids are little-endian, in 2 bytes if the vocabulary allows, else 4; their checksum is always that of 4-byte ids.
     """
-    with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(vocabulary, "rb") as ranks, open(os.path.splitext(vocabulary)[0] + ".json", "rb") as tokenizer:
+        files = docs.sparkSession.sparkContext.broadcast((ranks.read(), tokenizer.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task = load_encoding(ranks.value), TaskContext.get().partitionId()
+        (ranks, tokenizer), task = files.value, TaskContext.get().partitionId()
         seen = [0] * (size + 1)
-        width = "<u2" if encoding.n_vocab <= 1 << 16 else "<u4"
+        width = "<u2" if load_tokenizer(tokenizer)[0].get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_DOCUMENT) \
+                ids = np.append(token_ids(text.as_py() or "", ranks, tokenizer), END_OF_DOCUMENT) \
                     .astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
                     own = ids[start:start + length]
@@ -151,7 +173,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE_TO
 
     A document is its text's tokens and then ``END_OF_DOCUMENT``; only one longer than ``size``
     is cut. A null or empty text is the end token alone. Marker strings of the
-    vocabulary found in a text are ordinary text. Repeated rows and rows
+    vocabulary found in a text have their own ids. Repeated rows and rows
     without an id are packed like others; other columns are ignored. An empty
     table gives no pieces.
     """
