@@ -54,3 +54,11 @@ def test_masking_keeps_everything_else(spark):
     assert rows[8].text == "id [removed] [removed] [removed]/x"
     assert rows[6].text == "𝒳" * 5 + "[removed] [removed] deadbeef"
     assert secrets.mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_long_dotted_runs(spark):
+    """Made-up identifier beside what looks like a host of very many labels."""
+    text = "AKIA" + "Z" * 16 + " " + "a." * 200_000 + " db-1.prod.internal password=abcdefgh"
+    docs = spark.createDataFrame([(text,)], "text string")
+    kinds = [s.kind for s in secrets.find_secrets(docs).first().secret_spans]
+    assert kinds == [secrets.ACCESS, secrets.ASSIGN]

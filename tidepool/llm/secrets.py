@@ -28,7 +28,7 @@ PATTERNS = {
     ACCESS: r"AKIA[A-Z0-9]{16,}",
     HEX: r"[0-9a-f]{24,}",
     KEY: r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
-    ENDPOINT: r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)*\.(?:amazonaws\.com|internal)\b",
+    ENDPOINT: r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[a-z0-9-][a-z0-9.-]{0,252}\.(?:amazonaws\.com|internal)\b",
 }
 SHORTEST_VALUE = 6
 # Matches of one kind have at least 9 characters and do not overlap, which bounds the parts starting within a scope.
