@@ -37,9 +37,10 @@ def test_captures_meet_the_entries_of_their_time(spark):
 
 
 def test_odd_urls_and_empty_tables(spark):
-    urls = ["HTTP://User:pw@A.Test.:80/x", "//a.test", "a.test/x", "", None, "https://", "https://[::1]/", "x" * 100_000]
+    urls = ["HTTP://User:pw@A.Test.:80/x", "//a.test", "a.test/x", "", None, "https://", "https://[::1]/", "x" * 100_000,
+            "https://" + "a." * 50_000 + "test/"]
     hosts = spark.createDataFrame([(u,) for u in urls], "url string").select(url_lists.host_of("url").alias("h")).collect()
-    assert [r.h for r in hosts[:6]] == ["a.test", "a.test", None, None, None, None]
+    assert [r.h for r in hosts[:6]] == ["a.test", "a.test", None, None, None, None] and hosts[-1].h is None
     changes = spark.createDataFrame([("a.test", None, True, DAY), (None, "x", True, DAY), ("a.test", "x", None, None)],
                                     "host string, list string, listed boolean, changed_at timestamp")
     pages = spark.createDataFrame([("//a.test", DAY), ("//a.test", None), (None, DAY)], "url string, fetched_at timestamp")

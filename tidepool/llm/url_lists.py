@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+LONGEST_HOST = 253
+
 
 def host_of(url: Column | str) -> Column:
-    """The lower-case host of a URL, without user, port or closing dot; null if there is none."""
+    """The lower-case host of a URL, without user, port or closing dot; null if there is none.
+
+    What is longer than a host can be in the domain name system is none.
+    """
     host = F.regexp_extract(url, r"^\s*(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+?)\.?(?:[:/?#\s]|$)", 1)
-    return F.when(host != "", F.lower(host))
+    return F.when(F.length(host).between(1, LONGEST_HOST), F.lower(host))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
