@@ -64,3 +64,10 @@ def test_odd_texts(spark):
     assert all(0 <= r.language.score <= 1 for r in got)
     assert {r.language.lang for r in language.identify_languages(docs, docs.limit(0)).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), docs).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    """201 made-up languages, each with a letter pair of its own."""
+    letters = [chr(0x4E00 + i) for i in range(201)]
+    docs = spark.createDataFrame([(i, f"{c}{c} " * 20, f"l{i}") for i, c in enumerate(letters)], "doc_id long, text string, lang string")
+    assert all(r.language.lang == r.lang for r in language.identify_languages(docs, docs).collect())

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 ORDER = 3
 UNDETERMINED = "und"
-# The sample: about this many documents of each of the most frequent languages.
+# The sample: about this many documents of each language, fewer of each when there are very many languages.
 SAMPLE_DOCUMENTS = 400
-LANGUAGES = 200
+ALL_SAMPLE_DOCUMENTS = 80_000
+LEAST_SAMPLE_DOCUMENTS = 20
 SLOT_BITS = 21
+# Code lengths laid out for direct lookup, of all languages together.
+LAID_OUT = 1 << 24
 CHUNK_BYTES = 1 << 20
 PAD = b" " * ORDER
 
@@ -69,17 +72,17 @@ class LanguageModel:
         for language in self.languages:
             own = grams[grams["lang"] == language]
             self.trees.append(ContextTree(own["gram"].to_numpy(np.uint32), own["n"].to_numpy(float)))
+        self.slot_bits = min(SLOT_BITS, (LAID_OUT // max(len(self.trees), 1)).bit_length() - 1)
         known = grams.groupby("gram")["n"].sum().sort_values().index.to_numpy(np.uint32)
         slots = self._slot(known)  # of grams sharing a slot, the most frequent is last and stays
-        self.keys = np.zeros(1 << SLOT_BITS, np.uint32)
-        self.lengths = np.zeros((1 << SLOT_BITS, len(self.trees)), np.float32)
+        self.keys = np.zeros(1 << self.slot_bits, np.uint32)
+        self.lengths = np.zeros((1 << self.slot_bits, len(self.trees)), np.float32)
         self.keys[slots] = known
         taken = np.unique(slots)
         self.lengths[taken] = self._exact(self.keys[taken])
 
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint32(2654435761)) >> np.uint32(32 - self.slot_bits)
 
     def _exact(self, grams: np.ndarray) -> np.ndarray:
         return np.stack([tree.bits(grams) for tree in self.trees], axis=1).astype(np.float32)
@@ -124,12 +127,14 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     The sample is drawn by a hash of the id, so it is the same on every run; texts in it are read whole.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, SAMPLE_DOCUMENTS / r["count"]))))
+    each = min(SAMPLE_DOCUMENTS, max(LEAST_SAMPLE_DOCUMENTS, ALL_SAMPLE_DOCUMENTS // len(counts)))
+    shares = known.sparkSession.createDataFrame([(r["lang"], each / r["n"]) for r in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(draw < F.try_element_at(share, F.col("lang"))).select("lang", F.col("text").cast("binary"))
+    # One row per language.
+    sample = known.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", F.col("text").cast("binary"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
