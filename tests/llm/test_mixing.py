@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidepool.llm import mixing
 
@@ -55,3 +56,15 @@ def test_mix_holds_the_words_taken(spark):
     assert first == again
     assert abs(sum(len((t or "").split()) for t in first) - 1.5 * total) <= 5 * mixing.BLOCK_WORDS
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_a_small_source_beside_a_large_one(spark, monkeypatch):
+    """Shards follow a source's own size, so short documents of a small source are not spread too thin."""
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 100)
+    small, large = spark.range(1500), spark.range(1500, 80_000)
+    text = F.array_join(F.array_repeat(F.lit("tide"), 20), " ")
+    docs = small.select(F.col("id").alias("doc_id"), F.lit("small").alias("source"), text.alias("text")) \
+        .unionByName(large.select(F.col("id").alias("doc_id"), F.lit("large").alias("source"), text.alias("text")))
+    for r in mixing.mix(docs).groupBy("row.source").agg(F.first("target").alias("target"),
+                                                        F.sum(mixing.words_taken(F.col("takes"))).alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 0.01 * r.target

@@ -87,17 +87,19 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, shar
     sized = docs.select(row, F.col("source").alias("_source"), F.col("doc_id").alias("_id"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"))
     totals = sized.groupBy("_source").agg(F.sum("_size"), F.count("*")).collect()
-    shards = max(1, round(sum(t[2] for t in totals) / SHARD_DOCUMENTS))
     weights = repeating_weights([t[0] for t in totals]) if weights is None else weights
     sizes = np.array([t[1] for t in totals], float)
     targets = share_out(np.array([weights.get(t[0], 0) for t in totals], float), repeats * sizes, share * sizes.sum())
     blocks = sainte_lague(targets, round(targets.sum() / BLOCK_WORDS))
     per_source = spark.createDataFrame(
-        [(t[0], int(t[1]), float(target), int(n)) for t, target, n in zip(totals, targets, blocks)],
-        "source string, source_size long, target double, blocks long")
+        [(t[0], int(t[1]), float(target), int(n), max(1, round(t[2] / SHARD_DOCUMENTS)))
+         for t, target, n in zip(totals, targets, blocks)],
+        "source string, source_size long, target double, blocks long, shards int")
 
     order = F.xxhash64(F.lit(seed), "_id", "_size")
-    dealt = sized.withColumn("_order", order).withColumn("_shard", F.pmod("_order", F.lit(shards)).cast("int"))
+    # One row per source.
+    dealt = sized.join(F.broadcast(per_source.select(F.col("source").alias("_of"), "shards")), F.col("_source").eqNullSafe(F.col("_of"))) \
+        .withColumn("_order", order).withColumn("_shard", F.pmod("_order", "shards").cast("int")).drop("_of", "shards")
     shard_sizes = dealt.groupBy("_source", "_shard").agg(F.sum("_size").alias("words"))
 
     def shard_quotas(shard: pd.DataFrame) -> pd.DataFrame:
