@@ -15,14 +15,14 @@ from tidepool.sources.tables import load
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill in missing languages as learned from the labelled documents; drop null texts and texts without a letter.
+    """Give every document the language its text is in, as learned from the labels; drop null texts and texts without a letter.
 
-    The label ``und`` counts as missing. Where no document is labelled, all get it.
+    So wrong labels are put right and missing ones filled in. The label ``und`` counts as missing. Where no document is
+    labelled, all get it.
     """
     labelled = docs.withColumn("lang", F.nullif("lang", F.lit(language.UNDETERMINED)))
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    found = language.language_of(unlabelled, language.fit_languages(labelled))
-    return labelled.where(language.has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", found["lang"]))
+    readable = docs.where(language.has_letter(F.col("text")))
+    return readable.withColumn("lang", language.language_of(F.col("text"), language.fit_languages(labelled))["lang"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
