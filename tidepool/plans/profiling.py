@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators import history as H
 from tidepool.operators import quality as Q
 from tidepool.operators import series as S
 from tidepool.operators import stats as T
@@ -148,3 +149,23 @@ def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
 def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each dataset's stored profile is from one of its current readings."""
     return T.profile_drift(cleaned(spark, root), read_profile(load(spark, root, "feed_profiles"), "path"))
+
+
+@job
+def station_history(spark: SparkSession, root: str, good_qc: str = H.GOOD_QC) -> DataFrame:
+    """One continuous history per station and variable, stored as a table."""
+    flagged = Q.flagged_measurements(_stored_clean(spark, root))
+    return store(H.station_history(flagged, good_qc), fresh_dir(spark, "station_history"))
+
+
+@job
+def storm_log(spark: SparkSession, root: str, min_speed: float = 10.8, max_gap_hours: float = 6) -> DataFrame:
+    """Each station's spells of strong wind."""
+    return H.storm_log(station_history(spark, root), min_speed, max_gap_hours)
+
+
+@job
+def sensor_faults(spark: SparkSession, root: str, min_hours: float = 3) -> DataFrame:
+    """Spells in which sensors were silent or stuck, and spikes."""
+    flagged = store(Q.flagged_measurements(_stored_clean(spark, root)), fresh_dir(spark, "flagged_measurements"))
+    return H.sensor_faults(flagged, min_hours)
