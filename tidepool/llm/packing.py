@@ -36,31 +36,26 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary, ids_crc32
 
 
 @lru_cache(maxsize=2)
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+def load_tokenizer(file: bytes) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_buffer(file)
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(file: bytes) -> tuple[tokenizers.Tokenizer, tuple[str, ...]]:
-    """The vocabulary's own tokenizer, and the marker strings it gives ids of their own."""
-    tokenizer = tokenizers.Tokenizer.from_buffer(file)
-    return tokenizer, tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+def load_encoding(ranks: bytes, file: bytes) -> tiktoken.Encoding:
+    """A faster encoder with the ids of the vocabulary's tokenizer, its marker strings included."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    markers = {token.content: i for i, token in load_tokenizer(file).get_added_tokens_decoder().items()}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=markers,
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs
+                                              if base64.b64decode(token).decode("utf-8", "replace") not in markers})
 
 
 def token_ids(text: str, ranks: bytes, file: bytes) -> np.ndarray:
-    """The ids that the vocabulary's tokenizer gives; a faster encoder finds them for nearly all texts.
-
-    That encoder knows no markers, and it gives up on very long runs of blanks.
-    """
-    tokenizer, markers = load_tokenizer(file)
-    if not any(marker in text for marker in markers):
-        try:
-            return load_encoding(ranks).encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            pass
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    """The ids that the vocabulary's tokenizer gives."""
+    try:
+        return load_encoding(ranks, file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a very long run of blanks
+        return np.array(load_tokenizer(file).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def default_vocabulary() -> str:
@@ -85,7 +80,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (ranks, tokenizer), task = files.value, TaskContext.get().partitionId()
         seen = [0] * (size + 1)
-        width = "<u2" if load_tokenizer(tokenizer)[0].get_vocab_size() <= 1 << 16 else "<u4"
+        width = "<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
