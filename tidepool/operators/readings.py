@@ -8,7 +8,7 @@ any micro-batches, or re-merging a merged table gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ("dataset", "field", "ts")
@@ -29,6 +29,17 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*READING_COLUMNS)
 
 
+def changed_datasets(readings: DataFrame, since: Column) -> DataFrame:
+    """``dataset`` of every dataset whose current readings differ from those delivered up to ``since``.
+
+    Deliveries that only repeat known values change nothing.
+    """
+    cell, order = F.struct("station", "field_pos", "raw"), F.struct("ingested_at", "batch_id")
+    latest = readings.groupBy(*READING_KEY).agg(
+        F.max_by(cell, order).alias("now"), F.max_by(cell, F.when(F.col("ingested_at") <= since, order)).alias("then"))
+    return latest.where(~F.col("now").eqNullSafe(F.col("then"))).select("dataset").distinct()
+
+
 def late_delivery_summary(readings: DataFrame, late_hours: float = 24) -> DataFrame:
     """Late and corrected readings per station and UTC month of observation, and how long after observation they came.
 
