@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_WORDS = 32
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 5_000
 SHARE = 1.5
 REPEATS = 2
 WORD = r"[^\x20\x09-\x0D]+"
