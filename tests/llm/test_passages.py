@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tidepool.llm import passages
 
@@ -39,8 +40,10 @@ def _rows():
     return rows + [(70, rows[20][1]), (71, rows[20][1][:100] + "X" + rows[20][1][101:])]
 
 
-def test_removed_bytes_match_the_definition(spark, monkeypatch):
+@pytest.mark.parametrize("gram_bytes", [200, 1 << 22])
+def test_removed_bytes_match_the_definition(spark, monkeypatch, gram_bytes):
     monkeypatch.setattr(passages, "CHUNK_BYTES", 64)
+    monkeypatch.setattr(passages, "GRAM_BYTES", gram_bytes)
     rows = _rows()
     docs = spark.createDataFrame([(d, t, "clash") for d, t in rows], "doc_id long, text string, start string").repartition(4)
     got = passages.remove_repeated_passages(docs).collect()
@@ -62,6 +65,8 @@ def test_suffixes_are_ordered():
     rng = random.Random(9)
     text = bytes(rng.choice(b"ab") for _ in range(30)) * 6 + bytes(rng.choice(b"abc") for _ in range(300))
     starts = np.arange(len(text) - 49)
-    groups = [[text[i:i + 50] for i in g] for g in passages.suffix_groups(text, starts)]
+    order, new = passages.sort_suffixes(text, starts)
+    assert sorted(order.tolist()) == starts.tolist()
+    groups = [[text[i:i + 50] for i in g] for g in np.split(order, np.flatnonzero(new)[1:])]
     assert [g[0] for g in groups] == sorted({text[i:i + 50] for i in starts})
     assert all(len(set(g)) == 1 for g in groups)

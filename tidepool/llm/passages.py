@@ -4,15 +4,15 @@ A byte goes if a string of ``WIDTH`` bytes covering it also starts in a document
 smaller id. Sorting every suffix of a corpus would shuffle many times its size,
 so the work narrows first. Each step is exact:
 
-1. Neighbouring windows with the same smallest gram hash form a run. Equal windows have equal smallest
-   grams, so only runs whose gram occurs in several documents can hold a repeat.
-2. A run that stands whole in an earlier document is removed whole. This settles the inside of
-   long passages, and exact copies.
-3. What is left are first holders of runs that differ but share a gram, such as the edges of
-   passages. Both steps are taken again there with a longer gram.
-4. The windows still open are suffix-sorted task by task (deep-shallow: by words to a shallow
-   depth, then blind tries for groups with longer common prefixes), which settles
-   repeats within the task. Each distinct window then meets the other tasks' once.
+1. A document equal to an earlier one goes whole.
+2. Neighbouring windows with the same smallest gram hash form a run. Equal windows have equal smallest
+   grams, so only runs whose gram occurs in several runs can hold a repeat.
+3. A run that stands whole in an earlier document goes whole. This settles the inside of
+   long passages.
+4. What is left are first holders of runs that differ but share a gram, such as the edges of
+   passages. They are dealt out by gram, so that equal suffixes meet in one task, which sorts them
+   deep-shallow: multikey quicksort to a shallow depth, then blind tries for groups with
+   longer common prefixes.
 """
 
 from __future__ import annotations
@@ -29,20 +29,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tidepool.llm.bloom import build_filter, holds
-from tidepool.llm.staging import Staged, narrow_side, stage
+from tidepool.llm.staging import Staged, if_narrow, narrow_side, stage
 
 WIDTH = 50
-GRAMS = (24, 46)
-SHALLOW_WORDS = 3
+GRAM = 24
+SHALLOW_BYTES = 40
 SPANS = "array<struct<start:long,end:long>>"
 CHUNK_BYTES = 1 << 18
 SHARD_GRAMS = 1 << 21
-PARTS = "doc_id long, start long, part binary"
-RUNS = "doc_id long, origin long, start long, end long, gram long, check long"
-RUN_COLUMNS = ["doc_id", "origin", "start", "end", "gram", "check"]
+# Runs of one gram that add up to more bytes are compared by hashes of their windows, which need no common task.
+GRAM_BYTES = 1 << 22
+RUNS = "doc_id long, start int, end int, gram long, check long"
+RUN_COLUMNS = ["doc_id", "start", "end", "gram", "check"]
 
 
-def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
+def smallest_grams(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
     """For each window of ``WIDTH`` bytes, the smallest hash of the ``gram``-byte strings in it."""
     def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         mixed = left * np.uint64(0x9E3779B97F4A7C15)
@@ -62,14 +63,18 @@ def smallest_grams(data: np.ndarray, gram: int) -> np.ndarray:
 
 
 class Portion(NamedTuple):
-    """Parts of texts side by side: whose they are, where each part and its piece start, and the joined bytes."""
+    """Parts of texts side by side: whose they are, where each part starts, and the joined bytes."""
 
     docs: np.ndarray
-    origins: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     text: bytes
 
+    @classmethod
+    def of(cls, rows: list[tuple[int, int, bytes]]) -> Portion:
+        docs, starts, parts = zip(*rows)
+        return cls(np.array(docs), np.array(starts), np.array([len(p) for p in parts]), b"".join(parts))
+
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """For each place in ``text``, its row and whether a window inside that row starts there."""
         row = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -82,27 +87,38 @@ class Portion(NamedTuple):
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
-    """Batches of (doc_id, start, part) in portions of about ``CHUNK_BYTES``; longer parts come in overlapping pieces."""
-    def portion(rows: list[tuple]) -> Portion:
-        docs, origins, starts, pieces = zip(*rows)
-        return Portion(np.array(docs), np.array(origins), np.array(starts), np.array([len(p) for p in pieces]), b"".join(pieces))
+    """Batches of (doc_id, text) in portions of about ``CHUNK_BYTES``; longer texts come in overlapping pieces."""
     for batch in batches:
         rows, held = [], 0
-        for doc_id, start, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            part = part.as_py()
-            for i in range(0, len(part) - WIDTH + 1, CHUNK_BYTES):
-                rows.append((doc_id, start, start + i, part[i:i + CHUNK_BYTES + WIDTH - 1]))
-                held += len(rows[-1][3])
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            for i in range(0, len(text) - WIDTH + 1, CHUNK_BYTES):
+                rows.append((doc_id, i, text[i:i + CHUNK_BYTES + WIDTH - 1]))
+                held += len(rows[-1][2])
                 if held >= CHUNK_BYTES:
-                    yield portion(rows)
+                    yield Portion.of(rows)
                     rows, held = [], 0
         if rows:
-            yield portion(rows)
+            yield Portion.of(rows)
+
+
+def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
+    """Batches of (doc_id, start, part, gram), sorted by gram, in portions that no gram's parts are split over."""
+    rows, held, last = [], 0, None
+    for batch in batches:
+        for doc_id, start, part, gram in zip(*(column.to_pylist() for column in batch.columns)):
+            if held >= CHUNK_BYTES and gram != last:
+                yield Portion.of(rows)
+                rows, held = [], 0
+            rows.append((doc_id, start, part))
+            held, last = held + len(part), gram
+    if rows:
+        yield Portion.of(rows)
 
 
-def window_runs(portion: Portion, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(portion: Portion) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, gram, place of the first window, end of the last) of each run of windows with one smallest gram."""
-    low = smallest_grams(np.frombuffer(portion.text, np.uint8), gram)
+    low = smallest_grams(np.frombuffer(portion.text, np.uint8))
     row, inside = (x[:len(low)] for x in portion.windows())
     new = np.append(True, (low[1:] != low[:-1]) | (row[1:] != row[:-1]))
     first = np.flatnonzero(new & inside)
@@ -110,19 +126,19 @@ def window_runs(portion: Portion, gram: int) -> tuple[np.ndarray, np.ndarray, np
     return row[first], low[first], first, last + WIDTH
 
 
-def _shared_grams(parts: DataFrame, gram: int) -> np.ndarray:
+def _shared_grams(texts: DataFrame) -> np.ndarray:
     """Filter of the grams occurring in several runs.
 
     A batch sends each of its grams once, or twice if several runs have it, in one array for each shard of
     hashes. A shard's size follows ``SHARD_GRAMS``, however large the corpus.
     """
-    size = parts.agg(F.sum(F.octet_length("part"))).first()[0] or 0
-    shards = 1 + 2 * size // (WIDTH - gram + 2) // SHARD_GRAMS
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + 2 * size // (WIDTH - GRAM + 2) // SHARD_GRAMS
     bounds = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            low = [window_runs(portion, gram)[1] for portion in _portions(iter([batch]))]
+            low = [window_runs(portion)[1] for portion in _portions(iter([batch]))]
             if low:
                 found, n = np.unique(np.concatenate(low), return_counts=True)
                 found = np.repeat(found, np.minimum(n, 2))
@@ -133,29 +149,36 @@ def _shared_grams(parts: DataFrame, gram: int) -> np.ndarray:
     def several(table: pa.Table) -> pa.Table:
         found = np.sort(np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64))
         return pa.table({"gram": np.unique(found[1:][found[1:] == found[:-1]]).view(np.int64)})
-    shared = parts.mapInArrow(grams, "shard long, grams binary").groupBy("shard").applyInArrow(several, "gram long")
-    return build_filter(stage(shared.select("gram", F.lit(0).alias("level")), "shared-grams"))
+    shared = texts.mapInArrow(grams, "shard long, grams binary").groupBy("shard").applyInArrow(several, "gram long")
+    staged = Staged(shared.select("gram", F.lit(0).alias("level")), "shared-grams")
+    bits = build_filter(staged.df)
+    staged.drop()
+    return bits
 
 
-def _runs(parts: DataFrame, gram: int, shared: np.ndarray) -> DataFrame:
-    """The parts' runs whose gram is shared, with a hash of their bytes. ``origin`` is where their part starts."""
-    sent = parts.sparkSession.sparkContext.broadcast(shared)
+def _runs(texts: DataFrame, shared: np.ndarray) -> DataFrame:
+    """The texts' runs whose gram is shared, with a hash of their bytes."""
+    sent = texts.sparkSession.sparkContext.broadcast(shared)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
-            row, grams, first, end = window_runs(portion, gram)
+            row, grams, first, end = window_runs(portion)
             kept = np.flatnonzero(holds(sent.value, grams))
             row, grams, first, end = row[kept], grams[kept], first[kept], end[kept]
             text = portion.text
             check = np.fromiter((xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), end.tolist())), np.uint64, len(row))
             start = portion.position(row, first)
-            columns = (portion.docs[row], portion.origins[row], start, start + end - first, grams.view(np.int64), check.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=RUN_COLUMNS)
-    return parts.mapInArrow(runs, RUNS)
+            yield _run_batch(portion.docs[row], start, start + end - first, grams.view(np.int64), check.view(np.int64))
+    return texts.mapInArrow(runs, RUNS)
+
+
+def _run_batch(*columns: np.ndarray) -> pa.RecordBatch:
+    types = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=RUN_COLUMNS[:len(columns)])
 
 
 class BlindTrie:
-    """Strings of ``WIDTH`` bytes in order; inner nodes know only where their strings branch, not what they share."""
+    """Strings of one length in order; inner nodes know only where their strings branch, not what they share."""
 
     def __init__(self) -> None:
         self.root: list | None = None
@@ -196,46 +219,56 @@ class BlindTrie:
                 waiting += [node[1][byte] for byte in sorted(node[1], reverse=True)]
 
 
-def suffix_groups(text: bytes, starts: np.ndarray) -> Iterator[np.ndarray | list[int]]:
-    """Indexes into ``starts`` of equal ``WIDTH``-byte strings, in the strings' order, by deep-shallow sorting."""
-    data = np.frombuffer(text, np.uint8)
-    words = [np.ascontiguousarray(data[starts[:, None] + np.arange(8 * w, 8 * w + 8)]).view(">u8").ravel()
-             for w in range(SHALLOW_WORDS)]
-    order = np.lexsort(words[::-1])
-    changed = np.zeros(len(order), bool)
-    changed[:1] = True
-    for word in words:
-        changed[1:] |= word[order[1:]] != word[order[:-1]]
-    bounds = np.append(np.flatnonzero(changed), len(order)).tolist()
-    for a, b in zip(bounds, bounds[1:]):
-        if b - a == 1:
-            yield order[a:b]
-            continue
+def sort_suffixes(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the ``WIDTH``-byte strings at ``starts``, and where in it a string differs from the one before.
+
+    Multikey quicksort takes eight bytes at a time and goes on with strings that are still equal. After
+    ``SHALLOW_BYTES``, each group of equal ones is ordered by a blind trie of what is left of them.
+    """
+    words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    order, new = np.arange(len(starts)), np.arange(len(starts)) == 0
+    tied = order.copy()
+    for depth in range(0, SHALLOW_BYTES, 8):
+        group, word = np.cumsum(new)[tied], words[starts[order[tied]] + depth].astype(np.uint64)
+        by = np.lexsort((word, group)) if depth else np.argsort(word)
+        order[tied], word = order[tied][by], word[by]
+        new[tied[1:]] |= word[1:] != word[:-1]
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+    first = tied[new[tied]]
+    ends = np.append(np.flatnonzero(new), len(order))
+    for a, b in zip(first.tolist(), ends[np.searchsorted(ends, first) + 1].tolist()):
         trie = BlindTrie()
-        for i in order[a:b].tolist():
-            trie.insert(text[starts[i]:starts[i] + WIDTH], i)
-        yield from trie.groups()
+        for i, at in zip(order[a:b].tolist(), starts[order[a:b]].tolist()):
+            trie.insert(text[at + SHALLOW_BYTES:at + WIDTH], i)
+        for items in trie.groups():
+            order[a:a + len(items)], new[a] = items, True
+            a += len(items)
+    return order, new
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of a portion's parts: the first holders with a hash of the window, later holders without."""
-    for portion in _portions(batches):
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the parts' windows that an earlier document has; parts come sorted by gram."""
+    for portion in _whole_grams(batches):
         row, inside = portion.windows()
         places = np.flatnonzero(inside)
-        row, text = row[places], portion.text
-        docs, at = portion.docs[row], portion.position(row, places)
-        first, hashes = np.zeros(len(row), bool), np.zeros((2, len(row)), np.uint64)
-        for group in suffix_groups(text, places):
-            string = text[places[group[0]]:places[group[0]] + WIDTH]
-            holders = group[0]
-            if len(group) > 1:
-                held = docs[group]
-                holders = np.asarray(group)[held == held.min()]
-            first[holders] = True
-            hashes[0, holders], hashes[1, holders] = xxh3_64_intdigest(string), xxh3_64_intdigest(string, 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(at), pa.array(at), pa.array(at + WIDTH), pa.array(hashes[0].view(np.int64), mask=~first),
-             pa.array(hashes[1].view(np.int64), mask=~first)], names=RUN_COLUMNS)
+        order, new = sort_suffixes(portion.text, places)
+        docs, first = portion.docs[row[places[order]]], np.flatnonzero(new)
+        earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(np.append(first, len(docs))))
+        later = np.sort(places[order[docs > earliest]])
+        if len(later):
+            gap = np.diff(later) > 1
+            a, b = later[np.append(True, gap)], later[np.append(gap, True)]
+            start = portion.position(row[a], a)
+            yield _run_batch(portion.docs[row[a]], start, start + b - a + WIDTH)
+
+
+def _hashed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the parts as a run of its own."""
+    for batch in batches:
+        for doc_id, start, part, gram in zip(*(column.to_pylist() for column in batch.columns)):
+            check = np.array([xxh3_64_intdigest(part[i:i + WIDTH]) for i in range(len(part) - WIDTH + 1)], np.uint64)
+            at = start + np.arange(len(check))
+            yield _run_batch(np.full(len(at), doc_id), at, at + WIDTH, np.full(len(at), gram), check.view(np.int64))
 
 
 def _with_first(runs: DataFrame) -> DataFrame:
@@ -243,25 +276,21 @@ def _with_first(runs: DataFrame) -> DataFrame:
     return runs.join(runs.groupBy("gram", "check").agg(F.min("doc_id").alias("first")).hint("shuffle_hash"), ["gram", "check"])
 
 
-def _narrow(parts: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Spans of runs that an earlier document has whole, and the parts of text whose windows stay open."""
-    runs = Staged(_runs(parts, gram, _shared_grams(parts, gram)), "runs")
-    held = stage(_with_first(runs.df), "held-runs")
-    runs.drop()
-    first = held.where("doc_id = first")
-    several = first.groupBy("gram").agg(F.min("check").alias("a"), F.max("check").alias("b")).where("a < b").select("gram")
-    open_ = first.join(several.hint("shuffle_hash"), "gram", "left_semi").groupBy("doc_id", "origin") \
-        .agg(F.collect_list(F.struct((F.col("start") - F.col("origin")).alias("start"), (F.col("end") - F.col("origin")).alias("end"))).alias("open"))
+def _copies(texts: DataFrame) -> DataFrame:
+    """Documents equal to an earlier one, each as one span."""
+    digests = texts.select("doc_id", F.octet_length("text").alias("end"), F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "end").distinct()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc_id, origin + span["start"], part[span["start"]:span["end"]])
-                    for doc_id, origin, part, spans in zip(*(c.to_pylist() for c in batch.columns)) for span in spans]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
-                                             names=["doc_id", "start", "part"])
-    cuts = parts.withColumnRenamed("start", "origin").join(narrow_side(open_, "open-runs"), ["doc_id", "origin"]) \
-        .select("doc_id", "origin", "part", "open").mapInArrow(cut, PARTS)
-    return held.where("doc_id > first").select("doc_id", "start", "end"), stage(cuts, "open-parts")
+
+def _open_parts(texts: DataFrame, first: DataFrame) -> DataFrame:
+    """The bytes of first holders' runs that share their gram with other runs; ``wide`` marks grams with too many for one task."""
+    grams = first.groupBy("gram").agg(F.min("check").alias("a"), F.max("check").alias("b"), F.sum(F.col("end") - F.col("start")).alias("size")) \
+        .where("a < b").select("gram", (F.col("size") > GRAM_BYTES).alias("wide"))
+    spans = first.join(grams.hint("shuffle_hash"), "gram").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "gram", "wide")).alias("open"))
+    part = F.transform("open", lambda s: F.struct(
+        s["start"].alias("start"), F.substring("text", s["start"] + 1, s["end"] - s["start"]).alias("part"), s["gram"].alias("gram"), s["wide"].alias("wide")))
+    return texts.join(narrow_side(spans, "open-runs", F.size("open")), "doc_id").select("doc_id", F.inline(part))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -269,17 +298,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; rows without either give no spans.
     """
-    parts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("part")) \
-        .where(f"doc_id IS NOT NULL AND octet_length(part) >= {WIDTH}")
-    found = []
-    for gram in GRAMS:
-        whole, parts = _narrow(parts, gram)
-        found.append(whole)
-    windows = stage(parts.mapInArrow(_windows, RUNS), "windows")
-    found.append(windows.where("gram IS NULL").select("doc_id", "start", "end"))
-    found.append(_with_first(windows.where("gram IS NOT NULL")).where("doc_id > first").select("doc_id", "start", "end"))
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")) \
-        .mapInArrow(_merged, f"doc_id long, spans {SPANS}")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")) \
+        .where(f"doc_id IS NOT NULL AND octet_length(text) >= {WIDTH}")
+    copies = narrow_side(_copies(texts), "copies")
+    texts = texts.join(copies, "doc_id", "left_anti")
+    runs = Staged(_runs(texts, _shared_grams(texts)), "runs")
+    held = Staged(_with_first(runs.df), "held-runs")
+    runs.drop()
+    parts = Staged(_open_parts(texts, held.df.where("doc_id = first")), "open-parts")
+    columns = ["doc_id", "start", "part", "gram"]
+    sorted_ = parts.df.where("NOT wide").select(columns).repartition("gram").sortWithinPartitions("gram")
+    found = [copies, held.df.where("doc_id > first"), sorted_.mapInArrow(_later_windows, "doc_id long, start int, end int"),
+             _with_first(parts.df.where("wide").select(columns).mapInArrow(_hashed_windows, RUNS)).where("doc_id > first")]
+    spans = stage(reduce(DataFrame.unionByName, [f.select("doc_id", "start", "end") for f in found]).groupBy("doc_id")
+                  .agg(F.collect_set(F.struct("start", "end")).alias("spans")).mapInArrow(_merged, f"doc_id long, spans {SPANS}"), "repeated-spans")
+    held.drop()
+    parts.drop()
+    return spans
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,6 +356,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                                              names=["doc_id", "n_bytes", "removed", "kept"])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    joined = texts.join(narrow_side(repeated_spans(docs), "repeated-spans"), "doc_id", "left")
+    joined = texts.join(if_narrow(repeated_spans(docs), F.size("spans")), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))) \
         .mapInArrow(cut, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")

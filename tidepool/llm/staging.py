@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import fresh_dir
@@ -36,11 +36,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return Staged(df, name).df
 
 
-# A broadcast of this many rows with short arrays takes about 100 MB on every executor.
-BROADCAST_ROWS = 500_000
+# A broadcast of this many short values takes about 50 MB on every executor.
+BROADCAST_VALUES = 500_000
 
 
-def narrow_side(df: DataFrame, name: str) -> DataFrame:
-    """``df`` staged for a join: broadcast if its counted rows are few, else left to a shuffled join."""
-    staged = stage(df, name)
-    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
+def if_narrow(staged: DataFrame, entries: Column | None = None) -> DataFrame:
+    """A stored side of a join: broadcast if its rows and their ``entries`` (array elements, say) are few, else left to a shuffled join."""
+    values = staged.agg(F.sum(F.lit(1) + (F.lit(0) if entries is None else entries))).first()[0] or 0
+    return F.broadcast(staged) if values <= BROADCAST_VALUES else staged
+
+
+def narrow_side(df: DataFrame, name: str, entries: Column | None = None) -> DataFrame:
+    """``df`` staged for a join and broadcast if ``if_narrow``."""
+    return if_narrow(stage(df, name), entries)
