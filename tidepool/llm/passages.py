@@ -223,7 +223,7 @@ def sort_suffixes(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Order of the ``WIDTH``-byte strings at ``starts``, and where in it a string differs from the one before.
 
     Multikey quicksort takes eight bytes at a time and goes on with strings that are still equal. After
-    ``SHALLOW_BYTES``, each group of equal ones is ordered by a blind trie of what is left of them.
+    ``SHALLOW_BYTES``, each group of strings that differ further on is ordered by a blind trie of what is left of them.
     """
     words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
     order, new = np.arange(len(starts)), np.arange(len(starts)) == 0
@@ -234,7 +234,14 @@ def sort_suffixes(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         order[tied], word = order[tied][by], word[by]
         new[tied[1:]] |= word[1:] != word[:-1]
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
-    first = tied[new[tied]]
+    if not len(tied):
+        return order, new
+    # Two words cover what is left of a string. Groups that agree on both are of equal strings.
+    rest = starts[order[tied]]
+    rest = np.stack([words[rest + SHALLOW_BYTES], words[rest + WIDTH - 8]])
+    differs = np.append(False, (rest[:, 1:] != rest[:, :-1]).any(axis=0)) & ~new[tied]
+    groups = np.flatnonzero(new[tied])
+    first = tied[groups[np.logical_or.reduceat(differs, groups)]]
     ends = np.append(np.flatnonzero(new), len(order))
     for a, b in zip(first.tolist(), ends[np.searchsorted(ends, first) + 1].tolist()):
         trie = BlindTrie()
