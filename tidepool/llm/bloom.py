@@ -24,6 +24,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The numbers that ``mix`` makes ``values`` of."""
+    values = values ^ (values >> np.uint64(32))
+    for factor, shift in ((0xBF58476D1CE4E5B9, 29), (0x9E3779B97F4A7C15, 31)):
+        values = values * np.uint64(pow(factor, -1, 1 << 64))
+        values = values ^ (values >> np.uint64(shift)) ^ (values >> np.uint64(2 * shift))
+    return values
+
+
 def _steps(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     first = mix(hashes + np.uint64(level * 0xD6E8FEB86659FD93 % 2 ** 64))
     return first, mix(first) | np.uint64(1)

@@ -9,7 +9,8 @@ up in the filter of its range. So every pair has a say, however large the corpus
 
 A word's probability mixes how often it follows the word before it with its
 smoothed share of all words. Words have exact counts: those of frequent words are
-broadcast, and the rest are looked up in their range.
+broadcast, and the rest are looked up in their range. So are the sums of the
+quantised counts of what follows each word, which make the shares of its followers add up to 1.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.bloom import ENTRY_BITS, FILTER_BITS, build_filter, fitted_filter, holds, mix
+from tidepool.llm.bloom import ENTRY_BITS, FILTER_BITS, build_filter, fitted_filter, holds, mix, unmix
 from tidepool.llm.staging import stage
 
 FREQUENT_WORDS = 1 << 18
@@ -33,6 +34,10 @@ PAIR_SHARE = 0.15
 SHARD_WORDS = 1 << 21
 BYTES_AT_ONCE = 1 << 22
 END = 0
+# A pair's hash keeps so many bits of its second word, and the rest of its first, the context.
+FOLLOWER_BITS = np.uint64(26)
+# Kinds of hashes with entries in the ranges.
+WORDS, PAIRS, CONTEXTS = 1, 2, 3
 COUNTED = "words int, gram long, n long, shard int, held binary, times binary"
 
 
@@ -42,10 +47,15 @@ def token_hashes(text: bytes) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 1)
 
 
+def contexts(words: np.ndarray) -> np.ndarray:
+    """The part of words' hashes that pairs keep of their first word."""
+    return words >> FOLLOWER_BITS << FOLLOWER_BITS
+
+
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token after the one before it; a text starts after an end token."""
     before = np.append(np.uint64(END), tokens[:-1])
-    return mix(mix(before) + tokens)
+    return mix(contexts(before) | (tokens >> (np.uint64(64) - FOLLOWER_BITS)))
 
 
 def split_at(grams: np.ndarray, shards: int) -> np.ndarray:
@@ -73,11 +83,20 @@ def typical(magnitude: np.ndarray) -> np.ndarray:
     return np.where(magnitude > 0, np.floor(1.5 * 2.0 ** (magnitude - 1.0)), 0)
 
 
+def looked_up(known: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The value of each asked hash among sorted known ones; 0 for others."""
+    if not len(known):
+        return np.zeros(len(asked), np.int64)
+    place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return np.where(known[place] == asked, values[place], 0)
+
+
 class Model(NamedTuple):
     bits: np.ndarray
     lowest: int
     words: np.ndarray
     counts: np.ndarray
+    rounding: np.ndarray
     total: int
     distinct: int
     shards: int = 1
@@ -88,10 +107,7 @@ class Model(NamedTuple):
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         """Exact counts of frequent words; 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[place] == words, self.counts[place], 0)
+        return looked_up(self.words, self.counts, words)
 
 
 def _counts(texts: DataFrame, shards: int) -> DataFrame:
@@ -133,6 +149,32 @@ def _counts(texts: DataFrame, shards: int) -> DataFrame:
         .groupBy("words", "shard").applyInArrow(merge, COUNTED)
 
 
+def _rounding(pairs: DataFrame, shards: int) -> DataFrame:
+    """``shard``, ``gram`` (a context) and by how much the quantised counts of its pairs exceed their exact ones.
+
+    Pairs seen once have exact counts, so ``pairs`` may lack them. The exact counts of a word's pairs add up to its own.
+    """
+    def excess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column(1).to_numpy()
+            found, of = np.unique(contexts(unmix(batch.column(0).to_numpy().view(np.uint64))), return_inverse=True)
+            over = np.bincount(of, typical(np.frexp(n)[1]) - n, len(found)).astype(np.int64)
+            ends = [0, *split_at(found, shards), len(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(shards, dtype=np.int32), np.diff(ends))),
+                                              pa.array(found.view(np.int64)), pa.array(over)], names=["shard", "gram", "over"])
+    return pairs.select("gram", "n").mapInArrow(excess, "shard int, gram long, over long").groupBy("shard", "gram") \
+        .agg(F.sum("over").alias("over")).where("over <> 0")
+
+
+def _context_range(key: tuple, table: pa.Table) -> pa.Table:
+    """The row of a hash range of contexts, like that of a range of words."""
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return pa.table({"words": pa.array([CONTEXTS], pa.int32()), "shard": pa.array([key[0].as_py()], pa.int32()),
+                     "held": pa.array([grams[order].tobytes()], pa.binary()),
+                     "times": pa.array([table["over"].to_numpy()[order].tobytes()], pa.binary())})
+
+
 def _lowest(histogram: dict[int, int], room: float, repeated: bool) -> int:
     """The smallest magnitude from which on all entries fit ``room``."""
     lowest, used = max(histogram, default=0) + 1, 0
@@ -156,13 +198,17 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     levels = counted.groupBy("words", "level").count().collect()
     of = {kind: {r["level"]: r["count"] for r in levels if r["words"] == kind} for kind in (1, 2)}
-    known = words.where(F.col("level") >= _lowest(of[1], FREQUENT_WORDS, False)).select("gram", "n").toPandas()
+    rounding = stage(_rounding(counted.where("words = 2"), shards), "rounded-contexts")
+    context = F.shiftleft(F.shiftrightunsigned("gram", int(FOLLOWER_BITS)), int(FOLLOWER_BITS))
+    known = words.where(F.col("level") >= _lowest(of[1], FREQUENT_WORDS, False)).select("gram", "n", context.alias("context")) \
+        .join(rounding.select(F.col("gram").alias("context"), "over"), "context", "left").select("gram", "n", F.coalesce("over", F.lit(0)).alias("over")).toPandas()
     order = np.argsort(known["gram"].to_numpy(np.int64).view(np.uint64))
     lowest = max(1, _lowest(of[2], FILTER_BITS / ENTRY_BITS, True))
     bits = build_filter(counted.where("words = 2").where(F.col("level") >= lowest), lowest)
     return Model(bits, lowest, known["gram"].to_numpy(np.int64).view(np.uint64)[order],
-                 known["n"].to_numpy(np.int64)[order], int(total), int(distinct), shards), \
-        staged.where("shard IS NOT NULL").select("words", "shard", "held", "times")
+                 known["n"].to_numpy(np.int64)[order], known["over"].to_numpy(np.int64)[order], int(total), int(distinct), shards), \
+        staged.where("shard IS NOT NULL").select("words", "shard", "held", "times").unionByName(
+            rounding.groupBy("shard").applyInArrow(_context_range, "words int, shard int, held binary, times binary"))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -176,12 +222,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _asked(grams: np.ndarray, words: int, shards: int) -> list[tuple]:
     """Sorted n-grams that the broadcast part does not hold, by hash range."""
-    return [(words, s, (g if words == 1 else short(g, shards)).tobytes())
+    return [(words, s, (short(g, shards) if words == PAIRS else g).tobytes())
             for s, g in enumerate(np.split(grams, split_at(grams, shards))) if len(g)]
 
 
 def _answers(asked: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each question (part, words, shard, grams), the words' counts or the pairs' magnitudes in ``found``.
+    """For each question (part, words, shard, grams), the words' counts, the pairs' magnitudes or the contexts' rounding in ``found``.
 
     A range's own row is sorted before its questions, which then pass by one after another.
     """
@@ -191,17 +237,16 @@ def _answers(asked: DataFrame, ranges: DataFrame) -> DataFrame:
             out = []
             for part, words, shard, grams, times in zip(*(column.to_pylist() for column in batch.columns)):
                 if part < 0:
-                    at, held = (words, shard), np.frombuffer(grams, np.uint64 if words == 1 else np.uint8)
+                    at, held = (words, shard), np.frombuffer(grams, np.uint8 if words == PAIRS else np.uint64)
                     n = np.frombuffer(times or b"", np.int64)
                     continue
-                grams = np.frombuffer(grams, np.uint64 if words == 1 else np.uint32).astype(np.uint64)
+                grams = np.frombuffer(grams, np.uint32 if words == PAIRS else np.uint64).astype(np.uint64)
                 if at != (words, shard):
-                    found = np.zeros(len(grams), np.int64 if words == 1 else np.uint8)
-                elif words == 1:
-                    place = np.minimum(np.searchsorted(held, grams), len(held) - 1)
-                    found = np.where(held[place] == grams, n[place], 0)
-                else:
+                    found = np.zeros(len(grams), np.uint8 if words == PAIRS else np.int64)
+                elif words == PAIRS:
                     found = magnitudes(held, mix(grams))
+                else:
+                    found = looked_up(held, n, grams)
                 out.append((part, words, shard, found.tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays(
@@ -212,17 +257,17 @@ def _answers(asked: DataFrame, ranges: DataFrame) -> DataFrame:
         .sortWithinPartitions("words", "shard", "part").mapInArrow(answer, "part long, words int, shard int, found binary")
 
 
-def _score_texts(model: Model, sizes: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
-    """Known words, base score and score of each text, from the count of each token and of each pair.
+def _score_texts(model: Model, sizes: np.ndarray, n: np.ndarray, follows: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """Known words, base score and score of each text, from each token's count, its followers' summed counts and its pair's count.
 
     Texts stand side by side: each ends with an end token, which is also what the next one starts after.
+    A word never seen tells nothing about the next one, which then has its share of all words.
     """
     starts, floor = np.cumsum(sizes) - sizes, model.total + model.distinct + 1
-    before = np.roll(typical(np.frexp(n)[1]), 1)
-    follows = np.minimum(pairs, before) / np.maximum(before, 1)
-    share = (n + 1) / floor
-    return [np.add.reduceat(of, starts) for of in (
-        (n > 0).astype(np.int64), np.log10(share), np.log10((1 - PAIR_SHARE) * share + PAIR_SHARE * follows))]
+    before, share = np.roll(follows, 1), (n + 1) / floor
+    after = np.minimum(pairs, before) / np.maximum(before, 1)
+    mixed = np.where(before > 0, (1 - PAIR_SHARE) * share + PAIR_SHARE * after, share)
+    return [np.add.reduceat(of, starts) for of in ((n > 0).astype(np.int64), np.log10(share), np.log10(mixed))]
 
 
 def score_documents(docs: DataFrame, model: Model, ranges: DataFrame) -> DataFrame:
@@ -252,8 +297,9 @@ def score_documents(docs: DataFrame, model: Model, ranges: DataFrame) -> DataFra
             for part, words, place in zip(batch.column(0), batch.column(1), batch.column(2)):
                 words, place = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(place.as_py(), np.int32)
                 pairs = np.unique(pair_hashes(words[place]))
-                asked = _asked(words[known.word_counts(words) == 0], 1, known.shards) \
-                    + _asked(pairs[known.count(pairs) == 0], 2, known.shards)
+                rare = words[known.word_counts(words) == 0]
+                asked = _asked(rare, WORDS, known.shards) + _asked(pairs[known.count(pairs) == 0], PAIRS, known.shards) \
+                    + _asked(contexts(rare), CONTEXTS, known.shards)
                 if asked:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([part.as_py()] * len(asked), pa.int64()),
@@ -261,19 +307,21 @@ def score_documents(docs: DataFrame, model: Model, ranges: DataFrame) -> DataFra
                         names=["part", "words", "shard", "grams"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, found = shared.value, {1: [], 2: []}
+        known, found = shared.value, {WORDS: [], PAIRS: [], CONTEXTS: []}
         for row in answers.sort_by([("words", "ascending"), ("shard", "ascending")]).to_pylist():
             found[row["words"]].append(row["found"])
         row = texts.to_pylist()[0]
         words, place = np.frombuffer(row["distinct"], np.uint64), np.frombuffer(row["place"], np.int32)
-        n = known.word_counts(words)
-        n[n == 0] = np.frombuffer(b"".join(found[1]), np.int64)
+        n, over = known.word_counts(words), looked_up(known.words, known.rounding, words)
+        rare = n == 0
+        n[rare], over[rare] = (np.frombuffer(b"".join(found[kind]), np.int64) for kind in (WORDS, CONTEXTS))
+        follows = np.where(n > 0, n + over, 0)
         tokens, sizes = words[place], np.array(row["sizes"])
         pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
         counts = known.count(pairs)
-        counts[counts == 0] = typical(np.frombuffer(b"".join(found[2]), np.uint8))
+        counts[counts == 0] = typical(np.frombuffer(b"".join(found[PAIRS]), np.uint8))
         return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(sizes),
-                         *map(pa.array, _score_texts(known, sizes, n[place], counts[pair]))],
+                         *map(pa.array, _score_texts(known, sizes, n[place], follows[place], counts[pair]))],
                         names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     parts = stage(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
                   .mapInArrow(cut, "part long, doc_ids array<long>, sizes array<long>, distinct binary, place binary"), "cut-texts")
