@@ -32,6 +32,7 @@ from tidepool.llm.bloom import build_filter, holds
 from tidepool.llm.staging import Staged, if_narrow, narrow_side, stage
 
 WIDTH = 50
+# A multiple of eight.
 GRAM = 24
 SHALLOW_BYTES = 40
 SPANS = "array<struct<start:long,end:long>>"
@@ -43,20 +44,24 @@ RUNS = "doc_id long, start int, end int, gram long, check long"
 RUN_COLUMNS = ["doc_id", "start", "end", "gram", "check"]
 
 
-def smallest_grams(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
-    """For each window of ``WIDTH`` bytes, the smallest hash of the ``gram``-byte strings in it."""
-    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        mixed = left * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed ^ (mixed >> np.uint64(32))) + right
-    short, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < 16:
-        short, size = joined(short[:-size], short[size:]), 2 * size
-    n = len(data) - gram + 1
-    hashes = short[:n]
-    for offset in (*range(16, gram - 16, 16), gram - 16):
-        hashes = joined(hashes, short[offset:offset + n])
-    hashes = joined(hashes, np.uint64(gram)) * np.uint64(0xBF58476D1CE4E5B9)
-    grams, size = WIDTH - gram + 1, 1
+def words_at(text: bytes, order: str) -> np.ndarray:
+    """The eight bytes from each place of ``text`` on as a number, in byte order ``order``."""
+    return np.ndarray(max(0, len(text) - 7), order + "u8", text, strides=(1,))
+
+
+def smallest_grams(text: bytes) -> np.ndarray:
+    """For each window of ``WIDTH`` bytes, the smallest hash of the ``GRAM``-byte strings in it."""
+    words = np.ascontiguousarray(words_at(text, "<"))
+    n = len(text) - GRAM + 1
+    hashes = words[:n]
+    for offset in range(8, GRAM, 8):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+        hashes += words[offset:offset + n]
+    hashes = hashes * np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    grams, size = WIDTH - GRAM + 1, 1
     while 2 * size <= grams:
         hashes, size = np.minimum(hashes[:-size], hashes[size:]), 2 * size
     return np.minimum(hashes[:len(hashes) - (grams - size)], hashes[grams - size:])
@@ -118,7 +123,7 @@ def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
 
 def window_runs(portion: Portion) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, gram, place of the first window, end of the last) of each run of windows with one smallest gram."""
-    low = smallest_grams(np.frombuffer(portion.text, np.uint8))
+    low = smallest_grams(portion.text)
     row, inside = (x[:len(low)] for x in portion.windows())
     new = np.append(True, (low[1:] != low[:-1]) | (row[1:] != row[:-1]))
     first = np.flatnonzero(new & inside)
@@ -225,12 +230,15 @@ def sort_suffixes(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     Multikey quicksort takes eight bytes at a time and goes on with strings that are still equal. After
     ``SHALLOW_BYTES``, each group of strings that differ further on is ordered by a blind trie of what is left of them.
     """
-    words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    words = words_at(text, ">")
     order, new = np.arange(len(starts)), np.arange(len(starts)) == 0
     tied = order.copy()
     for depth in range(0, SHALLOW_BYTES, 8):
         group, word = np.cumsum(new)[tied], words[starts[order[tied]] + depth].astype(np.uint64)
-        by = np.lexsort((word, group)) if depth else np.argsort(word)
+        by = np.argsort(word)
+        rank = np.empty(len(by), np.int64)
+        rank[by] = np.cumsum(np.append(False, word[by[1:]] != word[by[:-1]])[:len(by)])
+        by = np.argsort((group << 32) + rank)
         order[tied], word = order[tied][by], word[by]
         new[tied[1:]] |= word[1:] != word[:-1]
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
@@ -286,6 +294,7 @@ def _with_first(runs: DataFrame) -> DataFrame:
 def _copies(texts: DataFrame) -> DataFrame:
     """Documents equal to an earlier one, each as one span."""
     digests = texts.select("doc_id", F.octet_length("text").alias("end"), F.sha2("text", 256).alias("digest"))
+    digests = stage(digests, "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "end").distinct()
 
