@@ -38,7 +38,7 @@ def test_values_are_counted_once(spark, small_root):
     assert len(re.findall(r"FileScan parquet \[[^\]]*cnt#", plan)) >= 3
     assert not re.search(r"HashAggregate\(keys=\[dataset[^\]]*value[^\]]*text", plan)
     merged = cleaning.cleaned(spark, small_root)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" in merged and "row_number" not in merged
+    assert "FileScan" in merged and "row_number" not in merged and "lag(" not in merged
 
 
 def test_values_of_a_month_spread_over_buckets(spark):

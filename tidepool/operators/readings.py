@@ -18,15 +18,16 @@ READING_COLUMNS = ("station", "dataset", "field", "field_pos", "ts", "raw", "bat
 def current_readings(readings: DataFrame) -> DataFrame:
     """One reading per (dataset, field, ts): latest delivery wins, re-deliveries collapse.
 
-    Rows are ranked within their fine key (dataset, field, ts), so the
+    Rows are ordered within their fine key (dataset, field, ts), so the
     shuffle spreads evenly even when one station holds a large share of the
-    rows, and only one sort is needed. Rows equal in (batch_id, dataset,
-    field, ts) are copies, so the (ingested_at, batch_id) order leaves no
-    ties that matter.
+    rows. The winner is the row with none before it. A filter on its rank would
+    say the same, but has Spark sort every input split before the shuffle too.
+    Rows equal in (batch_id, dataset, field, ts) are copies, so the
+    (ingested_at, batch_id) order leaves no ties that matter.
     """
     order = Window.partitionBy(*READING_KEY).orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc())
-    ranked = readings.select(*READING_COLUMNS).withColumn("_rank", F.row_number().over(order))
-    return ranked.filter(F.col("_rank") == 1).select(*READING_COLUMNS)
+    ordered = readings.select(*READING_COLUMNS).withColumn("_older", F.lag(F.lit(True)).over(order))
+    return ordered.filter(F.col("_older").isNull()).select(*READING_COLUMNS)
 
 
 def changed_datasets(readings: DataFrame, since: Column) -> DataFrame:
