@@ -16,3 +16,13 @@ def test_merging_sorts_no_input_splits(spark, small_root):
     """Deliveries are sorted after they were dealt out by key, not before as well."""
     below = plan_of(readings.current_readings(load(spark, small_root, "readings"))).split("Exchange")[-1]
     assert "Window" not in below and "Sort" not in below
+
+
+def test_cleaning_reads_the_merged_table_twice(spark, small_root):
+    """Once for the facts of each series, its month included, and once for the rows."""
+    assert plan_of(cleaning.cleaned(spark, small_root)).count("FileScan") == 2
+
+
+def test_jobs_over_readings_run_small_tasks(spark, small_root):
+    cleaning.infer_field_types(spark, small_root)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16MB"

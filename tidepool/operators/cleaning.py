@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import (
@@ -143,11 +143,12 @@ def clean_long(long: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     parsed = with_parsed_raw(long)
     facts = _facts_of_parsed(parsed, SERIES_KEY)
     if calendar is None:
-        calendar = (facts.groupBy("dataset").agg(F.min("min_ts").alias("first_ts"))
-                    .select("dataset", F.year("first_ts").alias("year"),
-                            F.month("first_ts").alias("month")))
-    series = (facts.select("dataset", "field", "data_type", "mask_sentinel")
-              .join(calendar, "dataset", "left"))
+        first_ts = F.min("min_ts").over(Window.partitionBy("dataset"))
+        series = facts.select("dataset", "field", "data_type", "mask_sentinel",
+                              F.year(first_ts).alias("year"), F.month(first_ts).alias("month"))
+    else:
+        series = (facts.select("dataset", "field", "data_type", "mask_sentinel")
+                  .join(calendar, "dataset", "left"))
     v = F.col("_v")
     numeric = F.col("data_type") != TEXT
     value = F.when(numeric & _in_range(v)

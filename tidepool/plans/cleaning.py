@@ -83,7 +83,8 @@ def mask_by_field_rule(spark: SparkSession, root: str) -> DataFrame:
 @job
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """Clean the current readings and store them partitioned by year and month."""
-    return store(cleaned(spark, root), fresh_dir(spark, "clean_readings"), "year", "month").select(
+    months = cleaned(spark, root).hint("rebalance", "year", "month")
+    return store(months, fresh_dir(spark, "clean_readings"), "year", "month").select(
         "station", "dataset", "year", "month", "field", "field_pos", "ts", "data_type", "value", "text")
 
 
