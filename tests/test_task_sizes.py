@@ -26,3 +26,9 @@ def test_cleaning_reads_the_merged_table_twice(spark, small_root):
 def test_jobs_over_readings_run_small_tasks(spark, small_root):
     cleaning.infer_field_types(spark, small_root)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16MB"
+
+
+def test_the_shared_clean_table_is_stored_as_it_comes(spark, small_root):
+    """Months as folders would have every task sort its rows first."""
+    assert "PartitionFilters: []" in plan_of(profiling._stored_clean(spark, small_root))
+    assert not any("year=" in f for f in profiling._stored_clean(spark, small_root).inputFiles())

@@ -17,7 +17,7 @@ from tidepool.sources.tables import load, store
 
 def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned table written once, so the many branches of a profile read it instead of recomputing."""
-    return store(cleaned(spark, root), fresh_dir(spark, "clean_readings"), "year", "month")
+    return store(cleaned(spark, root), fresh_dir(spark, "clean_readings"))
 
 
 @job
