@@ -32,3 +32,8 @@ def test_the_shared_clean_table_is_stored_as_it_comes(spark, small_root):
     """Months as folders would have every task sort its rows first."""
     assert "PartitionFilters: []" in plan_of(profiling._stored_clean(spark, small_root))
     assert not any("year=" in f for f in profiling._stored_clean(spark, small_root).inputFiles())
+
+
+def test_names_are_taken_apart_once_per_field(spark, small_root):
+    plan = plan_of(quality.flagged_measurements(profiling._stored_clean(spark, small_root)))
+    assert "RLIKE" in plan and not any("RLIKE" in line and "value#" in line for line in plan.splitlines())
