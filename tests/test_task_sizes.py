@@ -37,3 +37,10 @@ def test_the_shared_clean_table_is_stored_as_it_comes(spark, small_root):
 def test_names_are_taken_apart_once_per_field(spark, small_root):
     plan = plan_of(quality.flagged_measurements(profiling._stored_clean(spark, small_root)))
     assert "RLIKE" in plan and not any("RLIKE" in line and "value#" in line for line in plan.splitlines())
+
+
+def test_history_is_sorted_once(spark, small_root):
+    """Competing readings lie apart until they are dealt out by instant, so none are aggregated before."""
+    flagged = spark.createDataFrame([], "station string, dataset string, field string, ts timestamp, value double, qc string")
+    top, below = plan_of(history.station_history(flagged)).split("Exchange")
+    assert "SortAggregate" in top and "SortAggregate" not in below
