@@ -44,3 +44,12 @@ def test_history_is_sorted_once(spark, small_root):
     flagged = spark.createDataFrame([], "station string, dataset string, field string, ts timestamp, value double, qc string")
     top, below = plan_of(history.station_history(flagged)).split("Exchange")
     assert "SortAggregate" in top and "SortAggregate" not in below
+
+
+def test_a_short_series_sends_only_its_magnitudes(spark):
+    n = 440
+    values = np.sin(np.arange(n) / 7)
+    rows = pd.DataFrame({"dataset": "d", "field": "f", "n": n, "block": 0, "j": np.arange(n), "filled": values})
+    (*_, piece, data), = series._by_columns([rows])
+    assert piece == series.FINISHED and len(data) == 8 * (n // 2 + 1)
+    assert np.allclose(np.frombuffer(data), np.abs(np.fft.rfft(values)))

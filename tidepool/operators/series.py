@@ -203,8 +203,10 @@ def _keyed_runs(batches, keys, cols):
 
 # The transform of n values is a convolution with a chirp, whose length may be any power of two from 2n - 1 on.
 # Laid out as a matrix, that is transformed by columns, by rows, and back by rows and columns. Each step
-# takes BLOCK lines at a time, so a task holds about BLOCK * sqrt(n) values whatever n is.
+# takes BLOCK lines at a time, so a task holds about BLOCK * sqrt(n) values whatever n is. A matrix of a single block
+# goes through all steps where it is, and only its magnitudes are passed on, as a piece numbered FINISHED.
 BLOCK = 64
+FINISHED = -1
 _PIECES = "dataset string, field string, n long, block long, piece long, data binary"
 _PIECE_KEY = ["dataset", "field", "n", "block"]
 _WIDTH = "shiftleft(1L, CAST(length(bin(2 * n - 2)) DIV 2 AS INT))"
@@ -237,6 +239,19 @@ def _frames(rows, names: list[str], held_bytes: int = 1 << 24):
         yield pd.DataFrame(some, columns=names)
 
 
+def _along_rows(both: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Both transforms completed along ``rows`` of a matrix of ``size`` elements, multiplied, and taken back along them."""
+    back = np.fft.ifft(np.fft.fft(both, axis=2).prod(axis=0), axis=1)
+    return back * np.exp(2j * np.pi * rows * np.arange(back.shape[1]) / size)
+
+
+def _along_columns(whole: np.ndarray, columns: np.ndarray, width: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The product taken back along ``columns`` too: their bins up to n // 2, ascending, and the magnitudes."""
+    k = (np.arange(len(whole))[:, None] * width + columns).ravel()
+    kept = k <= n // 2
+    return k[kept], np.abs(np.fft.ifft(whole, axis=0)).ravel()[kept]
+
+
 def _by_columns(batches):
     """Values times the chirp, and the chirp itself, transformed along the columns of a block."""
     for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["j", "filled"]):
@@ -248,31 +263,39 @@ def _by_columns(batches):
         lag = np.minimum(rows * width + columns, height * width - rows * width - columns)
         both[1] = np.where(lag < n, _chirp(lag, n).conj(), 0)
         done = np.fft.fft(both, axis=1) * np.exp(-2j * np.pi * rows * columns / (height * width))
+        if height <= BLOCK and width <= BLOCK:
+            _, magnitude = _along_columns(_along_rows(done, rows, height * width), columns, width, n)
+            yield dataset, field, n, 0, FINISHED, magnitude.tobytes()
+            continue
         for part in range(0, height, BLOCK):
             yield dataset, field, n, part // BLOCK, block, done[:, part:part + BLOCK].tobytes()
 
 
 def _by_rows(batches):
     """Both transforms completed along the rows of a block, multiplied, and the product taken back along the rows."""
-    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["data"]):
+    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["piece", "data"]):
+        if d["piece"][0] == FINISHED:
+            yield dataset, field, n, block, FINISHED, d["data"][0]
+            continue
         height, width = _shape(int(n))
         rows = _lines(block, height)[:, None]
         both = np.concatenate([np.frombuffer(p, complex).reshape(2, len(rows), -1) for p in d["data"]], axis=2)
-        back = np.fft.ifft(np.fft.fft(both, axis=2).prod(axis=0), axis=1)
-        back *= np.exp(2j * np.pi * rows * np.arange(width) / (height * width))
+        back = _along_rows(both, rows, height * width)
         for part in range(0, width, BLOCK):
             yield dataset, field, n, part // BLOCK, block, back[:, part:part + BLOCK].tobytes()
 
 
 def _magnitudes(batches):
     """(dataset, field, n, bins, magnitudes) of each block of columns, bins ascending up to n // 2."""
-    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["data"]):
-        height, width = _shape(int(n))
+    for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["piece", "data"]):
+        if d["piece"][0] == FINISHED:
+            magnitude = np.frombuffer(d["data"][0])
+            yield dataset, field, n, np.arange(len(magnitude)), magnitude
+            continue
+        _, width = _shape(int(n))
         columns = _lines(block, width)
         whole = np.concatenate([np.frombuffer(p, complex).reshape(-1, len(columns)) for p in d["data"]])
-        k = (np.arange(height)[:, None] * width + columns).ravel()
-        kept = k <= n // 2
-        yield dataset, field, n, k[kept], np.abs(np.fft.ifft(whole, axis=0)).ravel()[kept]
+        yield dataset, field, n, *_along_columns(whole, columns, width, n)
 
 
 def _record_bins(k: np.ndarray, magnitude: np.ndarray) -> np.ndarray:
