@@ -53,3 +53,9 @@ def test_a_short_series_sends_only_its_magnitudes(spark):
     (*_, piece, data), = series._by_columns([rows])
     assert piece == series.FINISHED and len(data) == 8 * (n // 2 + 1)
     assert np.allclose(np.frombuffer(data), np.abs(np.fft.rfft(values)))
+
+
+def test_observation_files_are_written_from_merged_readings(spark, small_root, monkeypatch):
+    monkeypatch.setattr(files.X, "write_observations", lambda current, root: current)
+    plan = plan_of(files.write_observations(spark, small_root))
+    assert "FileScan" in plan and "Window" not in plan

@@ -40,7 +40,8 @@ def read_profile(spark: SparkSession, root: str) -> DataFrame:
 @job
 def write_observations(spark: SparkSession, root: str) -> DataFrame:
     """Export the current readings as one wide CSV per dataset."""
-    return X.write_observations(current(spark, root), fresh_dir(spark, "write_observations"))
+    out = fresh_dir(spark, "write_observations")
+    return X.write_observations(store(current(spark, root), f"{out}/_merged"), out)
 
 
 @job
