@@ -1,5 +1,7 @@
 """What keeps a task small, however many readings there are: where rows are sorted, and what is sent between tasks."""
 
+import re
+
 import numpy as np
 import pandas as pd
 
@@ -59,3 +61,10 @@ def test_observation_files_are_written_from_merged_readings(spark, small_root, m
     monkeypatch.setattr(files.X, "write_observations", lambda current, root: current)
     plan = plan_of(files.write_observations(spark, small_root))
     assert "FileScan" in plan and "Window" not in plan
+
+
+def test_more_readings_are_dealt_out_to_more_tasks(spark, small_root, monkeypatch):
+    monkeypatch.setattr(cleaning, "READINGS_PER_TASK", 50)
+    tasks = 1 + load(spark, small_root, "readings").count() // 50
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f"hashpartitioning(dataset, field, ts, {tasks})" in re.sub(r"#\d+", "", plan_of(cleaning.current(spark, small_root)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.archive import profile_path
 from tidepool.operators.cleaning import clean_readings
 from tidepool.operators.readings import changed_datasets, current_readings
+from tidepool.plans.cleaning import delivered
 from tidepool.plans.job import job
 from tidepool.plans.jobs import kept_profiles
 from tidepool.plans.profiling import profile_stored
@@ -27,7 +28,7 @@ def refresh_profiles(spark: SparkSession, root: str, since: str = "2021-02-01 00
     """
     out = fresh_dir(spark, "refresh_profiles")
     folder = folder or out
-    readings = load(spark, root, "readings")
+    readings = delivered(spark, root)
     merged = store(current_readings(readings), f"{out}/_merged")
     first = merged.groupBy("dataset").agg(F.min("ts").alias("t"))
     places = store(first.select("dataset", F.year("t").alias("year"), profile_path(
