@@ -68,3 +68,11 @@ def test_more_readings_are_dealt_out_to_more_tasks(spark, small_root, monkeypatc
     tasks = 1 + load(spark, small_root, "readings").count() // 50
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f"hashpartitioning(dataset, field, ts, {tasks})" in re.sub(r"#\d+", "", plan_of(cleaning.current(spark, small_root)))
+
+
+def test_the_stream_sizes_its_tasks_too(spark, small_root, monkeypatch):
+    monkeypatch.setattr(cleaning, "READINGS_PER_TASK", 50)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    cleaning.stream_current_readings(spark, small_root)
+    tasks = 1 + load(spark, small_root, "readings").count() // 50
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(tasks)

@@ -65,7 +65,7 @@ def stream_current_readings(spark: SparkSession, root: str, target: str | None =
     Given the ``target`` and ``checkpoint`` of an earlier run, it goes on where that run ended or was stopped.
     """
     path = table_path(root, "readings")
-    schema = spark.read.parquet(path).schema
+    schema = delivered(spark, root).schema
     run = fresh_dir(spark, "stream_current_readings")
     target, checkpoint = target or f"{run}/current", checkpoint or f"{run}/checkpoint"
     query = start_current_readings_stream(
