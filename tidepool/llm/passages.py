@@ -37,7 +37,7 @@ GRAM = 24
 SHALLOW_BYTES = 40
 SPANS = "array<struct<start:long,end:long>>"
 CHUNK_BYTES = 1 << 18
-SHARD_GRAMS = 1 << 21
+SHARD_GRAMS = 1 << 19
 # Runs of one gram that add up to more bytes are compared by hashes of their windows, which need no common task.
 GRAM_BYTES = 1 << 22
 RUNS = "doc_id long, start int, end int, gram long, check long"
@@ -152,7 +152,8 @@ def _shared_grams(texts: DataFrame) -> np.ndarray:
                                                  names=["shard", "grams"])
 
     def several(table: pa.Table) -> pa.Table:
-        found = np.sort(np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64))
+        found = np.concatenate([np.frombuffer(grams.as_buffer(), np.uint64) for grams in table["grams"]])
+        found.sort()
         return pa.table({"gram": np.unique(found[1:][found[1:] == found[:-1]]).view(np.int64)})
     shared = texts.mapInArrow(grams, "shard long, grams binary").groupBy("shard").applyInArrow(several, "gram long")
     staged = Staged(shared.select("gram", F.lit(0).alias("level")), "shared-grams")
