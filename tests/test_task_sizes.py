@@ -76,3 +76,8 @@ def test_the_stream_sizes_its_tasks_too(spark, small_root, monkeypatch):
     cleaning.stream_current_readings(spark, small_root)
     tasks = 1 + load(spark, small_root, "readings").count() // 50
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(tasks)
+
+
+def test_the_sampling_interval_deals_out_no_readings(spark, small_root):
+    plan = plan_of(series.sampling_interval(profiling._stored_clean(spark, small_root)))
+    assert "BroadcastHashJoin" in plan

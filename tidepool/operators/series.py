@@ -109,11 +109,14 @@ def numeric_series(clean: DataFrame) -> DataFrame:
 
 
 def sampling_interval(clean: DataFrame, key: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Hours between the first two distinct time stamps of each dataset; NULL with one."""
+    """Hours between the first two distinct time stamps of each dataset; NULL with one.
+
+    The first stamps, one short row per dataset, are sent to the readings rather than all readings dealt out by dataset.
+    """
     key = list(key)
     stamps = clean.select(*key, "ts")
     first = stamps.groupBy(*key).agg(F.min("ts").alias("_t1"))
-    second = (stamps.join(first, key).filter(F.col("ts") > F.col("_t1"))
+    second = (stamps.join(F.broadcast(first), key).filter(F.col("ts") > F.col("_t1"))
               .groupBy(*key).agg(F.min("ts").alias("_t2")))
     step = (F.unix_micros(F.col("_t2")) - F.unix_micros(F.col("_t1"))) / F.lit(3600.0 * 1_000_000)
     return first.join(second, key, "left").select(*key, step.alias("step_hours"))

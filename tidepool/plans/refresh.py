@@ -41,7 +41,8 @@ def refresh_profiles(spark: SparkSession, root: str, since: str = "2021-02-01 00
     missing = places.join(before.select("path").distinct(), "path", "left_anti").select("dataset")
     due = store(places.join(missing.unionByName(changed_datasets(readings, F.lit(since).cast("timestamp"))), "dataset", "left_semi"),
                 f"{out}/_due")
-    clean = store(clean_readings(merged.join(due, "dataset", "left_semi")), f"{out}/_clean")
+    # A short row per dataset goes to the readings, so they needn't be dealt out by dataset to find those due.
+    clean = store(clean_readings(merged.join(F.broadcast(due.select("dataset")), "dataset", "left_semi")), f"{out}/_clean")
     line_no = F.row_number().over(Window.partitionBy("path").orderBy("line_no", "field_name"))
     text = as_stored_profiles(format_profile(profile_stored(clean, out))).withColumn("line_no", line_no)
     fresh = store(text, f"{out}/_fresh")
