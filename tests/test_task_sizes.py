@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tidepool.operators import history, quality, readings, series
 from tidepool.plans import cleaning, files, profiling
@@ -78,6 +79,24 @@ def test_the_stream_sizes_its_tasks_too(spark, small_root, monkeypatch):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(tasks)
 
 
+def test_a_scan_deals_rows_out_once(spark, small_root):
+    """Positions and the summary of each day are made from the same shuffle."""
+    clean = profiling._stored_clean(spark, small_root)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(series.interpolate_gaps(clean))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
+
+
+def test_undated_rows_count_but_are_left_out(spark):
+    rows = spark.createDataFrame([("d", "f", None, 1.0), ("d", "f", "2021-01-01", 2.0), ("d", "f", "2021-01-02", 3.0)],
+                                 "dataset string, field string, ts string, value double").withColumn("ts", F.col("ts").cast("timestamp"))
+    found = series.positional_scan(rows, fill=True).orderBy("pos").collect()
+    assert [(r["pos"], r["series_rows"], r["value"], r["prev_value"]) for r in found] == [(2, 3, 2.0, 1.0), (3, 3, 3.0, 2.0)]
+
+
 def test_the_sampling_interval_deals_out_no_readings(spark, small_root):
     plan = plan_of(series.sampling_interval(profiling._stored_clean(spark, small_root)))
     assert "BroadcastHashJoin" in plan

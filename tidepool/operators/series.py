@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SERIES_KEY = ("dataset", "field")
 DAY_SECONDS = 86400
+UNDATED = -(2 ** 62)
 # Relative tolerance under which spectral bins count as tied with the peak.
 PEAK_TOLERANCE = 1e-9
 
@@ -46,7 +47,10 @@ def positional_scan(df: DataFrame, value: str = "value", key: Sequence[str] = SE
     key = list(key)
     order_cols = [F.col(c) for c in order]
     v = F.col(value)
-    rows = df.withColumn("_b", _bucket(order[0], bucket_seconds))
+    # Rows without an instant count as a bucket before all others. It has a number of its own, since a NULL would have Spark
+    # filter one side of the join below and deal the rows out twice.
+    bucket = _bucket(order[0], bucket_seconds)
+    rows = df.withColumn("_b", F.coalesce(bucket, F.lit(UNDATED)))
     w_local = Window.partitionBy(*key, "_b").orderBy(*order_cols)
     rows = rows.withColumn("_lpos", F.row_number().over(w_local))
     rows = rows.withColumn("_lprev", F.lag(v).over(w_local))
@@ -87,7 +91,7 @@ def positional_scan(df: DataFrame, value: str = "value", key: Sequence[str] = SE
                     F.last(first_valid, ignorenulls=True).over(before_desc).alias("_carry_nv")]
     summary = summary.select(*carried)
 
-    out = rows.join(summary, [*key, "_b"])
+    out = rows.join(summary, [*key, "_b"]).where(bucket.isNotNull())
     pos = (F.col("_off") + F.col("_lpos")).cast("int")
     out = out.withColumn("pos", pos).withColumn("series_rows", F.col("_total")).withColumn(
         "prev_value", F.when(F.col("_lpos") == 1, F.col("_carry_prev")).otherwise(F.col("_lprev")))
