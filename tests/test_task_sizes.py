@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import history, quality, readings, series
 from tidepool.plans import cleaning, files, profiling
+from tidepool.session import fresh_dir
 from tidepool.sources.tables import load
 
 
@@ -79,6 +80,12 @@ def test_the_stream_sizes_its_tasks_too(spark, small_root, monkeypatch):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(tasks)
 
 
+def test_a_profile_puts_series_in_order_once(spark, small_root):
+    """Autocorrelation and spectrum read the same stored rows."""
+    plan = plan_of(profiling.profile_stored(profiling._stored_clean(spark, small_root), fresh_dir(spark, "profile")))
+    assert "prev_value" in plan and "lag(" not in plan and "row_number" not in plan
+
+
 def test_a_scan_deals_rows_out_once(spark, small_root):
     """Positions and the summary of each day are made from the same shuffle."""
     clean = profiling._stored_clean(spark, small_root)

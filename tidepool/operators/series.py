@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The grouped pandas functions below travel to the executors by value, so
@@ -135,17 +135,15 @@ def _lag_correlation(scanned: DataFrame, key: Sequence[str]) -> DataFrame:
     return stats.select(*key, corr.alias("autocorr"))
 
 
-def _filled(scanned: DataFrame, key: Sequence[str], order: Sequence[str], length: bool = False) -> DataFrame:
-    """Linear fill by position from scanned rows carrying the neighbouring valid values."""
+def _filled() -> Column:
+    """Linear fill by position in scanned rows carrying the neighbouring valid values."""
     a, va = F.col("prev_valid_pos"), F.col("prev_valid_value")
     b, vb = F.col("next_valid_pos"), F.col("next_valid_value")
     between = va + (vb - va) * (F.col("pos") - a) / (b - a)
-    filled = (F.when(F.col("value").isNotNull(), F.col("value"))
-              .when(a.isNotNull() & b.isNotNull(), between)
-              .when(a.isNotNull(), va)
-              .otherwise(vb))
-    extra = ["series_rows"] if length else []
-    return scanned.select(*key, *order, "pos", filled.alias("filled"), *extra)
+    return (F.when(F.col("value").isNotNull(), F.col("value"))
+            .when(a.isNotNull() & b.isNotNull(), between)
+            .when(a.isNotNull(), va)
+            .otherwise(vb).alias("filled"))
 
 
 def autocorrelation(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
@@ -168,16 +166,20 @@ def interpolate_gaps(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
                            order=order, fill=True)
-    return _filled(rows, key, order, with_length)
+    return rows.select(*key, *order, "pos", _filled(), *(["series_rows"] if with_length else []))
 
 
-def autocorrelation_and_fill(clean: DataFrame, key: Sequence[str] = SERIES_KEY,
-                             order: Sequence[str] = ("ts",)) -> tuple[DataFrame, DataFrame]:
-    """Both lag-1 autocorrelation and the filled series from a single positional scan."""
+def filled_scan(clean: DataFrame, key: Sequence[str] = SERIES_KEY, order: Sequence[str] = ("ts",)) -> DataFrame:
+    """What lag-1 autocorrelation and the spectrum need of each row: key, pos, series_rows, value, prev_value and filled."""
     key = list(key)
     rows = positional_scan(numeric_series(clean).select(*key, *order, "value"), key=key,
                            order=order, fill=True)
-    return _lag_correlation(rows, key), _filled(rows, key, order, length=True)
+    return rows.select(*key, "pos", "series_rows", "value", "prev_value", _filled())
+
+
+def autocorrelation_and_fill(scan: DataFrame, key: Sequence[str] = SERIES_KEY) -> tuple[DataFrame, DataFrame]:
+    """Both lag-1 autocorrelation and the filled series from one ``filled_scan``, best stored, as it is read twice."""
+    return _lag_correlation(scan, key), scan.select(*key, "pos", "filled", "series_rows")
 
 
 def _keyed_runs(batches, keys, cols):

@@ -188,10 +188,12 @@ def field_median(clean: DataFrame) -> DataFrame:
 
 
 def profile_series(clean: DataFrame, cap: int = DISTRIBUTION_CAP, include_dc: bool = True,
-                   order: Sequence[str] = ("ts",), counts: DataFrame | None = None) -> DataFrame:
+                   order: Sequence[str] = ("ts",), counts: DataFrame | None = None,
+                   scan: DataFrame | None = None) -> DataFrame:
     """Every statistic of every series of a cleaned table, one row per (dataset, field).
 
-    Four statistics come from the value counts: give them as ``counts``, stored, or they are computed for each.
+    Four statistics come from the value counts and two from the rows in ``order`` (see ``series.filled_scan``): give them
+    as ``counts`` and ``scan``, stored, or they are computed for each.
     """
     key = list(SERIES_KEY)
     base = moments(clean)
@@ -200,7 +202,7 @@ def profile_series(clean: DataFrame, cap: int = DISTRIBUTION_CAP, include_dc: bo
     uniq = distinct_of_counts(vc)
     distrib = distribution_of_counts(vc, base.select(*key, "num_values", "num_nulls"), cap)
     median = median_of_counts(vc)
-    auto, filled = S.autocorrelation_and_fill(clean, order=order)
+    auto, filled = S.autocorrelation_and_fill(S.filled_scan(clean, order=order) if scan is None else scan)
     step = S.sampling_interval(clean)
     period = S.series_period(filled, step, include_dc)
     numeric = F.col("data_type") != TEXT

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import history as H
@@ -93,9 +95,10 @@ def dominant_period(spark: SparkSession, root: str) -> DataFrame:
     return series.join(period, ["dataset", "field"], "left")
 
 
-def profile_stored(clean: DataFrame, out: str, **options) -> DataFrame:
-    """The profile of a stored cleaned table, its values counted once into a table under ``out``."""
-    return T.profile_series(clean, counts=store(T.value_counts(clean), f"{out}/_counts"), **options)
+def profile_stored(clean: DataFrame, out: str, order: Sequence[str] = ("ts",)) -> DataFrame:
+    """The profile of a stored cleaned table, its values counted and its series put in order once, into tables under ``out``."""
+    return T.profile_series(clean, counts=store(T.value_counts(clean), f"{out}/_counts"),
+                            scan=store(S.filled_scan(clean, order=order), f"{out}/_scan"))
 
 
 @job
