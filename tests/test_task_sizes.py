@@ -59,6 +59,16 @@ def test_a_short_series_sends_only_its_magnitudes(spark):
     assert np.allclose(np.frombuffer(data), np.abs(np.fft.rfft(values)))
 
 
+def test_series_of_one_length_share_their_preparation(monkeypatch):
+    lengths, prepare = [], series._single_block
+    monkeypatch.setattr(series, "_single_block", lambda n: lengths.append(n) or prepare(n))
+    rows = pd.concat(pd.DataFrame({"dataset": "d", "field": f, "n": n, "block": 0, "j": np.arange(n), "filled": np.arange(n) % 5.0})
+                     for f, n in (("a", 70), ("b", 70), ("c", 71)))
+    found = [np.frombuffer(data) for *_, data in series._by_columns([rows])]
+    assert lengths == [70, 71]
+    assert all(np.allclose(m, np.abs(np.fft.rfft(np.arange(n) % 5.0))) for m, n in zip(found, (70, 70, 71)))
+
+
 def test_observation_files_are_written_from_merged_readings(spark, small_root, monkeypatch):
     monkeypatch.setattr(files.X, "write_observations", lambda current, root: current)
     plan = plan_of(files.write_observations(spark, small_root))

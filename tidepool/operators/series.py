@@ -216,6 +216,8 @@ def _keyed_runs(batches, keys, cols):
 # goes through all steps where it is, and only its magnitudes are passed on, as a piece numbered FINISHED.
 BLOCK = 64
 FINISHED = -1
+# Series of one length share most of the work; a task keeps it for so many lengths, 160 KB each at most.
+PREPARED = 128
 _PIECES = "dataset string, field string, n long, block long, piece long, data binary"
 _PIECE_KEY = ["dataset", "field", "n", "block"]
 _WIDTH = "shiftleft(1L, CAST(length(bin(2 * n - 2)) DIV 2 AS INT))"
@@ -261,21 +263,43 @@ def _along_columns(whole: np.ndarray, columns: np.ndarray, width: int, n: int) -
     return k[kept], np.abs(np.fft.ifft(whole, axis=0)).ravel()[kept]
 
 
+def _single_block(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a matrix of one block takes from its length alone: the chirp, the factors between both directions, and the chirp's transform."""
+    height, width = _shape(n)
+    place = np.arange(height * width).reshape(height, width)
+    lag = np.minimum(place, height * width - place)
+    turn = np.exp(-2j * np.pi * np.arange(height)[:, None] * np.arange(width) / (height * width))
+    kernel = np.fft.fft(np.where(lag < n, _chirp(lag, n).conj(), 0), axis=0) * turn
+    return _chirp(np.arange(n), n), turn, np.fft.fft(kernel, axis=1)
+
+
+def _single_magnitudes(j: np.ndarray, filled: np.ndarray, chirp: np.ndarray, turn: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """All steps of a matrix of one block: the magnitudes of its bins up to n // 2."""
+    values = np.zeros(turn.shape, complex)
+    values.ravel()[j] = filled * chirp[j]
+    back = np.fft.ifft(np.fft.fft(np.fft.fft(values, axis=0) * turn, axis=1) * kernel, axis=1) * turn.conj()
+    return np.abs(np.fft.ifft(back, axis=0).ravel()[:len(chirp) // 2 + 1])
+
+
 def _by_columns(batches):
     """Values times the chirp, and the chirp itself, transformed along the columns of a block."""
+    prepared = {}
     for (dataset, field, n, block), d in _keyed_runs(batches, _PIECE_KEY, ["j", "filled"]):
         n, j = int(n), d["j"]
         height, width = _shape(n)
+        if height <= BLOCK and width <= BLOCK:
+            if n not in prepared:
+                if len(prepared) == PREPARED:
+                    prepared.clear()
+                prepared[n] = _single_block(n)
+            yield dataset, field, n, 0, FINISHED, _single_magnitudes(j, d["filled"], *prepared[n]).tobytes()
+            continue
         columns, rows = _lines(block, width), np.arange(height)[:, None]
         both = np.zeros((2, height, len(columns)), complex)
         both[0, j // width, j % width - columns[0]] = d["filled"] * _chirp(j, n)
         lag = np.minimum(rows * width + columns, height * width - rows * width - columns)
         both[1] = np.where(lag < n, _chirp(lag, n).conj(), 0)
         done = np.fft.fft(both, axis=1) * np.exp(-2j * np.pi * rows * columns / (height * width))
-        if height <= BLOCK and width <= BLOCK:
-            _, magnitude = _along_columns(_along_rows(done, rows, height * width), columns, width, n)
-            yield dataset, field, n, 0, FINISHED, magnitude.tobytes()
-            continue
         for part in range(0, height, BLOCK):
             yield dataset, field, n, part // BLOCK, block, done[:, part:part + BLOCK].tobytes()
 
